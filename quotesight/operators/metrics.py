@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quotesight.functions import dates
 from quotesight.functions.sides import side_bias
+from quotesight.operators.rollup import Accumulator
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,7 @@ class Metric:
     default: Any
     dtype: str
     end: Bound = AS_OF
-    accumulators: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
+    accumulators: Mapping[str, Accumulator] = field(default_factory=dict)
 
 
 def _total(acc: str) -> Callable[[Mapping[str, Column]], Column]:
@@ -178,7 +179,7 @@ def sum_metric(
 ) -> Metric:
     """A custom metric: the sum of ``expr`` over the scope's trades in the window."""
     acc = f"custom_{name}"
-    return Metric(name, scope, start, (acc,), _total(acc), default, dtype, end, {acc: lambda: F.sum(expr())})
+    return Metric(name, scope, start, (acc,), _total(acc), default, dtype, end, {acc: Accumulator("sum", expr)})
 
 
 def count_metric(name: str, scope: Scope, start: Bound | None, end: Bound = AS_OF) -> Metric:

@@ -13,6 +13,7 @@ number of trades.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,23 +37,38 @@ def _price_decimal() -> Column:
     return F.col("LastPx").try_cast(PRICE_SUM_TYPE)
 
 
-# Additive parts of the built-in metrics: name -> aggregate over trade rows.
-BUILTIN_ACCUMULATORS: dict[str, Callable[[], Column]] = {
-    "tradeCount": lambda: F.count(F.lit(1)),
-    "qtySum": lambda: F.sum("LastQty"),
-    "qtyCount": lambda: F.count("LastQty"),
-    "pxSum": lambda: F.sum(_price_decimal()),
-    "pxCount": lambda: F.count(_price_decimal()),
-    "buyQty": lambda: F.sum(_qty_if(is_buy_trade(F.col("Side")))),
-    "buyCount": lambda: F.count(_qty_if(is_buy_trade(F.col("Side")))),
-    "sellQty": lambda: F.sum(_qty_if(is_sell_trade(F.col("Side")))),
-    "sellCount": lambda: F.count(_qty_if(is_sell_trade(F.col("Side")))),
+@dataclass(frozen=True)
+class Accumulator:
+    """An additive daily aggregate: ``kind`` ('sum' or 'count') of a row
+    expression. Counts and sums add up across days and finer keys."""
+
+    kind: str
+    expr: Callable[[], Column]
+
+    def aggregate(self, condition: Column | None = None) -> Column:
+        value = self.expr()
+        if condition is not None:
+            value = F.when(condition, value)
+        return F.count(value) if self.kind == "count" else F.sum(value)
+
+
+# Additive parts of the built-in metrics.
+BUILTIN_ACCUMULATORS: dict[str, Accumulator] = {
+    "tradeCount": Accumulator("count", lambda: F.lit(1)),
+    "qtySum": Accumulator("sum", lambda: F.col("LastQty")),
+    "qtyCount": Accumulator("count", lambda: F.col("LastQty")),
+    "pxSum": Accumulator("sum", _price_decimal),
+    "pxCount": Accumulator("count", _price_decimal),
+    "buyQty": Accumulator("sum", lambda: _qty_if(is_buy_trade(F.col("Side")))),
+    "buyCount": Accumulator("count", lambda: _qty_if(is_buy_trade(F.col("Side")))),
+    "sellQty": Accumulator("sum", lambda: _qty_if(is_sell_trade(F.col("Side")))),
+    "sellCount": Accumulator("count", lambda: _qty_if(is_sell_trade(F.col("Side")))),
 }
 
 
 def daily_rollup(
     trades: DataFrame,
-    accumulators: Mapping[str, Callable[[], Column]] | None = None,
+    accumulators: Mapping[str, Accumulator] | None = None,
     keys: tuple[str, ...] = ROLLUP_KEYS,
 ) -> DataFrame:
     """One row per (keys, TradeDate) with one column per accumulator.
@@ -65,7 +81,7 @@ def daily_rollup(
     return (
         trades.where(F.col("TradeDate").isNotNull())
         .groupBy(*keys, "TradeDate")
-        .agg(*[build().alias(name) for name, build in accs.items()])
+        .agg(*[acc.aggregate().alias(name) for name, acc in accs.items()])
     )
 
 
