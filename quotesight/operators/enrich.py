@@ -4,24 +4,28 @@
 for a batch of any size or a streaming micro-batch.
 
 Each metric is a sum or count over a scope key and a date window, i.e. the
-difference of two running totals along the trade date. For each scope:
-
-1. the daily rollup is re-aggregated to (scope key, date);
-2. the distinct (scope key, asOf) pairs among the RFQs become marker rows,
+difference of two running totals along the trade date:
+
+1. every trade is emitted once per scope whose keys it carries (instrument;
+   entity; entity and instrument; trader and instrument) and one
+   ``groupBy(scope, keys, date)`` rolls the archive up, with map-side
+   partial aggregation, in a single scan;
+2. RFQs are reduced to their distinct (entity, trader, instrument, asOf)
+   combinations, and each distinct (scope, keys, asOf) becomes marker rows,
    one per window boundary: the last date counted, and the day before the
    first (capped at the last, so an override after asOf gives 0);
 3. markers and rollup are unioned and a running ``sum`` over
-   ``Window.partitionBy(key).orderBy(date)`` gives the total up to each
-   marker; a range frame includes the trades dated on the marker's own day;
-4. markers are pivoted back to one row per (key, asOf) and each metric
-   subtracts its lower total from its upper one.
+   ``Window.partitionBy(scope, keys).orderBy(date)`` gives the total up to
+   each marker; the range frame includes trades dated on the marker's day;
+4. markers are pivoted to one row per (scope, keys, asOf) and each metric
+   subtracts its lower total from its upper one;
+5. each combination picks up its scope rows and is folded back to one row,
+   which a final null-safe join gives to every RFQ.
 
 A window partition holds at most one rollup row per trade date plus a few
 markers per as-of date, whatever the number of trades or RFQs on a hot key.
-RFQs are first reduced to their distinct (entity, trader, instrument, asOf)
-combinations; the metric tables are joined to those, and the RFQs themselves
-are shuffled only once, for the final null-safe join. Defaults are applied
-after that join, so RFQs with null or unknown keys get them too.
+The RFQs themselves are shuffled once, for the final join. Defaults are
+applied after that join, so RFQs with null or unknown keys get them too.
 """
 
 from __future__ import annotations
@@ -39,10 +43,9 @@ from quotesight.operators.metrics import (
     Scope,
     with_overrides,
 )
-from quotesight.operators.rollup import BUILTIN_ACCUMULATORS, PRICE_TOTAL_TYPE, daily_rollup, rollup_to
+from quotesight.operators.rollup import BUILTIN_ACCUMULATORS, PRICE_TOTAL_TYPE
 
 COMBO_KEYS = ("entityId", "traderId", "isin", "asOf")
-_TRADE_COLUMNS_READ = ("EntityId", "TraderId", "SecurityID", "TradeDate", "LastQty", "LastPx", "Side")
 
 
 def resolve_metrics(
@@ -98,33 +101,81 @@ def _total_type(acc: str) -> str:
     return PRICE_TOTAL_TYPE if acc == "pxSum" else "long"
 
 
-def scope_metrics(daily: DataFrame, pairs: DataFrame, scope: Scope, metrics: list[Metric]) -> DataFrame:
-    """Metric values per (scope key, asOf) for the given pairs.
+# Scope keys are carried in three internal columns; a scope leaves the
+# dimensions it does not use null.
+KEY_DIMENSIONS = (("EntityId", "entityId", "_entity", "long"), ("TraderId", "traderId", "_trader", "long"), ("SecurityID", "isin", "_isin", "string"))
+SCOPE_COLUMNS = ("_scope", "_entity", "_trader", "_isin")
+
+
+def _scope_key(scope: Scope, source: str) -> Column:
+    """A struct (scope, entity, trader, isin) of one row for ``scope``, or null
+    when one of the scope's keys is null. ``source`` is 'trade' or 'rfq'."""
+    unknown = set(scope.trade_keys) - {d[0] for d in KEY_DIMENSIONS}
+    if unknown:
+        raise ValueError(f"scope {scope.name} uses unsupported keys {sorted(unknown)}")
+    fields = [F.lit(scope.name).alias("_scope")]
+    present = F.lit(True)
+    for trade_col, rfq_col, internal, dtype in KEY_DIMENSIONS:
+        if trade_col in scope.trade_keys:
+            col = F.col(trade_col if source == "trade" else rfq_col)
+            present = present & col.isNotNull()
+            fields.append(col.cast(dtype).alias(internal))
+        else:
+            fields.append(F.lit(None).cast(dtype).alias(internal))
+    return F.when(present, F.struct(*fields))
+
+
+def _scoped(df: DataFrame, scopes: list[Scope], source: str, *carry) -> DataFrame:
+    """One row per input row and scope whose keys are all present."""
+    exploded = F.explode(F.array(*[_scope_key(s, source) for s in scopes])).alias("_k")
+    return df.select(*carry, exploded).where(F.col("_k").isNotNull()).select(*carry, "_k.*")
 
-    ``pairs`` has the scope's trade key columns and ``asOf``; the result has
-    the same columns plus one per metric (null where no default applies yet).
+
+def scoped_rollup(trades: DataFrame, scopes: list[Scope], accumulators: dict) -> DataFrame:
+    """Daily totals of every scope in one aggregation.
+
+    Each trade is emitted once per scope whose keys it has, and one
+    ``groupBy(scope, keys, date)`` with map-side partial aggregation sums them,
+    so the archive is scanned once whatever the number of scopes.
     """
-    keys = scope.trade_keys
+    rows = _scoped(trades.where(F.col("TradeDate").isNotNull()), scopes, "trade", *trades.columns)
+    return rows.groupBy(*SCOPE_COLUMNS, "TradeDate").agg(
+        *[acc.aggregate().alias(name) for name, acc in accumulators.items()]
+    )
+
+
+def scoped_metrics(rollup: DataFrame, combos: DataFrame, metrics: tuple[Metric, ...]) -> DataFrame:
+    """Metric values per (scope, keys, asOf) for the scope keys of ``combos``.
+
+    Marker rows for every distinct (scope, keys, asOf) are unioned with the
+    scoped rollup and one running ``sum`` per accumulator over
+    ``Window.partitionBy(scope, keys).orderBy(date)`` gives the totals at the
+    window boundaries; a metric is its upper total minus its lower total.
+    """
+    scopes = list(dict.fromkeys(m.scope for m in metrics))
     accs = sorted({a for m in metrics for a in m.sums})
-    markers = _markers(metrics)
-
-    rollup = rollup_to(daily, keys, accs)
-    marker_rows = pairs.select(
-        *keys,
-        "asOf",
-        F.explode(
-            F.array(*[F.struct(F.lit(role).alias("role"), fn(F.col("asOf")).alias("TradeDate")) for role, fn in markers.items()])
-        ).alias("_m"),
-    ).select(*keys, "asOf", "_m.role", "_m.TradeDate")
-    unioned = rollup.unionByName(marker_rows, allowMissingColumns=True)
-
-    w = Window.partitionBy(*keys).orderBy("TradeDate").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    running = unioned.select(*keys, "asOf", "role", *[F.sum(a).over(w).alias(a) for a in accs]).where(
-        F.col("role").isNotNull()
+    by_scope = {s.name: [m for m in metrics if m.scope == s] for s in scopes}
+
+    # A null asOf yields null marker dates that match nothing, so no filter is
+    # needed here; leaving it out lets both readers of ``combos`` share one
+    # exchange.
+    pairs = _scoped(combos, scopes, "rfq", "asOf").distinct()
+    marker_sets = None
+    for s in scopes:
+        markers = _markers(by_scope[s.name])
+        arr = F.array(*[F.struct(F.lit(role).alias("role"), fn(F.col("asOf")).alias("TradeDate")) for role, fn in markers.items()])
+        marker_sets = (F.when(F.col("_scope") == s.name, arr) if marker_sets is None else marker_sets.when(F.col("_scope") == s.name, arr))
+    marker_rows = pairs.select(*SCOPE_COLUMNS, "asOf", F.explode(marker_sets).alias("_m")).select(
+        *SCOPE_COLUMNS, "asOf", "_m.role", "_m.TradeDate"
     )
+    unioned = rollup.select(*SCOPE_COLUMNS, "TradeDate", *accs).unionByName(marker_rows, allowMissingColumns=True)
 
+    w = Window.partitionBy(*SCOPE_COLUMNS).orderBy("TradeDate").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    running = unioned.select(*SCOPE_COLUMNS, "asOf", "role", *[F.sum(a).over(w).alias(a) for a in accs]).where(
+        F.col("role").isNotNull()
+    )
     needed = sorted({(role, a) for m in metrics for role in (_upper_role(m), _lower_role(m)) if role for a in m.sums})
-    pivot = running.groupBy(*keys, "asOf").agg(
+    pivot = running.groupBy(*SCOPE_COLUMNS, "asOf").agg(
         *[F.max(F.when(F.col("role") == role, F.col(a))).alias(f"{role}#{a}") for role, a in needed]
     )
 
@@ -137,7 +188,11 @@ def scope_metrics(daily: DataFrame, pairs: DataFrame, scope: Scope, metrics: lis
         lower = F.coalesce(F.col(f"{lower_role}#{a}").cast(t), F.lit(0).cast(t))
         return upper - lower
 
-    return pivot.select(*keys, "asOf", *[m.value({a: total(m, a) for a in m.sums}).cast(m.dtype).alias(m.name) for m in metrics])
+    values = [
+        F.when(F.col("_scope") == m.scope.name, m.value({a: total(m, a) for a in m.sums})).cast(m.dtype).alias(m.name)
+        for m in metrics
+    ]
+    return pivot.select(*SCOPE_COLUMNS, "asOf", *values)
 
 
 @dataclass
@@ -149,11 +204,9 @@ class DailyArchive:
 
 
 def prepare_archive(trades: DataFrame, metrics: tuple[Metric, ...]) -> DailyArchive:
-    """Roll the archive up once; reuse it for many RFQ batches."""
-    present = [c for c in _TRADE_COLUMNS_READ if c in trades.columns]
-    needs_all = any(m.accumulators for m in metrics)
-    source = trades if needs_all else trades.select(*present)
-    return DailyArchive(daily_rollup(source, accumulators_for(metrics)), metrics)
+    """Roll the archive up once per scope; reuse it for many RFQ batches."""
+    scopes = list(dict.fromkeys(m.scope for m in metrics))
+    return DailyArchive(scoped_rollup(trades, scopes, accumulators_for(metrics)), metrics)
 
 
 def with_as_of(rfqs: DataFrame, as_of=None) -> DataFrame:
@@ -167,22 +220,25 @@ def with_as_of(rfqs: DataFrame, as_of=None) -> DataFrame:
 
 
 def metric_table(rfqs: DataFrame, archive: DailyArchive) -> DataFrame:
-    """Metric values per distinct (entityId, traderId, isin, asOf) of the RFQs."""
+    """Metric values per distinct (entityId, traderId, isin, asOf) of the RFQs.
+
+    Each combination is looked up once per scope and the scope rows are
+    folded back into one row per combination.
+    """
+    metrics = archive.metrics
+    scopes = list(dict.fromkeys(m.scope for m in metrics))
     combos = rfqs.select(*COMBO_KEYS).distinct()
-    by_scope: dict = {}
-    for m in archive.metrics:
-        by_scope.setdefault(m.scope, []).append(m)
-    for scope, metrics in by_scope.items():
-        renames = dict(zip(scope.rfq_keys, scope.trade_keys))
-        pairs = combos.select(*[F.col(r).alias(t) for r, t in renames.items()], "asOf")
-        cond = F.col("asOf").isNotNull()
-        for t in scope.trade_keys:
-            cond = cond & F.col(t).isNotNull()
-        pairs = pairs.where(cond).distinct()
-        values = scope_metrics(archive.daily, pairs, scope, metrics)
-        values = values.select(*[F.col(t).alias(r) for r, t in renames.items()], "asOf", *[m.name for m in metrics])
-        combos = combos.join(values, on=[*scope.rfq_keys, "asOf"], how="left")
-    return combos
+    values = scoped_metrics(archive.daily, combos, metrics)
+    lookups = _scoped(combos, scopes, "rfq", *COMBO_KEYS)
+    right = values.select(*[F.col(c).alias(f"_v{c}") for c in SCOPE_COLUMNS], F.col("asOf").alias("_vasOf"), *[m.name for m in metrics])
+    # Null-safe on asOf too: an inner join on plain equality would infer a
+    # not-null filter and push it into this branch only, and the two readers
+    # of ``combos`` could then no longer share one exchange.
+    cond = F.col("asOf").eqNullSafe(F.col("_vasOf"))
+    for c in SCOPE_COLUMNS:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_v{c}"))
+    joined = lookups.join(right, on=cond, how="inner")
+    return joined.groupBy(*COMBO_KEYS).agg(*[F.max(m.name).alias(m.name) for m in metrics])
 
 
 def attach_metrics(rfqs: DataFrame, table: DataFrame, metrics: tuple[Metric, ...]) -> DataFrame:
@@ -223,6 +279,9 @@ def decorate(
             raise ValueError("pass trades or a prepared archive")
         archive = prepare_archive(trades, chosen)
     elif archive.metrics != chosen:
+        missing = set(accumulators_for(chosen)) - set(archive.daily.columns)
+        if missing or {m.scope for m in chosen} - {m.scope for m in archive.metrics}:
+            raise ValueError("the prepared archive lacks scopes or accumulators these metrics need")
         archive = DailyArchive(archive.daily, chosen)
     dated = with_as_of(rfqs, as_of)
     return attach_metrics(dated, metric_table(dated, archive), chosen)

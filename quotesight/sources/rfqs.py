@@ -35,19 +35,28 @@ REJECT_MISSING = "missing_field"
 REJECT_BAD_NUMBER = "bad_number"
 
 
-def single_json_object(text: Column, fields: T.StructType, options: dict | None = None) -> Column:
-    """Parse ``text`` as exactly one JSON object into ``fields``.
-
-    Returns a struct ``(n, obj)``: ``n`` is 0 for blank text, 1 for one
-    object (``obj`` is then set; a JSON null element leaves it null), any
-    other count for several values, and null when the text does not parse.
+def with_single_json_object(
+    df: DataFrame, text: Column, fields: T.StructType, options: dict | None = None, name: str = "_json"
+) -> DataFrame:
+    """Add a struct column ``name`` = (n, obj): ``text`` parsed as exactly one
+    JSON object into ``fields``.
+
+    ``n`` is 0 for blank text, 1 for one object (``obj`` is then set; a JSON
+    null element leaves it null), any other count for several values, and
+    null when the text does not parse.
+
+    The parse runs inside a generator (the explode of a one-element array),
+    which later filters and projections cannot be inlined through, so the
+    JSON is parsed once per row however often its fields are referenced.
     """
     parsed = F.from_json(
         F.concat(F.lit("["), text, F.lit("]")),
         T.ArrayType(fields),
         options or JSON_OPTIONS,
     )
-    return F.struct(F.size(parsed).alias("n"), F.get(parsed, 0).alias("obj")).alias("_json")
+    staged = df.select("*", F.explode(F.array(parsed)).alias("_parsed"))
+    arr = F.col("_parsed")
+    return staged.withColumn(name, F.struct(F.size(arr).alias("n"), F.get(arr, 0).alias("obj"))).drop("_parsed")
 
 
 def classify_messages(messages: DataFrame, text_col: str = "value", received_col: str = "received_at") -> DataFrame:
@@ -56,7 +65,7 @@ def classify_messages(messages: DataFrame, text_col: str = "value", received_col
     ``reason`` is null for a valid message. Input columns are kept.
     """
     text = F.col(text_col)
-    parsed = messages.withColumn("_json", single_json_object(text, _TEXT_FIELDS))
+    parsed = with_single_json_object(messages, text, _TEXT_FIELDS)
     n = F.col("_json.n")
     obj = F.col("_json.obj")
     raw = {k: F.col(f"_json.obj.{k}") for k in RFQ_MESSAGE_KEYS}

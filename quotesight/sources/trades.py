@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from quotesight.functions.numbers import json_double, strict_long
 from quotesight.schemas import TRADE_COLUMN_NAMES, TRADE_COLUMNS, TRADE_SCHEMA
-from quotesight.sources.rfqs import single_json_object
+from quotesight.sources.rfqs import with_single_json_object
 
 _TEXT_FIELDS = T.StructType([T.StructField(n, T.StringType(), True) for n in TRADE_COLUMN_NAMES])
 _JSON_OPTIONS = {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}
@@ -47,7 +47,7 @@ def _typed(name: str, dtype: T.DataType, text: Column) -> Column:
 def classify_trade_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
     """Every input line with the 15 typed trade columns and a ``status``:
     'loaded', 'blank' or 'rejected'. Input columns are kept."""
-    parsed = lines.withColumn("_json", single_json_object(F.col(text_col), _TEXT_FIELDS, _JSON_OPTIONS))
+    parsed = with_single_json_object(lines, F.col(text_col), _TEXT_FIELDS, _JSON_OPTIONS)
     n = F.col("_json.n")
     status = (
         F.when(F.col(text_col).isNull() | (n == 0), F.lit("blank"))
