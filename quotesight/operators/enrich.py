@@ -35,6 +35,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotesight.operators.metrics import (
     COMPAT_METRICS,
@@ -97,8 +98,15 @@ def _markers(metrics: Iterable[Metric]) -> dict:
     return out
 
 
-def _total_type(acc: str) -> str:
-    return PRICE_TOTAL_TYPE if acc == "pxSum" else "long"
+def total_type(dtype: T.DataType) -> str:
+    """Type running totals are subtracted in: decimals at a scale that keeps
+    the difference exact, integral counts and sums as long, anything else
+    (a custom double sum) as double."""
+    if isinstance(dtype, T.DecimalType):
+        return PRICE_TOTAL_TYPE
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        return "long"
+    return "double"
 
 
 # Scope keys are carried in three internal columns; a scope leaves the
@@ -179,8 +187,10 @@ def scoped_metrics(rollup: DataFrame, combos: DataFrame, metrics: tuple[Metric,
         *[F.max(F.when(F.col("role") == role, F.col(a))).alias(f"{role}#{a}") for role, a in needed]
     )
 
+    acc_types = {f.name: total_type(f.dataType) for f in rollup.schema.fields if f.name in accs}
+
     def total(m: Metric, a: str) -> Column:
-        t = _total_type(a)
+        t = acc_types[a]
         upper = F.coalesce(F.col(f"{_upper_role(m)}#{a}").cast(t), F.lit(0).cast(t))
         lower_role = _lower_role(m)
         if lower_role is None:

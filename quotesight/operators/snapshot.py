@@ -14,9 +14,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotesight.operators.enrich import accumulators_for
+from quotesight.operators.enrich import total_type, accumulators_for
 from quotesight.operators.metrics import Metric
-from quotesight.operators.rollup import PRICE_TOTAL_TYPE
 
 
 def snapshot(trades: DataFrame, metrics: Iterable[Metric], as_of) -> DataFrame:
@@ -47,8 +46,10 @@ def snapshot(trades: DataFrame, metrics: Iterable[Metric], as_of) -> DataFrame:
 
     totals = trades.where(cond).groupBy(*keys).agg(*aggs)
 
+    acc_types = {f.name.split("#", 1)[1]: total_type(f.dataType) for f in totals.schema.fields if "#" in f.name}
+
     def total(m: Metric, a: str):
-        t = PRICE_TOTAL_TYPE if a == "pxSum" else "long"
+        t = acc_types[a]
         return F.coalesce(F.col(f"{m.name}#{a}").cast(t), F.lit(0).cast(t))
 
     return totals.select(
