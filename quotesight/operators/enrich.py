@@ -219,6 +219,25 @@ def prepare_archive(trades: DataFrame, metrics: tuple[Metric, ...]) -> DailyArch
     return DailyArchive(scoped_rollup(trades, scopes, accumulators_for(metrics)), metrics)
 
 
+def reachable_trades(trades: DataFrame, metrics: Iterable[Metric], first_as_of, last_as_of) -> DataFrame:
+    """Drop trades no metric window can reach when every as-of date lies in
+    [first_as_of, last_as_of].
+
+    The bounds are literals, so the filter reaches the Parquet scan and skips
+    row groups. It is exact: a trade before every window adds the same amount
+    to both running totals a metric subtracts, and one after asOf to neither.
+    """
+    metrics = list(metrics)
+    cond = F.col("TradeDate").isNotNull()
+    lookbacks = [m.start.lookback_days if m.start is not None else None for m in metrics]
+    if lookbacks and all(lb is not None for lb in lookbacks):
+        first = F.lit(str(first_as_of)).cast("date")
+        cond = cond & (F.col("TradeDate") >= F.date_sub(first, max(lookbacks)))
+    if metrics and all(m.end.lookback_days == 0 for m in metrics):
+        cond = cond & (F.col("TradeDate") <= F.lit(str(last_as_of)).cast("date"))
+    return trades.where(cond)
+
+
 def with_as_of(rfqs: DataFrame, as_of=None) -> DataFrame:
     """RFQs with their as-of date: the given date for all, else their own
     ``asOf`` column, else today."""
@@ -275,18 +294,25 @@ def decorate(
     extra_metrics: Iterable[Metric] = (),
     since: Mapping[str, str] | None = None,
     archive: DailyArchive | None = None,
+    as_of_range: tuple | None = None,
 ) -> DataFrame:
     """Enrich every RFQ with trade statistics.
 
     Keeps every RFQ row and column and appends one non-null column per metric.
     ``compat`` selects the legacy application's twelve values; ``since`` pins
     named metrics' first dates; ``extra_metrics`` adds custom ones. Pass a
-    prepared ``archive`` to reuse one daily rollup across calls.
+    prepared ``archive`` to reuse one daily rollup across calls. When every
+    asOf is known to lie in ``as_of_range`` (first, last), or ``as_of`` fixes
+    it, only trades some window can reach are read.
     """
     chosen = resolve_metrics(compat, metrics, extra_metrics, since)
     if archive is None:
         if trades is None:
             raise ValueError("pass trades or a prepared archive")
+        if as_of is not None:
+            trades = reachable_trades(trades, chosen, as_of, as_of)
+        elif as_of_range is not None:
+            trades = reachable_trades(trades, chosen, *as_of_range)
         archive = prepare_archive(trades, chosen)
     elif archive.metrics != chosen:
         missing = set(accumulators_for(chosen)) - set(archive.daily.columns)

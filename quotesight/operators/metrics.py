@@ -39,33 +39,40 @@ SCOPES = (INSTRUMENT, ENTITY, ENTITY_INSTRUMENT, TRADER_INSTRUMENT)
 
 @dataclass(frozen=True)
 class Bound:
-    """A named window boundary: an inclusive date as a function of asOf."""
+    """A named window boundary: an inclusive date as a function of asOf.
+
+    ``lookback_days`` is the most days the date can lie before asOf (0 for
+    asOf itself or later, None when unknown or unbounded); it lets a run
+    with known as-of dates skip trades no window can reach.
+    """
 
     name: str
     date: Callable[[Column], Column]
-
-
-AS_OF = Bound("asOf", lambda d: d)
-UNBOUNDED = Bound("unbounded", lambda d: dates.far_future())
-DAY_AFTER = Bound("dayAfter", lambda d: F.date_add(d, 1))
-WEEK_AGO = Bound("weekAgo", dates.week_ago)
-SIX_DAYS_AGO = Bound("sixDaysAgo", lambda d: F.date_sub(d, 6))
-MONTH_AGO = Bound("monthAgo", dates.month_ago)
-DAY_AFTER_YEAR_AGO = Bound("dayAfterYearAgo", lambda d: F.date_add(dates.year_ago(d), 1))
-DAYS_365_AGO = Bound("days365Ago", dates.days_365_ago)
-MONTH_START = Bound("monthStart", dates.month_start)
-YEAR_START = Bound("yearStart", dates.year_start)
+    lookback_days: int | None = None
+
+
+AS_OF = Bound("asOf", lambda d: d, 0)
+UNBOUNDED = Bound("unbounded", lambda d: dates.far_future(), None)
+DAY_AFTER = Bound("dayAfter", lambda d: F.date_add(d, 1), 0)
+WEEK_AGO = Bound("weekAgo", dates.week_ago, 7)
+SIX_DAYS_AGO = Bound("sixDaysAgo", lambda d: F.date_sub(d, 6), 6)
+MONTH_AGO = Bound("monthAgo", dates.month_ago, 31)
+DAY_AFTER_YEAR_AGO = Bound("dayAfterYearAgo", lambda d: F.date_add(dates.year_ago(d), 1), 366)
+DAYS_365_AGO = Bound("days365Ago", dates.days_365_ago, 365)
+MONTH_START = Bound("monthStart", dates.month_start, 30)
+YEAR_START = Bound("yearStart", dates.year_start, 365)
 # The legacy liquidity window: a text comparison with a malformed month made
 # October to December start on 1 February of the same year.
 LEGACY_LIQUIDITY_START = Bound(
     "legacyLiquidityStart",
     lambda d: F.when(F.month(d) >= 10, F.make_date(F.year(d), F.lit(2), F.lit(1))).otherwise(dates.month_start(d)),
+    365,
 )
 
 
 def since(day: str) -> Bound:
     """A fixed first date, replacing a metric's lookback."""
-    return Bound(f"since:{day}", lambda d: F.lit(day).cast("date"))
+    return Bound(f"since:{day}", lambda d: F.lit(day).cast("date"), None)
 
 
 @dataclass(frozen=True)

@@ -54,7 +54,7 @@ def backfill(
     day = utc_date(arrival)
     in_range = messages.where(window).where((day >= lo) & (day <= hi))
     rfqs, rejects = split_messages(in_range)
-    decorated = decorate(rfqs, trades).select(*DECORATED_COLUMN_NAMES)
+    decorated = decorate(rfqs, trades, as_of_range=(start, end)).select(*DECORATED_COLUMN_NAMES)
     (
         decorated.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

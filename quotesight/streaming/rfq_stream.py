@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotesight.operators.enrich import DailyArchive, decorate, prepare_archive, resolve_metrics
+from quotesight.operators.enrich import DailyArchive, decorate, prepare_archive, reachable_trades, resolve_metrics
 from quotesight.schemas import DECORATED_COLUMN_NAMES, RFQ_COLUMN_NAMES, RFQ_MESSAGE_SCHEMA
 from quotesight.sinks.publish import Publisher, batch_path
 from quotesight.sources.rfqs import split_messages
@@ -78,22 +78,31 @@ def parse_batch_handler(out_dir: str) -> Callable[[DataFrame, int], None]:
 
 def decorate_batch_handler(
     out_dir: str,
-    archive: DailyArchive | Callable[[], DailyArchive],
+    archive: DailyArchive | Callable[[object, object], DailyArchive],
     publishers: Iterable[Publisher] = (),
 ) -> Callable[[DataFrame, int], None]:
     """foreachBatch body: parse, quarantine, enrich, store, publish.
 
-    ``archive`` is a prepared daily rollup, or a function returning a fresh
-    one, called for every batch (for an archive that keeps growing). The
-    enriched batch is written once and publishers read the written copy.
+    ``archive`` is a prepared daily rollup, or a function of the batch's first
+    and last as-of dates returning a fresh one (for an archive that keeps
+    growing; it reads only the trades those dates can reach). The enriched
+    batch is written once and publishers read the written copy.
     """
     publishers = list(publishers)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = archive() if callable(archive) else archive
-        rfqs, rejects = split_messages(batch)
-        _write_batch(rejects, f"{out_dir}/rejects", batch_id)
-        stored = _write_batch(decorate(rfqs, archive=current), f"{out_dir}/decorated", batch_id)
+        batch.persist()
+        try:
+            rfqs, rejects = split_messages(batch)
+            if callable(archive):
+                first, last = rfqs.agg(F.min("asOf"), F.max("asOf")).first()
+                current = archive(first, last)
+            else:
+                current = archive
+            _write_batch(rejects, f"{out_dir}/rejects", batch_id)
+            stored = _write_batch(decorate(rfqs, archive=current), f"{out_dir}/decorated", batch_id)
+        finally:
+            batch.unpersist()
         written = batch.sparkSession.read.parquet(stored)
         for publish in publishers:
             publish(written, batch_id)
@@ -126,11 +135,19 @@ def static_archive(trades: DataFrame, compat: bool = False) -> DailyArchive:
     return DailyArchive(prepared.daily.checkpoint(eager=True), metrics)
 
 
-def live_archive(load_trades: Callable[[], DataFrame], compat: bool = False) -> Callable[[], DailyArchive]:
+def live_archive(load_trades: Callable[[], DataFrame], compat: bool = False) -> Callable[[object, object], DailyArchive]:
     """An archive re-read for every batch: trades booked since the stream
-    started are seen by the next batch."""
+    started are seen by the next batch. Only trades the batch's as-of dates
+    can reach are read."""
     metrics = resolve_metrics(compat)
-    return lambda: prepare_archive(load_trades(), metrics)
+
+    def fresh(first, last) -> DailyArchive:
+        trades = load_trades()
+        if first is not None:
+            trades = reachable_trades(trades, metrics, first, last)
+        return prepare_archive(trades, metrics)
+
+    return fresh
 
 
 def read_batches(spark: SparkSession, base: str, columns: list[str]) -> DataFrame:

@@ -62,3 +62,12 @@ def test_stream_parse_equals_batch(spark, small_dir, scratch):
     parsed = jobs.stream_parse_rfqs(spark, data, out_dir=out, files_per_trigger=1)
     assert _rows(parsed) == _rows(intake.parse_rfqs(spark, small_dir))
     assert len([d for d in os.listdir(os.path.join(out, "rfqs")) if d.startswith("batch_id=")]) == 4
+
+
+def test_live_archive_stream_equals_batch(spark, small_dir, scratch):
+    data = os.path.join(scratch, "data")
+    for path, part in _split_messages(small_dir, data, 3):
+        pq.write_table(part, path)
+    out = os.path.join(scratch, "out")
+    streamed = jobs.stream_decorate_live_archive(spark, data, out_dir=out, files_per_trigger=1)
+    assert _rows(streamed) == _rows(enrichment.decorate_rfqs(spark, small_dir))
