@@ -109,9 +109,15 @@ def total_type(dtype: T.DataType) -> str:
     return "double"
 
 
-# Scope keys are carried in three internal columns; a scope leaves the
-# dimensions it does not use null.
-KEY_DIMENSIONS = (("EntityId", "entityId", "_entity", "long"), ("TraderId", "traderId", "_trader", "long"), ("SecurityID", "isin", "_isin", "string"))
+# Scope keys are carried in three internal columns. A scope fills the
+# dimensions it does not use with a constant (0 or ''); the scope name is part
+# of every key, so the constant never meets a real id, and plain equality
+# joins work on the keys.
+KEY_DIMENSIONS = (
+    ("EntityId", "entityId", "_entity", "long", 0),
+    ("TraderId", "traderId", "_trader", "long", 0),
+    ("SecurityID", "isin", "_isin", "string", ""),
+)
 SCOPE_COLUMNS = ("_scope", "_entity", "_trader", "_isin")
 
 
@@ -123,13 +129,13 @@ def _scope_key(scope: Scope, source: str) -> Column:
         raise ValueError(f"scope {scope.name} uses unsupported keys {sorted(unknown)}")
     fields = [F.lit(scope.name).alias("_scope")]
     present = F.lit(True)
-    for trade_col, rfq_col, internal, dtype in KEY_DIMENSIONS:
+    for trade_col, rfq_col, internal, dtype, unused in KEY_DIMENSIONS:
         if trade_col in scope.trade_keys:
             col = F.col(trade_col if source == "trade" else rfq_col)
             present = present & col.isNotNull()
             fields.append(col.cast(dtype).alias(internal))
         else:
-            fields.append(F.lit(None).cast(dtype).alias(internal))
+            fields.append(F.lit(unused).cast(dtype).alias(internal))
     return F.when(present, F.struct(*fields))
 
 
@@ -142,13 +148,17 @@ def _scoped(df: DataFrame, scopes: list[Scope], source: str, *carry) -> DataFram
 def scoped_rollup(trades: DataFrame, scopes: list[Scope], accumulators: dict) -> DataFrame:
     """Daily totals of every scope in one aggregation.
 
-    Each trade is emitted once per scope whose keys it has, and one
-    ``groupBy(scope, keys, date)`` with map-side partial aggregation sums them,
-    so the archive is scanned once whatever the number of scopes.
+    Each trade's accumulator values are computed once, the trade is then
+    emitted once per scope whose keys it has, and one
+    ``groupBy(scope, keys, date)`` with map-side partial aggregation sums
+    them, so the archive is scanned once whatever the number of scopes.
     """
-    rows = _scoped(trades.where(F.col("TradeDate").isNotNull()), scopes, "trade", *trades.columns)
+    keys = [d[0] for d in KEY_DIMENSIONS if any(d[0] in sc.trade_keys for sc in scopes)]
+    values = [acc.expr().alias(f"_v_{name}") for name, acc in accumulators.items()]
+    computed = trades.where(F.col("TradeDate").isNotNull()).select(*keys, "TradeDate", *values)
+    rows = _scoped(computed, scopes, "trade", "TradeDate", *[f"_v_{name}" for name in accumulators])
     return rows.groupBy(*SCOPE_COLUMNS, "TradeDate").agg(
-        *[acc.aggregate().alias(name) for name, acc in accumulators.items()]
+        *[acc.combine(F.col(f"_v_{name}")).alias(name) for name, acc in accumulators.items()]
     )
 
 
@@ -265,7 +275,7 @@ def metric_table(rfqs: DataFrame, archive: DailyArchive) -> DataFrame:
     # of ``combos`` could then no longer share one exchange.
     cond = F.col("asOf").eqNullSafe(F.col("_vasOf"))
     for c in SCOPE_COLUMNS:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"_v{c}"))
+        cond = cond & (F.col(c) == F.col(f"_v{c}"))
     joined = lookups.join(right, on=cond, how="inner")
     return joined.groupBy(*COMBO_KEYS).agg(*[F.max(m.name).alias(m.name) for m in metrics])
 

@@ -49,6 +49,10 @@ class Accumulator:
         value = self.expr()
         if condition is not None:
             value = F.when(condition, value)
+        return self.combine(value)
+
+    def combine(self, value: Column) -> Column:
+        """The aggregate over an already computed value column."""
         return F.count(value) if self.kind == "count" else F.sum(value)
 
 
