@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from quotesight.operators.metrics import Metric
 from quotesight.schemas import TRADE_COLUMN_NAMES
 
 # Row conditions under which each built-in accumulator reads a trade.
-_READS: dict[str, callable] = {
+_READS: dict[str, Callable[[], Column]] = {
     "tradeCount": lambda: F.lit(True),
     "qtySum": lambda: F.col("LastQty").isNotNull(),
     "qtyCount": lambda: F.col("LastQty").isNotNull(),

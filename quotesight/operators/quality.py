@@ -7,6 +7,8 @@ an exactly repeated row collapses inside each task before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,7 +100,7 @@ def _late_report() -> Column:
 
 
 # Defects profiled, in output order: label -> row predicate.
-DEFECTS: list[tuple[str, callable]] = [
+DEFECTS: list[tuple[str, Callable[[], Column]]] = [
     ("null_trader", lambda: F.col("TraderId").isNull()),
     ("null_entity", lambda: F.col("EntityId").isNull()),
     ("null_isin", lambda: F.col("SecurityID").isNull()),

@@ -26,11 +26,27 @@ from quotesight.operators.metrics import (
 from quotesight.operators.window_stats import windowed_price_quantile, windowed_price_range
 from quotesight.plans import tables
 from quotesight.schemas import METRIC_NAMES, RFQ_COLUMN_NAMES
+from quotesight.session import job_dir
+from quotesight.sinks.publish import write_json_batch
+from quotesight.sources.rfqs import split_messages
 
 
-def decorate_rfqs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid RFQ with all thirteen statistics as of its arrival date."""
-    return decorate(tables.rfqs(spark, data_dir), tables.trades(spark, data_dir))
+def decorate_rfqs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The flagship batch job: every valid RFQ with all thirteen statistics as
+    of its arrival date.
+
+    Parses the messages once, quarantines the rejects with their raw text
+    (``out_dir/rejects``), stores the enriched rows (``out_dir/decorated``),
+    publishes one JSON document per RFQ from the stored copy
+    (``out_dir/published/batch_id=0``) and returns the stored rows.
+    """
+    out_dir = out_dir or job_dir(spark, "decorate_rfqs")
+    rfqs, rejects = split_messages(tables.messages(spark, data_dir))
+    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    decorate(rfqs, tables.trades(spark, data_dir)).write.mode("overwrite").parquet(f"{out_dir}/decorated")
+    stored = spark.read.parquet(f"{out_dir}/decorated")
+    write_json_batch(stored, f"{out_dir}/published", 0)
+    return stored
 
 
 def decorate_rfqs_compat(spark: SparkSession, data_dir: str) -> DataFrame:

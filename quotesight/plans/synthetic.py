@@ -24,13 +24,28 @@ def counterparty_instrument_pairs(spark: SparkSession, data_dir: str, n: int = 5
     return generate.counterparty_instrument_pairs(generator_universe(spark, data_dir, n))
 
 
-def generate_trades(
+def synthetic_trades(
     spark: SparkSession, data_dir: str, n: int = 50, end: str = DEFAULT_END, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """A seeded synthetic archive in the trade schema."""
+    """A seeded synthetic archive in the trade schema (not written)."""
     return generate.generate_trades(counterparty_instrument_pairs(spark, data_dir, n), end, seed)
 
 
+def generate_trades(
+    spark: SparkSession,
+    data_dir: str,
+    n: int = 50,
+    end: str = DEFAULT_END,
+    seed: int = DEFAULT_SEED,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Generate a seeded synthetic archive, write it as JSON lines in
+    TransactTime order under ``out_dir`` and return the generated rows."""
+    trades = synthetic_trades(spark, data_dir, n, end, seed)
+    write_json_lines(trades, out_dir or job_dir(spark, "generated_trades"))
+    return trades
+
+
 def write_and_reload(spark: SparkSession, trades: DataFrame, path: str) -> DataFrame:
     """Write trades as sorted JSON lines under ``path`` and load them back."""
     write_json_lines(trades, path)
@@ -49,5 +64,5 @@ def generate_and_decorate(
 ) -> DataFrame:
     """Generate an archive, write it, load it back and enrich the RFQs with it."""
     path = job_dir(spark, "generated_trades")
-    archive = write_and_reload(spark, generate_trades(spark, data_dir, n, end, seed), path)
+    archive = write_and_reload(spark, synthetic_trades(spark, data_dir, n, end, seed), path)
     return decorate(tables.rfqs(spark, data_dir), archive)

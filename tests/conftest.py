@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 def spark():
     checkpoint = tempfile.mkdtemp(prefix="quotesight-tests-")
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .appName("quotesight-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
