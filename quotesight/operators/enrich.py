@@ -145,20 +145,37 @@ def _scoped(df: DataFrame, scopes: list[Scope], source: str, *carry) -> DataFram
     return df.select(*carry, exploded).where(F.col("_k").isNotNull()).select(*carry, "_k.*")
 
 
-def scoped_rollup(trades: DataFrame, scopes: list[Scope], accumulators: dict) -> DataFrame:
+def scoped_rollup(
+    trades: DataFrame,
+    scopes: list[Scope],
+    accumulators: dict,
+    needs: Mapping[str, set] | None = None,
+) -> DataFrame:
     """Daily totals of every scope in one aggregation.
 
     Each trade's accumulator values are computed once, the trade is then
     emitted once per scope whose keys it has, and one
     ``groupBy(scope, keys, date)`` with map-side partial aggregation sums
     them, so the archive is scanned once whatever the number of scopes.
+    ``needs`` maps a scope name to the accumulators its metrics read; the
+    others are left empty for that scope instead of being summed.
     """
     keys = [d[0] for d in KEY_DIMENSIONS if any(d[0] in sc.trade_keys for sc in scopes)]
     values = [acc.expr().alias(f"_v_{name}") for name, acc in accumulators.items()]
     computed = trades.where(F.col("TradeDate").isNotNull()).select(*keys, "TradeDate", *values)
     rows = _scoped(computed, scopes, "trade", "TradeDate", *[f"_v_{name}" for name in accumulators])
+
+    def value(name: str) -> Column:
+        col = F.col(f"_v_{name}")
+        if needs is None:
+            return col
+        users = [sc.name for sc in scopes if name in needs.get(sc.name, set())]
+        if len(users) == len(scopes):
+            return col
+        return F.when(F.col("_scope").isin(*users), col)
+
     return rows.groupBy(*SCOPE_COLUMNS, "TradeDate").agg(
-        *[acc.combine(F.col(f"_v_{name}")).alias(name) for name, acc in accumulators.items()]
+        *[acc.combine(value(name)).alias(name) for name, acc in accumulators.items()]
     )
 
 
@@ -226,7 +243,10 @@ class DailyArchive:
 def prepare_archive(trades: DataFrame, metrics: tuple[Metric, ...]) -> DailyArchive:
     """Roll the archive up once per scope; reuse it for many RFQ batches."""
     scopes = list(dict.fromkeys(m.scope for m in metrics))
-    return DailyArchive(scoped_rollup(trades, scopes, accumulators_for(metrics)), metrics)
+    needs: dict = {}
+    for m in metrics:
+        needs.setdefault(m.scope.name, set()).update(m.sums)
+    return DailyArchive(scoped_rollup(trades, scopes, accumulators_for(metrics), needs), metrics)
 
 
 def reachable_trades(trades: DataFrame, metrics: Iterable[Metric], first_as_of, last_as_of) -> DataFrame:
@@ -325,8 +345,10 @@ def decorate(
             trades = reachable_trades(trades, chosen, *as_of_range)
         archive = prepare_archive(trades, chosen)
     elif archive.metrics != chosen:
-        missing = set(accumulators_for(chosen)) - set(archive.daily.columns)
-        if missing or {m.scope for m in chosen} - {m.scope for m in archive.metrics}:
+        held: dict = {}
+        for m in archive.metrics:
+            held.setdefault(m.scope, set()).update(m.sums)
+        if any(not set(m.sums) <= held.get(m.scope, set()) for m in chosen):
             raise ValueError("the prepared archive lacks scopes or accumulators these metrics need")
         archive = DailyArchive(archive.daily, chosen)
     dated = with_as_of(rfqs, as_of)

@@ -38,12 +38,13 @@ def decorate_rfqs(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Parses the messages once, quarantines the rejects with their raw text
     (``out_dir/rejects``), stores the enriched rows (``out_dir/decorated``),
     publishes one JSON document per RFQ from the stored copy
-    (``out_dir/published/batch_id=0``) and returns the stored rows.
+    (``out_dir/published/batch_id=0``) and returns the stored rows. An
+    existing ``rejects`` or ``decorated`` folder is never overwritten.
     """
     out_dir = out_dir or job_dir(spark, "decorate_rfqs")
     rfqs, rejects = split_messages(tables.messages(spark, data_dir))
-    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    decorate(rfqs, tables.trades(spark, data_dir)).write.mode("overwrite").parquet(f"{out_dir}/decorated")
+    rejects.write.parquet(f"{out_dir}/rejects")
+    decorate(rfqs, tables.trades(spark, data_dir)).write.parquet(f"{out_dir}/decorated")
     stored = spark.read.parquet(f"{out_dir}/decorated")
     write_json_batch(stored, f"{out_dir}/published", 0)
     return stored

@@ -50,7 +50,7 @@ def trade_row(trader, isin, qty, price, date, side, entity=ENTITY, report_id=1,
 
 
 def trades_df(spark: SparkSession, rows) -> DataFrame:
-    return spark.createDataFrame([trade_row(*r) if len(r) == 6 else r for r in rows], TRADE_SCHEMA)
+    return spark.createDataFrame([trade_row(*r) if len(r) < 15 else r for r in rows], TRADE_SCHEMA)
 
 
 def archive_21(spark: SparkSession) -> DataFrame:
