@@ -121,22 +121,30 @@ KEY_DIMENSIONS = (
 SCOPE_COLUMNS = ("_scope", "_entity", "_trader", "_isin")
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _scope_key(scope: Scope, source: str) -> Column:
     """A struct (scope, entity, trader, isin) of one row for ``scope``, or null
-    when one of the scope's keys is null. ``source`` is 'trade' or 'rfq'."""
+    when one of the scope's keys is null. ``source`` is 'trade' or 'rfq'.
+
+    Written as one SQL expression: the same expression built call by call
+    through the Column API costs dozens of driver round trips per scope.
+    """
     unknown = set(scope.trade_keys) - {d[0] for d in KEY_DIMENSIONS}
     if unknown:
         raise ValueError(f"scope {scope.name} uses unsupported keys {sorted(unknown)}")
-    fields = [F.lit(scope.name).alias("_scope")]
-    present = F.lit(True)
+    fields = [f"'_scope', '{scope.name}'"]
+    present = []
     for trade_col, rfq_col, internal, dtype, unused in KEY_DIMENSIONS:
         if trade_col in scope.trade_keys:
-            col = F.col(trade_col if source == "trade" else rfq_col)
-            present = present & col.isNotNull()
-            fields.append(col.cast(dtype).alias(internal))
+            col = _quoted(trade_col if source == "trade" else rfq_col)
+            present.append(f"{col} IS NOT NULL")
+            fields.append(f"'{internal}', CAST({col} AS {dtype})")
         else:
-            fields.append(F.lit(unused).cast(dtype).alias(internal))
-    return F.when(present, F.struct(*fields))
+            fields.append(f"'{internal}', CAST({unused!r} AS {dtype})")
+    return F.expr(f"CASE WHEN {' AND '.join(present)} THEN named_struct({', '.join(fields)}) END")
 
 
 def _scoped(df: DataFrame, scopes: list[Scope], source: str, *carry) -> DataFrame:
@@ -172,7 +180,8 @@ def scoped_rollup(
         users = [sc.name for sc in scopes if name in needs.get(sc.name, set())]
         if len(users) == len(scopes):
             return col
-        return F.when(F.col("_scope").isin(*users), col)
+        listed = ", ".join(f"'{u}'" for u in users) or "NULL"
+        return F.expr(f"CASE WHEN _scope IN ({listed}) THEN {_quoted('_v_' + name)} END")
 
     return rows.groupBy(*SCOPE_COLUMNS, "TradeDate").agg(
         *[acc.combine(value(name)).alias(name) for name, acc in accumulators.items()]
@@ -211,22 +220,28 @@ def scoped_metrics(rollup: DataFrame, combos: DataFrame, metrics: tuple[Metric,
     )
     needed = sorted({(role, a) for m in metrics for role in (_upper_role(m), _lower_role(m)) if role for a in m.sums})
     pivot = running.groupBy(*SCOPE_COLUMNS, "asOf").agg(
-        *[F.max(F.when(F.col("role") == role, F.col(a))).alias(f"{role}#{a}") for role, a in needed]
+        *[F.expr(f"max(CASE WHEN role = '{role}' THEN {_quoted(a)} END)").alias(f"{role}#{a}") for role, a in needed]
     )
 
     acc_types = {f.name: total_type(f.dataType) for f in rollup.schema.fields if f.name in accs}
+    totals: dict = {}
 
     def total(m: Metric, a: str) -> Column:
-        t = acc_types[a]
-        upper = F.coalesce(F.col(f"{_upper_role(m)}#{a}").cast(t), F.lit(0).cast(t))
-        lower_role = _lower_role(m)
-        if lower_role is None:
-            return upper
-        lower = F.coalesce(F.col(f"{lower_role}#{a}").cast(t), F.lit(0).cast(t))
-        return upper - lower
+        key = (_upper_role(m), _lower_role(m), a)
+        if key not in totals:
+            t = acc_types[a]
+            upper = f"coalesce(CAST({_quoted(_upper_role(m) + '#' + a)} AS {t}), CAST(0 AS {t}))"
+            lower_role = _lower_role(m)
+            if lower_role is None:
+                totals[key] = F.expr(upper)
+            else:
+                lower = f"coalesce(CAST({_quoted(lower_role + '#' + a)} AS {t}), CAST(0 AS {t}))"
+                totals[key] = F.expr(f"{upper} - {lower}")
+        return totals[key]
 
+    in_scope = {sc.name: F.expr(f"_scope = '{sc.name}'") for sc in scopes}
     values = [
-        F.when(F.col("_scope") == m.scope.name, m.value({a: total(m, a) for a in m.sums})).cast(m.dtype).alias(m.name)
+        F.when(in_scope[m.scope.name], m.value({a: total(m, a) for a in m.sums})).cast(m.dtype).alias(m.name)
         for m in metrics
     ]
     return pivot.select(*SCOPE_COLUMNS, "asOf", *values)
