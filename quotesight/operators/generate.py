@@ -10,6 +10,8 @@ over the cluster before trades are exploded from it.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +62,18 @@ def counterparty_instrument_pairs(universe: DataFrame) -> DataFrame:
     return cps.crossJoin(F.broadcast(ins)).select("cpty_line_no", "instr_line_no", "traderId", "entityId", "isin", "price")
 
 
+_ZONE = re.compile(r"\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?|[A-Za-z]+/[A-Za-z_]+)$")
+
+
+def utc_instant(text: str) -> Column:
+    """A timestamp literal read as UTC unless the text names its own zone,
+    whatever the session time zone. A bare date means its midnight, UTC."""
+    text = text.strip()
+    if re.fullmatch(r"\d{4}-\d{2}-\d{2}", text):
+        text += " 00:00:00"
+    return F.lit(text if _ZONE.search(text) else text + "Z").cast("timestamp")
+
+
 def _draw(seed: int, *parts: Column, salt: int) -> Column:
     """A non-negative 63-bit pseudo-random number from the given parts."""
     return F.xxhash64(F.lit(seed), F.lit(salt), *parts).bitwiseAND(F.lit(LONG_MAX))
@@ -81,8 +95,11 @@ def generate_trades(pairs: DataFrame, end: str, seed: int, partitions: int | Non
     """
     spark = pairs.sparkSession
     if partitions is None:
-        partitions = spark.sparkContext.defaultParallelism
-    end_ms = F.unix_millis(F.lit(end).cast("timestamp"))
+        try:
+            partitions = spark.sparkContext.defaultParallelism
+        except Exception:
+            partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    end_ms = F.unix_millis(utc_instant(end))
     pair = [F.col("cpty_line_no"), F.col("instr_line_no")]
     k = F.lit(1) + _uniform(seed, *pair, salt=0, n=TRADES_PER_PAIR_MAX)
     spread = pairs.repartition(partitions, *pair)

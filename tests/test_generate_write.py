@@ -75,3 +75,21 @@ def test_write_and_reload_round_trip(spark, scratch):
                 times.append(spark.createDataFrame([(line,)], "v string").select(F.get_json_object("v", "$.TransactTime")).first()[0])
     present = [t for t in times if t is not None]
     assert present == sorted(present)
+
+
+def test_end_instant_is_utc_whatever_the_session_zone(spark):
+    from quotesight.operators.generate import utc_instant
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = spark.range(1).select(
+            F.unix_millis(utc_instant("2025-12-31 23:59:59")).alias("a"),
+            F.unix_millis(utc_instant("2025-12-31T23:59:59+00:00")).alias("b"),
+            F.unix_millis(utc_instant("2025-12-31 18:59:59-05:00")).alias("c"),
+            F.unix_millis(utc_instant("2026-01-01")).alias("d"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got.a == got.b == got.c == 1767225599000
+    assert got.d == 1767225600000
