@@ -174,6 +174,24 @@ def rfq_resends(messages: DataFrame) -> DataFrame:
     )
 
 
+def rfq_daily_activity(classified: DataFrame) -> DataFrame:
+    """Per UTC arrival date: messages, valid RFQs and rejects, buy and sell
+    requests (exact 'B' and 'S'), distinct traders and instruments asked about,
+    and the quantity requested. ``classified`` is the output of
+    ``sources.rfqs.classify_messages``."""
+    valid = F.col("reason").isNull()
+    return classified.groupBy("asOf").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(valid, F.lit(1))).alias("rfqs"),
+        F.count(F.when(~valid, F.lit(1))).alias("rejects"),
+        F.count(F.when(valid & (F.col("side") == "B"), F.lit(1))).alias("buyRequests"),
+        F.count(F.when(valid & (F.col("side") == "S"), F.lit(1))).alias("sellRequests"),
+        F.count_distinct(F.when(valid, F.col("traderId"))).alias("traders"),
+        F.count_distinct(F.when(valid, F.col("isin"))).alias("instruments"),
+        F.coalesce(F.sum(F.when(valid, F.col("quantity"))), F.lit(0).cast("long")).alias("requestedQuantity"),
+    )
+
+
 def rfq_unknown_counterparty(rfqs: DataFrame, counterparties: DataFrame) -> DataFrame:
     """RFQs whose trader is not listed ('unknown_trader') or is listed but
     never with the RFQ's entity ('entity_mismatch')."""

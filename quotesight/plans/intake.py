@@ -65,6 +65,11 @@ def rfq_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rfq_resends(tables.messages(spark, data_dir))
 
 
+def rfq_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily intake profile of the RFQ stream: volumes, rejects, sides and breadth."""
+    return quality.rfq_daily_activity(rfq_source.classify_messages(tables.messages(spark, data_dir)))
+
+
 def rfq_unknown_counterparty(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFQs whose trader or trader/entity pair is not in the static file."""
     return quality.rfq_unknown_counterparty(tables.rfqs(spark, data_dir), tables.counterparties(spark, data_dir))
