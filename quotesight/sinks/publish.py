@@ -12,7 +12,6 @@ job calls each configured publisher for every micro-batch.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -50,11 +49,6 @@ def json_folder_publisher(base: str) -> Publisher:
     return publish
 
 
-def _print_partition(rows) -> None:
-    for row in rows:
-        print(row[0], file=sys.stderr, flush=True)
-
-
 def console_publisher(pretty: bool = True) -> Publisher:
     """Echo every enriched RFQ to the console of the task that holds it.
 
@@ -63,8 +57,16 @@ def console_publisher(pretty: bool = True) -> Publisher:
     executors' logs.
     """
 
+    def print_partition(rows) -> None:
+        # Defined here so it is shipped to executors by value: they need not
+        # be able to import this package.
+        import sys as _sys
+
+        for row in rows:
+            print(row[0], file=_sys.stderr, flush=True)
+
     def publish(decorated: DataFrame, batch_id: int) -> None:
-        json_documents(decorated, pretty=pretty).select("doc").foreachPartition(_print_partition)
+        json_documents(decorated, pretty=pretty).select("doc").foreachPartition(print_partition)
 
     return publish
 
