@@ -144,9 +144,11 @@ def approx_distinct_counterparties(trades: DataFrame, rsd: float = 0.01) -> Data
     )
 
 
-def approx_price_quantiles(trades: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_price_quantiles(trades: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate 5th, 50th and 95th percentile price per instrument, from
-    mergeable quantile sketches (exact for small groups)."""
+    mergeable quantile sketches (exact for small groups). ``accuracy`` 1000
+    bounds the rank error by 0.1 % of the group size, a tenth of what is
+    allowed, while keeping each per-task sketch small."""
     q = F.percentile_approx("LastPx", [0.05, 0.5, 0.95], accuracy)
     return (
         trades.where(F.col("SecurityID").isNotNull() & F.col("LastPx").isNotNull())
