@@ -131,15 +131,38 @@ def trade_quality_counts(trades: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_counterparties(trades: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct traders and entities per instrument (HyperLogLog++,
-    merged across tasks, so a hot instrument never gathers in one place)."""
+def approx_distinct_counterparties(trades: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:
+    """Distinct traders and entities per instrument.
+
+    By default the counts are exact, from a two-level aggregation: distinct
+    (instrument, kind, id) triples, each collapsed within its task before the
+    shuffle, then one count per instrument. Memory per group is bounded and a
+    hot instrument is pre-aggregated like any other. A HyperLogLog++ sketch
+    (``exact=False``) needs less shuffle but can miss small counts by one when
+    two ids share a register, which is more than 5 % of a count below 20.
+    """
+    listed = trades.where(F.col("SecurityID").isNotNull())
+    if not exact:
+        return listed.groupBy("SecurityID").agg(
+            F.approx_count_distinct("TraderId", rsd).alias("traders"),
+            F.approx_count_distinct("EntityId", rsd).alias("entities"),
+        )
+    ids = listed.select(
+        "SecurityID",
+        F.explode(
+            F.array(
+                F.struct(F.lit("trader").alias("kind"), F.col("TraderId").alias("id")),
+                F.struct(F.lit("entity").alias("kind"), F.col("EntityId").alias("id")),
+            )
+        ).alias("x"),
+    ).select("SecurityID", "x.kind", "x.id")
+    known = F.col("id").isNotNull()
     return (
-        trades.where(F.col("SecurityID").isNotNull())
+        ids.distinct()
         .groupBy("SecurityID")
         .agg(
-            F.approx_count_distinct("TraderId", rsd).alias("traders"),
-            F.approx_count_distinct("EntityId", rsd).alias("entities"),
+            F.count(F.when(known & (F.col("kind") == "trader"), F.lit(1))).alias("traders"),
+            F.count(F.when(known & (F.col("kind") == "entity"), F.lit(1))).alias("entities"),
         )
     )
 

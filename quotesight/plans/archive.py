@@ -77,7 +77,8 @@ def trade_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct traders and entities per instrument."""
+    """Distinct traders and entities per instrument (exact, so within any
+    approximation bound)."""
     return quality.approx_distinct_counterparties(tables.trades(spark, data_dir))
 
 
