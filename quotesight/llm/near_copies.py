@@ -8,10 +8,10 @@ long texts cost little more than one arrival a shingle. Two signatures agree in
 a component with the probability Jaccard similarity of the shingles.
 
 Texts that agree in a band of components meet in a bucket. In small buckets all
-pairs are compared. In a large one every text is compared with one leader; those
-unlike it stay for another leader, until the rest is small. So the number of
-comparisons follows the number of texts, not the square of a group's size. Each
-comparison is exact, on the sets of shingle hashes.
+pairs are compared. In a large one every text is compared with a few leaders;
+those unlike all of them stay for twice as many new leaders, until none is left.
+So the number of comparisons follows the number of texts, not the square of a
+group's size. Each comparison is exact, on the sets of shingle hashes.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 5
 #: Buckets of at most so many texts are compared pair by pair.
 SMALL_BUCKET = 8
+#: Leaders of a larger bucket in the first turn.
+LEADERS = 8
 SLICE_BYTES = 2_000_000
 
 _U = np.uint64
@@ -161,12 +163,46 @@ def _priority(name: str) -> Column:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``a``, ``b`` with a flag ``alike``: Jaccard similarity of their shingles."""
+    """The pairs ``a``, ``b`` whose shingles have at least this Jaccard similarity."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("_a"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("_b"))
-    common = F.size(F.array_intersect("_a", "_b"))
-    total = F.size("_a") + F.size("_b") - common
-    return pairs.join(right, "b").join(left, "a").select("a", "b", (common >= similarity * total).alias("alike"))
+    return pairs.join(right, "b").join(left, "a").where(_alike(F.col("_a"), F.col("_b"), similarity)).select("a", "b")
+
+
+def _alike(a: Column, b: Column, similarity: float) -> Column:
+    # common / (a + b - common) >= similarity
+    return F.size(F.array_intersect(a, b)) * (1 + similarity) >= similarity * (F.size(a) + F.size(b)) - 1e-9
+
+
+def _meet_leaders(rest: DataFrame, sets: DataFrame, count: int, similarity: float) -> DataFrame:
+    """``band``, ``id``, ``leads`` and ``alike``, the leaders of its bucket that a text is a near copy of.
+
+    A bucket's leaders, ``count`` at most, travel as one row, so each text of
+    the bucket is one row however many it is compared with.
+    """
+    part = F.pmod(F.xxhash64("id"), F.lit(count)).alias("part")
+    leaders = rest.groupBy("band", part).agg(F.min(_priority("id")).alias("leader")).select("band", F.col("leader.id").alias("id"))
+    bundles = leaders.join(sets, "id").groupBy("band").agg(F.collect_list(F.struct("id", "shingles")).alias("leaders"))
+    members = rest.join(sets, "id").join(bundles, "band")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            leads, found = [], []
+            for text, own, ids, others in zip(batch.column(1), *(batch.column(i) for i in (2, 3, 4)), strict=True):
+                own = own.values.to_numpy().view(np.uint32)
+                ids, ends = ids.values.to_numpy(), others.values.offsets.to_numpy()
+                theirs = others.values.flatten().to_numpy().view(np.uint32)
+                shared = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+                common = np.add.reduceat(shared, ends[:-1] - ends[0], dtype=np.int64)
+                alike = common >= similarity * (len(own) + np.diff(ends) - common) - 1e-9
+                itself = ids == text.as_py()
+                leads.append(itself.any())
+                found.append(ids[alike & ~itself])
+            columns = [batch.column(0), batch.column(1), pa.array(leads, pa.bool_()), pa.array(found, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["band", "id", "leads", "alike"])
+
+    members = members.select("band", "id", "shingles", F.col("leaders.id").alias("ids"), F.col("leaders.shingles").alias("sets"))
+    return members.mapInArrow(run, "band long, id long, leads boolean, alike array<long>")
 
 
 def _links(texts: DataFrame, similarity: float) -> DataFrame:
@@ -176,20 +212,14 @@ def _links(texts: DataFrame, similarity: float) -> DataFrame:
     rest = stored(members.join(sizes, "band"), "bucket_members")
     met = rest.select("id").distinct()
     sets = stored(texts.select("id", "shingles").join(met, "id", "left_semi"), "bucket_texts")
-    links = []
-    while True:
-        small = rest.where(F.col("size") <= SMALL_BUCKET).groupBy("band").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-        pairs = small.select("ids", F.posexplode("ids").alias("place", "a")).select("a", F.explode(F.expr("slice(ids, place + 2, size(ids))")).alias("b")).distinct()
-        large = rest.where(F.col("size") > SMALL_BUCKET)
-        leaders = large.groupBy("band").agg(F.min(_priority("id")).alias("leader")).select("band", F.col("leader.id").alias("a"))
-        led = stored(large.join(leaders, "band").where("id != a").select("band", "a", F.col("id").alias("b")), "bucket_leaders")
-        checked = stored(_similar(pairs.union(led.select("a", "b")).distinct(), sets, similarity), "compared_texts")
-        links.append(checked.where("alike").select("a", "b"))
-        unlike = led.join(checked.where("not alike"), ["a", "b"]).select(F.col("b").alias("id"), "band")
-        sizes = unlike.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-        rest = stored(unlike.join(sizes, "band"), "bucket_members")
-        if rest.isEmpty():
-            break
+    small = rest.where(F.col("size") <= SMALL_BUCKET).groupBy("band").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    pairs = small.select("ids", F.posexplode("ids").alias("place", "a")).select("a", F.explode(F.expr("slice(ids, place + 2, size(ids))")).alias("b"))
+    links, count = [_similar(pairs.distinct(), sets, similarity)], LEADERS
+    rest = rest.where(F.col("size") > SMALL_BUCKET).select("band", "id")
+    while not rest.isEmpty():
+        met = stored(_meet_leaders(rest, sets, count, similarity), "bucket_leaders")
+        links.append(met.select(F.explode("alike").alias("a"), F.col("id").alias("b")))
+        rest, count = met.where("not leads and size(alike) = 0").select("band", "id"), 2 * count
     whole = links[0]
     for more in links[1:]:
         whole = whole.union(more)
@@ -203,16 +233,17 @@ def components(links: DataFrame) -> DataFrame:
     smaller neighbours, until every id is linked to its class alone.
     """
     edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct(), "links")
+    state = None
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v").union(least.select("u", F.col("m").alias("v"))).distinct()
-        new = stored(small, "links")
-        if new.exceptAll(edges).isEmpty() and edges.exceptAll(new).isEmpty():
-            return new.groupBy(F.col("u").alias("id")).agg(F.min("v").alias("class"))
-        edges = new
+        edges, before = stored(small, "links"), state
+        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if state == before:
+            return edges.groupBy(F.col("u").alias("id")).agg(F.min("v").alias("class"))
 
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY, weighted: bool = False) -> DataFrame:
