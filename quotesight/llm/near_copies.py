@@ -34,6 +34,8 @@ BANDS, BAND_ROWS = 24, 5
 SMALL_BUCKET = 8
 #: Leaders of a larger bucket in the first turn.
 LEADERS = 8
+#: Texts of one bucket that meet copies of its leaders in the same task, about.
+SHARE = 500
 SLICE_BYTES = 2_000_000
 
 _U = np.uint64
@@ -175,20 +177,23 @@ def _alike(a: Column, b: Column, similarity: float) -> Column:
 
 
 def _meet_leaders(rest: DataFrame, sets: DataFrame, count: int, similarity: float) -> DataFrame:
-    """``band``, ``id``, ``leads`` and ``alike``, the leaders of its bucket that a text is a near copy of.
+    """``band``, ``id``, ``size``, ``leads`` and ``alike``, the leaders of its bucket that a text is a near copy of.
 
     A bucket's leaders, ``count`` at most, travel as one row, so each text of
-    the bucket is one row however many it is compared with.
+    the bucket is one row however many it is compared with. A large bucket is
+    split into shares, and each gets the leaders.
     """
     part = F.pmod(F.xxhash64("id"), F.lit(count)).alias("part")
-    leaders = rest.groupBy("band", part).agg(F.min(_priority("id")).alias("leader")).select("band", F.col("leader.id").alias("id"))
-    bundles = leaders.join(sets, "id").groupBy("band").agg(F.collect_list(F.struct("id", "shingles")).alias("leaders"))
-    members = rest.join(sets, "id").join(bundles, "band")
+    leaders = rest.groupBy("band", "size", part).agg(F.min(_priority("id")).alias("leader")).select("band", "size", F.col("leader.id").alias("id"))
+    bundles = leaders.join(sets, "id").groupBy("band", "size").agg(F.collect_list(F.struct("id", "shingles")).alias("leaders"))
+    shares = F.floor(F.col("size") / SHARE)
+    bundles = bundles.select("band", "leaders", F.explode(F.sequence(F.lit(0).cast("long"), shares)).alias("share"))
+    members = rest.join(sets, "id").withColumn("share", F.pmod(F.xxhash64("id"), shares + 1)).join(bundles, ["band", "share"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             leads, found = [], []
-            for text, own, ids, others in zip(batch.column(1), *(batch.column(i) for i in (2, 3, 4)), strict=True):
+            for text, own, ids, others in zip(batch.column(1), *(batch.column(i) for i in (3, 4, 5)), strict=True):
                 own = own.values.to_numpy().view(np.uint32)
                 ids, ends = ids.values.to_numpy(), others.values.offsets.to_numpy()
                 theirs = others.values.flatten().to_numpy().view(np.uint32)
@@ -198,11 +203,11 @@ def _meet_leaders(rest: DataFrame, sets: DataFrame, count: int, similarity: floa
                 itself = ids == text.as_py()
                 leads.append(itself.any())
                 found.append(ids[alike & ~itself])
-            columns = [batch.column(0), batch.column(1), pa.array(leads, pa.bool_()), pa.array(found, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["band", "id", "leads", "alike"])
+            columns = [*batch.columns[:3], pa.array(leads, pa.bool_()), pa.array(found, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["band", "id", "size", "leads", "alike"])
 
-    members = members.select("band", "id", "shingles", F.col("leaders.id").alias("ids"), F.col("leaders.shingles").alias("sets"))
-    return members.mapInArrow(run, "band long, id long, leads boolean, alike array<long>")
+    members = members.select("band", "id", "size", "shingles", F.col("leaders.id").alias("ids"), F.col("leaders.shingles").alias("sets"))
+    return members.mapInArrow(run, "band long, id long, size long, leads boolean, alike array<long>")
 
 
 def _links(texts: DataFrame, similarity: float) -> DataFrame:
@@ -215,11 +220,11 @@ def _links(texts: DataFrame, similarity: float) -> DataFrame:
     small = rest.where(F.col("size") <= SMALL_BUCKET).groupBy("band").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     pairs = small.select("ids", F.posexplode("ids").alias("place", "a")).select("a", F.explode(F.expr("slice(ids, place + 2, size(ids))")).alias("b"))
     links, count = [_similar(pairs.distinct(), sets, similarity)], LEADERS
-    rest = rest.where(F.col("size") > SMALL_BUCKET).select("band", "id")
+    rest = rest.where(F.col("size") > SMALL_BUCKET).select("band", "id", "size")
     while not rest.isEmpty():
         met = stored(_meet_leaders(rest, sets, count, similarity), "bucket_leaders")
         links.append(met.select(F.explode("alike").alias("a"), F.col("id").alias("b")))
-        rest, count = met.where("not leads and size(alike) = 0").select("band", "id"), 2 * count
+        rest, count = met.where("not leads and size(alike) = 0").select("band", "id", "size"), 2 * count
     whole = links[0]
     for more in links[1:]:
         whole = whole.union(more)
