@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A JSON number: optional minus, digits, optional fraction, optional exponent.
-JSON_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JSON_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # An integer written as an optional minus and digits only.
-PLAIN_INTEGER = r"^-?[0-9]+$"
+PLAIN_INTEGER = r"^-?[0-9]+\z"
 
 
 def is_json_number(text: Column) -> Column:
@@ -25,10 +25,12 @@ def truncated_long(text: Column) -> Column:
 
     Null when the text is not a number or its integer part does not fit in a
     signed 64-bit integer. ``decimal(38,18)`` keeps 20 integer digits, enough
-    to hold every long exactly before the range check.
+    to hold every long exactly before the range check. Without an exponent the
+    digits before the point are the answer, however long the fraction is.
     """
-    dec = text.try_cast("decimal(38,18)")
-    return F.when(is_json_number(text), dec.try_cast("long"))
+    whole = F.regexp_extract(text, r"^(-?[0-9]+)(\.[0-9]+)?\z", 1)
+    number = F.when(whole != "", whole.try_cast("long")).otherwise(text.try_cast("decimal(38,18)").try_cast("long"))
+    return F.when(is_json_number(text), number)
 
 
 def strict_long(text: Column) -> Column:
@@ -37,5 +39,6 @@ def strict_long(text: Column) -> Column:
 
 
 def json_double(text: Column) -> Column:
-    """A JSON number as a double; null for any other text."""
-    return F.when(is_json_number(text), text.try_cast("double"))
+    """A JSON number as a double; null for any other text and beyond a double's range."""
+    value = text.try_cast("double")
+    return F.when(is_json_number(text) & (F.abs(value) < float("inf")), value)

@@ -171,10 +171,11 @@ def approx_price_quantiles(trades: DataFrame, accuracy: int = 1000) -> DataFrame
     """Approximate 5th, 50th and 95th percentile price per instrument, from
     mergeable quantile sketches (exact for small groups). ``accuracy`` 1000
     bounds the rank error by 0.1 % of the group size, a tenth of what is
-    allowed, while keeping each per-task sketch small."""
+    allowed, while keeping each per-task sketch small. An instrument without any price
+    keeps its row, with null percentiles."""
     q = F.percentile_approx("LastPx", [0.05, 0.5, 0.95], accuracy)
     return (
-        trades.where(F.col("SecurityID").isNotNull() & F.col("LastPx").isNotNull())
+        trades.where(F.col("SecurityID").isNotNull())
         .groupBy("SecurityID")
         .agg(q.alias("q"))
         .select("SecurityID", F.col("q")[0].alias("p05"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p95"))

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from quotesight.functions.sides import is_buy_trade, is_sell_trade
 
 # Decimal type prices are summed in, so totals do not depend on summation order.
-PRICE_SUM_TYPE = "decimal(28,9)"
-# Type running price totals are compared in; two decimal(38,9) values would
-# subtract to scale 8.
-PRICE_TOTAL_TYPE = "decimal(37,9)"
+PRICE_SUM_TYPE = "decimal(38,12)"
+# Type running price totals are compared in; two decimal(38,12) values would
+# subtract to scale 11.
+PRICE_TOTAL_TYPE = "decimal(37,12)"
 
 ROLLUP_KEYS = ("EntityId", "TraderId", "SecurityID")
 

@@ -44,15 +44,18 @@ def decorate_rfqs(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out_dir = out_dir or job_dir(spark, "decorate_rfqs")
     rfqs, rejects = split_messages(tables.messages(spark, data_dir))
     rejects.write.parquet(f"{out_dir}/rejects")
-    decorate(rfqs, tables.trades(spark, data_dir)).write.parquet(f"{out_dir}/decorated")
+    decorate(rfqs, tables.trades(spark, data_dir), as_of_range=tables.as_of_range(spark, data_dir)).write.parquet(f"{out_dir}/decorated")
     stored = spark.read.parquet(f"{out_dir}/decorated")
     write_json_batch(stored, f"{out_dir}/published", 0)
     return stored
 
 
-def decorate_rfqs_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twelve values the legacy application publishes, defects included."""
-    return decorate(tables.rfqs(spark, data_dir), tables.trades(spark, data_dir), compat=True)
+def decorate_rfqs_compat(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The twelve values the legacy application publishes, defects included.
+    Rejected messages go to ``out_dir/rejects``."""
+    rfqs, rejects = split_messages(tables.messages(spark, data_dir))
+    rejects.write.parquet(f"{out_dir or job_dir(spark, 'decorate_rfqs_compat')}/rejects")
+    return decorate(rfqs, tables.trades(spark, data_dir), as_of_range=tables.as_of_range(spark, data_dir), compat=True)
 
 
 def decorate_rfqs_as_of(spark: SparkSession, data_dir: str, as_of: str = "2025-06-30") -> DataFrame:
@@ -63,7 +66,7 @@ def decorate_rfqs_as_of(spark: SparkSession, data_dir: str, as_of: str = "2025-0
 def single_metric(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One metric for every valid RFQ: msg_offset, asOf and the value."""
     metric = metric_by_name(name)
-    out = decorate(tables.rfqs(spark, data_dir), tables.trades(spark, data_dir), metrics=[metric])
+    out = decorate(tables.rfqs(spark, data_dir), tables.trades(spark, data_dir), as_of_range=tables.as_of_range(spark, data_dir), metrics=[metric])
     return out.select("msg_offset", "asOf", name)
 
 
@@ -137,7 +140,7 @@ def cutoff_override(spark: SparkSession, data_dir: str, since: str = "2025-01-01
     metric = metric_by_name("volumeTradedYearToDate")
     out = decorate(
         tables.rfqs(spark, data_dir),
-        tables.trades(spark, data_dir),
+        tables.trades(spark, data_dir), as_of_range=tables.as_of_range(spark, data_dir),
         metrics=[metric],
         since={"volumeTradedYearToDate": since},
     )
@@ -159,14 +162,14 @@ NOTIONAL_WEEK = sum_metric(
 def custom_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """All built-in statistics plus a user-defined one (weekly notional per
     trader and instrument), computed in the same plan."""
-    return decorate(tables.rfqs(spark, data_dir), tables.trades(spark, data_dir), extra_metrics=[NOTIONAL_WEEK])
+    return decorate(tables.rfqs(spark, data_dir), tables.trades(spark, data_dir), as_of_range=tables.as_of_range(spark, data_dir), extra_metrics=[NOTIONAL_WEEK])
 
 
 def rfq_price_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance of each RFQ's price from the week's average traded price, in
     basis points; null when nothing traded."""
     out = decorate(
-        tables.rfqs(spark, data_dir), tables.trades(spark, data_dir), metrics=[metric_by_name("averageTradedPrice")]
+        tables.rfqs(spark, data_dir), tables.trades(spark, data_dir), as_of_range=tables.as_of_range(spark, data_dir), metrics=[metric_by_name("averageTradedPrice")]
     )
     avg = F.col("averageTradedPrice")
     dev = F.when(avg != 0, (F.col("price") - avg) / avg * F.lit(10000.0))
@@ -176,7 +179,7 @@ def rfq_price_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfq_size_vs_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each RFQ's quantity as a percentage of month-to-date liquidity."""
     out = decorate(
-        tables.rfqs(spark, data_dir), tables.trades(spark, data_dir), metrics=[metric_by_name("instrumentLiquidity")]
+        tables.rfqs(spark, data_dir), tables.trades(spark, data_dir), as_of_range=tables.as_of_range(spark, data_dir), metrics=[metric_by_name("instrumentLiquidity")]
     )
     liq = F.col("instrumentLiquidity")
     pct = F.when(liq > 0, F.col("quantity").cast("double") * F.lit(100.0) / liq.cast("double"))
@@ -193,7 +196,7 @@ def compat_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     archive is rolled up once and each scope's running totals serve both.
     """
     legacy = tuple(replace(m, name=COMPAT_PREFIX + m.name) for m in COMPAT_METRICS)
-    both = decorate(tables.rfqs(spark, data_dir), tables.trades(spark, data_dir), metrics=DEFAULT_METRICS + legacy)
+    both = decorate(tables.rfqs(spark, data_dir), tables.trades(spark, data_dir), as_of_range=tables.as_of_range(spark, data_dir), metrics=DEFAULT_METRICS + legacy)
     shared = [m.name for m in COMPAT_METRICS]
     pairs = F.array(
         *[
@@ -216,7 +219,7 @@ def compat_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each metric, how many RFQs got a value other than its default."""
-    out = decorate(tables.rfqs(spark, data_dir), tables.trades(spark, data_dir))
+    out = decorate(tables.rfqs(spark, data_dir), tables.trades(spark, data_dir), as_of_range=tables.as_of_range(spark, data_dir))
     counts = out.agg(
         *[F.count(F.when(F.col(m.name) != F.lit(m.default), F.lit(1))).alias(m.name) for m in DEFAULT_METRICS]
     )

@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotesight.functions.dates import lookback_columns
 from quotesight.operators import quality
 from quotesight.plans import tables
+from quotesight.session import job_dir
 from quotesight.sources import rfqs as rfq_source
 from quotesight.sources import static, trades as trade_source
 
+LOG = logging.getLogger(__name__)
+
 
-def parse_rfqs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid RFQ messages as typed rows (msg_offset, seven fields, asOf)."""
-    return rfq_source.parse_rfqs(tables.messages(spark, data_dir))
+def parse_rfqs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid RFQ messages as typed rows (msg_offset, seven fields, asOf).
+
+    The others go to ``out_dir/rejects`` with their raw text and a reason.
+    """
+    rfqs, rejects = rfq_source.split_messages(tables.messages(spark, data_dir))
+    rejects.write.parquet(f"{out_dir or job_dir(spark, 'parse_rfqs')}/rejects")
+    return rfqs
 
 
 def rfq_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,12 +37,19 @@ def rfq_side_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfq_source.rfq_side_flags(tables.rfqs(spark, data_dir))
 
 
-def load_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_trades(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The trade feed's JSON lines in the fixed 15-column schema, with the
-    source line number. The returned DataFrame counts loaded rows in the
-    ``trades_loaded`` observation as it is read."""
+    source line number.
+
+    The trades are stored in ``out_dir/trades`` and lines that don't parse in
+    ``out_dir/rejects``; the number of rows loaded is logged.
+    """
+    out_dir = out_dir or job_dir(spark, "load_trades")
     loaded = trade_source.load_trade_lines(tables.feed_lines(spark, data_dir))
-    return loaded.trades
+    loaded.trades.write.parquet(f"{out_dir}/trades")
+    loaded.rejects.write.parquet(f"{out_dir}/rejects")
+    LOG.info("%d trades loaded from %s", loaded.rows_loaded(), data_dir)
+    return spark.read.schema(loaded.trades.schema).parquet(f"{out_dir}/trades")
 
 
 def trade_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +62,11 @@ def trade_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade_source.trade_count(spark.read.parquet(tables.table_path(data_dir, "trade_reports")))
 
 
-def load_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trader and entity ids of the counterparty static file."""
+def load_counterparties(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Trader and entity ids of the counterparty static file; lines whose ids
+    don't parse go to ``out_dir/rejects``."""
+    rejects = counterparty_rejects(spark, data_dir)
+    rejects.write.parquet(f"{out_dir or job_dir(spark, 'load_counterparties')}/rejects")
     return tables.counterparties(spark, data_dir)
 
 

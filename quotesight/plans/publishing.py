@@ -10,7 +10,7 @@ from quotesight.operators.enrich import decorate
 from quotesight.plans import tables
 from quotesight.schemas import DECORATED_COLUMN_NAMES
 from quotesight.session import job_dir
-from quotesight.sinks.publish import json_documents, read_published, write_json_batch
+from quotesight.sinks.publish import batch_path, json_documents, write_json_batch
 from quotesight.sources.rfqs import split_messages
 
 
@@ -19,9 +19,9 @@ def publish_json(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     compact JSON lines to ``out_dir/batch_id=N`` (replaced on rerun) and
     returned as (msg_offset, doc)."""
     out_dir = out_dir or job_dir(spark, "publish_json")
-    decorated = decorate(tables.rfqs(spark, data_dir), tables.trades(spark, data_dir))
+    decorated = decorate(tables.rfqs(spark, data_dir), tables.trades(spark, data_dir), as_of_range=tables.as_of_range(spark, data_dir))
     write_json_batch(decorated, out_dir, batch_id)
-    docs = read_published(spark, out_dir)
+    docs = spark.read.text(batch_path(out_dir, batch_id)).withColumnRenamed("value", "doc")
     return docs.select(F.get_json_object("doc", "$.msg_offset").cast("long").alias("msg_offset"), "doc")
 
 
@@ -68,7 +68,7 @@ def backfill(
         .partitionBy("receivedDate")
         .parquet(f"{table_dir}/rejects")
     )
-    stored = spark.read.parquet(f"{table_dir}/decorated")
+    stored = spark.read.schema(decorated.schema).parquet(f"{table_dir}/decorated")
     return stored.where((F.col("asOf") >= lo) & (F.col("asOf") <= hi)).select(*DECORATED_COLUMN_NAMES)
 
 

@@ -9,7 +9,9 @@ Parquet scans prune the rest and take pushed-down filters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quotesight.functions.dates import utc_date
 from quotesight.sources.rfqs import read_rfq_messages, split_messages
 from quotesight.sources.static import load_counterparties, load_instruments, read_lines
 from quotesight.sources.trades import read_trade_reports
@@ -33,6 +35,17 @@ def rfqs(spark: SparkSession, data_dir: str) -> DataFrame:
     return good
 
 
+def as_of_range(spark: SparkSession, data_dir: str) -> tuple | None:
+    """First and last UTC date of arrival in the message table; None if it has none.
+
+    Enrichment jobs read this one column first, so that the scan of the trade
+    archive skips every date that no window can reach.
+    """
+    day = utc_date(F.col("received_at"))
+    first, last = messages(spark, data_dir).agg(F.min(day), F.max(day)).first()
+    return None if first is None else (first, last)
+
+
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "trade_feed")).select("line_no", "file_name", "line")
 

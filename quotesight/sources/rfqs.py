@@ -17,18 +17,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotesight.functions.dates import utc_date
-from quotesight.functions.numbers import json_double, truncated_long
-from quotesight.functions.sides import is_buy_rfq, is_sell_rfq
+from quotesight.functions.numbers import is_json_number, json_double, truncated_long
+from quotesight.functions.sides import WHITE_SPACE, is_buy_rfq, is_sell_rfq
 from quotesight.schemas import RFQ_COLUMN_NAMES, RFQ_MESSAGE_KEYS
 
 _TEXT_FIELDS = T.StructType([T.StructField(k, T.StringType(), True) for k in RFQ_MESSAGE_KEYS])
 
 # The parser reads leading and trailing white space without complaint, but it
 # also stops after the first complete value and ignores whatever follows. The
-# text is therefore parsed as the body of a JSON array: trailing junk or a
-# second object makes the array malformed or longer than one element.
+# text is therefore parsed as the first element of a JSON array that a marker
+# object closes: only one complete value leaves the marker in second place.
 JSON_OPTIONS = {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "true", "mode": "PERMISSIVE"}
 
+_MARKER = "_end_of_text"
+# A bare number with a fraction that a double can't hold: the parser rounds it
+# and writes it with an exponent, so it's read again as a decimal.
+_LONG_FRACTION = r"[0-9]{15,}[.][0-9]"
+_EXACT_FIELDS = T.StructType([T.StructField(k, T.DecimalType(38, 18), True) for k in ("traderId", "entityId", "qty")])
+
 REJECT_BLANK = "blank"
 REJECT_MALFORMED = "malformed"
 REJECT_MISSING = "missing_field"
@@ -42,21 +48,23 @@ def with_single_json_object(
     JSON object into ``fields``.
 
     ``n`` is 0 for blank text, 1 for one object (``obj`` is then set; a JSON
-    null element leaves it null), any other count for several values, and
-    null when the text does not parse.
+    null leaves it null), and null for any other text.
 
     The parse runs inside a generator (the explode of a one-element array),
     which later filters and projections cannot be inlined through, so the
     JSON is parsed once per row however often its fields are referenced.
     """
     parsed = F.from_json(
-        F.concat(F.lit("["), text, F.lit("]")),
-        T.ArrayType(fields),
+        F.concat(F.lit("["), text, F.lit(f',{{"{_MARKER}":"1"}}]')),
+        T.ArrayType(T.StructType([*fields, T.StructField(_MARKER, T.StringType(), True)])),
         options or JSON_OPTIONS,
     )
     staged = df.select("*", F.explode(F.array(parsed)).alias("_parsed"))
     arr = F.col("_parsed")
-    return staged.withColumn(name, F.struct(F.size(arr).alias("n"), F.get(arr, 0).alias("obj"))).drop("_parsed")
+    blank = F.btrim(text, F.lit(WHITE_SPACE)) == ""
+    closed = (F.size(arr) == 2) & F.get(arr, 1)[_MARKER].isNotNull()
+    n = F.when(blank, 0).when(closed, 1)
+    return staged.withColumn(name, F.struct(n.alias("n"), F.get(arr, 0).alias("obj"))).drop("_parsed")
 
 
 def classify_messages(messages: DataFrame, text_col: str = "value", received_col: str = "received_at") -> DataFrame:
@@ -70,9 +78,10 @@ def classify_messages(messages: DataFrame, text_col: str = "value", received_col
     obj = F.col("_json.obj")
     raw = {k: F.col(f"_json.obj.{k}") for k in RFQ_MESSAGE_KEYS}
 
-    trader = truncated_long(raw["traderId"])
-    entity = truncated_long(raw["entityId"])
-    qty = truncated_long(raw["qty"])
+    exact = F.when(text.rlike(_LONG_FRACTION), F.from_json(text, _EXACT_FIELDS, JSON_OPTIONS))
+    trader, entity, qty = (
+        F.coalesce(F.when(is_json_number(raw[k]) & raw[k].contains("E"), exact[k].try_cast("long")), truncated_long(raw[k])) for k in _EXACT_FIELDS.names
+    )
     price = json_double(raw["price"])
 
     missing = F.lit(False)

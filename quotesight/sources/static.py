@@ -17,7 +17,7 @@ from quotesight.functions.sides import WHITE_SPACE
 
 COUNTERPARTY_HEADER_PREFIX = "traderId"
 # Field 9 of an instrument line: a price that starts with a digit and is a decimal number.
-INSTRUMENT_PRICE = r"^[0-9]+(\.[0-9]+)?$"
+INSTRUMENT_PRICE = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def _is_blank(line) -> bool:
@@ -66,14 +66,3 @@ def load_instruments(lines: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A static file kept one row per line as Parquet (line_no, line)."""
     return spark.read.parquet(path).select("line_no", "line")
-
-
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A raw CSV text file as (line_no, line), line numbers in file order.
-
-    Line numbers come from ``zipWithIndex`` over the text partitions, which
-    keeps file order without moving the file through one task.
-    """
-    text = spark.read.text(path)
-    indexed = text.rdd.zipWithIndex().map(lambda pair: (pair[1] + 1, pair[0][0]))
-    return spark.createDataFrame(indexed, "line_no long, line string")

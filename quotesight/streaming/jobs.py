@@ -19,9 +19,9 @@ RUN_TO_END = {"availableNow": True}
 
 
 def _messages(spark: SparkSession, data_dir: str, files_per_trigger: int | None) -> DataFrame:
-    """The message table as a stream. A folder of message files named
-    ``rfq_messages*.parquet`` (or one such file) grows by adding files."""
-    return rfq_stream.stream_rfq_messages(spark, data_dir, files_per_trigger, file_pattern="rfq_messages*.parquet")
+    """The message table as a stream, whether it is one file, a folder of part
+    files or several files named ``rfq_messages*.parquet``; it grows by adding files."""
+    return rfq_stream.stream_rfq_messages(spark, f"{data_dir.rstrip('/')}/rfq_messages*.parquet", files_per_trigger)
 
 
 def stream_parse_rfqs(

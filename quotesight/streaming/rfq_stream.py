@@ -31,14 +31,10 @@ def stream_rfq_messages(
     spark: SparkSession,
     path: str,
     files_per_trigger: int | None = None,
-    file_pattern: str | None = None,
 ) -> DataFrame:
     """Stream (msg_offset, received_at, value) from Parquet files arriving in
-    the folder ``path``, oldest files first; ``file_pattern`` keeps only
-    matching file names."""
+    the folders or under the names that ``path`` matches, oldest files first."""
     reader = spark.readStream.schema(RFQ_MESSAGE_SCHEMA)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(path).select("msg_offset", "received_at", "value")

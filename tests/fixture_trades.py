@@ -1,8 +1,8 @@
-"""Small hand-built trade archives and RFQs for exact tests.
+"""Small trade archives and RFQs for exact tests, made up for them.
 
-Ids are made up for the tests. The 21-row archive has one legal entity,
-three traders (T1 to T3) and three instruments (X, Y, Z); the RFQ is for
-trader T1 and instrument Z.
+``ARCHIVE`` puts one trade on or beside each window border of an RFQ that
+trader T1 sends for instrument Z on 17 May 2023, so that every expected value
+can be added up by hand.
 """
 
 from __future__ import annotations
@@ -13,33 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotesight.schemas import RFQ_COLUMNS, TRADE_SCHEMA
 
-ENTITY = 5561279226039690843
-T1, T2, T3 = 3351266293154445953, 3351266293154445954, 3351266293154445955
-X, Y, Z = "AT0000383861", "AT0000383862", "AT0000383864"
+ENTITY = 70_000_000_000_000_001
+T1, T2 = 80_000_000_000_000_011, 80_000_000_000_000_012
+Y, Z = "XS9900000017", "XS9900000025"
+AS_OF = "2023-05-17"
 
 # (trader, isin, qty, price, date, side)
-ARCHIVE_21 = [
-    (T2, X, 50000, 111.394, "2020-08-02", "1"),
-    (T1, Y, 300000, 150.882, "2020-08-23", "2"),
-    (T3, X, 450000, 111.591, "2020-09-07", "1"),
-    (T2, Z, 300000, 112.05, "2020-10-18", "2"),
-    (T3, X, 350000, 111.578, "2020-10-27", "1"),
-    (T3, Z, 500000, 112.342, "2020-10-29", "2"),
-    (T2, Y, 400000, 150.517, "2020-11-11", "2"),
-    (T2, Z, 150000, 112.27, "2021-01-10", "2"),
-    (T1, Z, 350000, 112.646, "2021-01-10", "2"),
-    (T2, X, 150000, 111.948, "2021-02-01", "1"),
-    (T2, Z, 150000, 112.397, "2021-02-08", "1"),
-    (T3, Y, 300000, 150.437, "2021-03-19", "2"),
-    (T1, X, 300000, 111.876, "2021-04-13", "2"),
-    (T1, Y, 150000, 151.094, "2021-04-30", "2"),
-    (T1, Y, 350000, 150.343, "2021-05-16", "2"),
-    (T3, X, 250000, 112.016, "2021-05-23", "1"),
-    (T1, Y, 50000, 150.922, "2021-06-15", "2"),
-    (T2, X, 150000, 112.05, "2021-06-16", "2"),
-    (T3, X, 400000, 111.244, "2021-07-13", "2"),
-    (T3, Y, 450000, 150.411, "2021-07-22", "2"),
-    (T1, Z, 500000, 112.372, "2021-07-22", "1"),
+ARCHIVE = [
+    (T1, Z, 100, 10.0, "2022-05-17", "1"),  # a year back
+    (T1, Z, 200, 11.0, "2022-12-31", "2"),
+    (T2, Z, 300, 12.0, "2023-01-01", "1"),
+    (T1, Y, 400, 50.0, "2023-03-10", "2"),
+    (T1, Z, 500, 13.0, "2023-04-17", "1"),  # a month back
+    (T1, Z, 600, 14.0, "2023-05-01", "2"),
+    (T2, Z, 700, 15.0, "2023-05-10", "1"),  # a week back
+    (T1, Z, 800, 17.0, "2023-05-15", "2"),
+    (T1, Z, 900, 19.0, "2023-05-17", "1"),  # the day itself
+    (T1, Z, 1000, 99.0, "2023-05-20", "1"),  # later
 ]
 
 
@@ -53,8 +43,8 @@ def trades_df(spark: SparkSession, rows) -> DataFrame:
     return spark.createDataFrame([trade_row(*r) if len(r) < 15 else r for r in rows], TRADE_SCHEMA)
 
 
-def archive_21(spark: SparkSession) -> DataFrame:
-    return trades_df(spark, [trade_row(*r, report_id=i + 1) for i, r in enumerate(ARCHIVE_21)])
+def archive(spark: SparkSession) -> DataFrame:
+    return trades_df(spark, [trade_row(*r, report_id=i + 1) for i, r in enumerate(ARCHIVE)])
 
 
 def rfq_df(spark: SparkSession, rows) -> DataFrame:
@@ -64,5 +54,5 @@ def rfq_df(spark: SparkSession, rows) -> DataFrame:
     return spark.createDataFrame(fixed, schema)
 
 
-def the_rfq(spark: SparkSession, as_of: str, offset: int = 1) -> DataFrame:
-    return rfq_df(spark, [(offset, "123ABC", Z, T1, ENTITY, 250000, 1.58, "B", as_of)])
+def the_rfq(spark: SparkSession, as_of: str = AS_OF, offset: int = 1) -> DataFrame:
+    return rfq_df(spark, [(offset, "Q-1", Z, T1, ENTITY, 5, 2.5, "B", as_of)])

@@ -12,8 +12,8 @@ T0 = dt.datetime(2024, 3, 1, 23, 30, 0)
 
 # Made-up messages for the test, several deliberately broken.
 MESSAGES = [
-    (1, "{'id': '123ABC', 'instrumentId': 'AT0000383864', 'traderId': 3351266293154445953, "
-        "'entityId': 5561279226039690843, 'qty': 250000, 'price': 1.58, 'side': 'B'}"),
+    (1, "{'side': 'B', 'price': 99.125, 'qty': 12000, 'entityId': 4611686018427387905, "
+        "'traderId': 6917529027641081857, 'instrumentId': 'XS9900000025', 'id': 'Q1'}"),
     (2, '{"id": "Q2", "instrumentId": "X", "traderId": "9223372036854775807", "entityId": 1, '
         '"qty": "450000.9", "price": "101.5", "side": "S", "venue": "extra"}'),
     (3, '{id: "Q3", instrumentId: "X", traderId: 1, entityId: 2, qty: -7.9, price: 100, side: "b"}'),
@@ -42,7 +42,7 @@ def test_valid_messages_are_typed_exactly(spark):
     assert sorted(got) == [1, 2, 3, 14, 15]
     r = got[1]
     assert (r.id, r.isin, r.traderId, r.entityId, r.quantity, r.price, r.side) == (
-        "123ABC", "AT0000383864", 3351266293154445953, 5561279226039690843, 250000, 1.58, "B"
+        "Q1", "XS9900000025", 6917529027641081857, 4611686018427387905, 12000, 99.125, "B"
     )
     assert r.asOf == dt.date(2024, 3, 1)
     assert got[2].traderId == 9223372036854775807 and got[2].quantity == 450000 and got[2].price == 101.5
@@ -145,3 +145,26 @@ def test_instrument_lines(spark):
     )
     got = sorted((r.line_no, r.isin, r.price) for r in load_instruments(lines).collect())
     assert got == [(2, "NL9KHKG1K0C5", 100.125), (9, "XS0000000002", 99.0)]
+
+
+def test_exactly_one_object_and_exact_numbers(spark):
+    # Made up: text around the object, and numbers that a double would change.
+    body = '"instrumentId": "X", "entityId": 2, "side": "B", "id": "Q"'
+    good = f'{{{body}, "traderId": 6917529027641081857.5, "qty": "0.99999999999999999999", "price": 1}}'
+    texts = [good, good + "]", good + "] PING", good + "] [" + good, good.replace('"price": 1', '"price": "1e400"'), "]", good + "," + good]
+    frame = spark.createDataFrame([(i, T0, t) for i, t in enumerate(texts)], "msg_offset long, received_at timestamp, value string")
+    rows = classify_messages(frame).orderBy("msg_offset").collect()
+    assert [r.reason for r in rows] == [None, "malformed", "malformed", "malformed", "bad_number", "malformed", "malformed"]
+    assert rows[0].traderId == 6917529027641081857 and rows[0].quantity == 0
+
+
+def test_every_feed_line_lands_in_one_place(spark):
+    lines = spark.createDataFrame([(1, "] x"), (2, "\f"), (3, "{'TraderId': 5}"), (4, None)], "line_no long, line string")
+    assert [r.status for r in classify_trade_lines(lines).orderBy("line_no").collect()] == ["rejected", "blank", "loaded", "blank"]
+
+
+def test_ids_and_prices_end_with_their_line(spark):
+    people = spark.createDataFrame([(1, "7,a,100\n"), (2, "7,a,100")], "line_no long, line string")
+    assert [r.line_no for r in load_counterparties(people).collect()] == [2]
+    bonds = spark.createDataFrame([(1, "X" + "," * 9 + "5\r"), (2, "X" + "," * 9 + "5")], "line_no long, line string")
+    assert [r.line_no for r in load_instruments(bonds).collect()] == [2]

@@ -71,3 +71,20 @@ def test_live_archive_stream_equals_batch(spark, small_dir, scratch):
     out = os.path.join(scratch, "out")
     streamed = jobs.stream_decorate_live_archive(spark, data, out_dir=out, files_per_trigger=1)
     assert _rows(streamed) == _rows(enrichment.decorate_rfqs(spark, small_dir))
+
+
+def test_streams_read_a_folder_of_part_files(spark, small_dir, scratch):
+    data = os.path.join(scratch, "data")
+    spark.read.parquet(os.path.join(small_dir, "rfq_messages.parquet")).repartition(3).write.parquet(os.path.join(data, "rfq_messages.parquet"))
+    assert _rows(jobs.stream_parse_rfqs(spark, data)) == _rows(intake.parse_rfqs(spark, small_dir))
+    assert _rows(jobs.stream_parse_rfqs(spark, small_dir)) == _rows(intake.parse_rfqs(spark, small_dir))
+
+
+def test_jobs_quarantine_what_they_refuse(spark, small_dir, scratch, caplog):
+    caplog.set_level("INFO")
+    loaded = intake.load_trades(spark, small_dir, f"{scratch}/trades").count()
+    assert f"{loaded} trades loaded" in caplog.text
+    for job, rejects in ((intake.parse_rfqs, intake.rfq_rejects), (intake.load_counterparties, intake.counterparty_rejects)):
+        job(spark, small_dir, f"{scratch}/{job.__name__}")
+        assert _rows(spark.read.parquet(f"{scratch}/{job.__name__}/rejects")) == _rows(rejects(spark, small_dir))
+    assert _rows(spark.read.parquet(f"{scratch}/trades/rejects").select("line_no")) == _rows(intake.trade_feed_rejects(spark, small_dir).select("line_no"))
