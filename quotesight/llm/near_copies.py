@@ -36,7 +36,7 @@ SMALL_BUCKET = 8
 LEADERS = 8
 #: Texts of one bucket that meet copies of its leaders in the same task, about.
 SHARE = 500
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 _U = np.uint64
 _PRIME, _GOLDEN = _U(0x100000001B3), _U(0x9E3779B97F4A7C15)
@@ -70,8 +70,8 @@ class Shingler:
         """
         joined = np.frombuffer(b" " + b" ".join(strings) + b" ", np.uint8)
         if len(joined) > len(self.powers):
-            self.powers = _powers(_PRIME, 2 * len(joined))
-            self.inverses = _powers(_U(pow(int(_PRIME), -1, 1 << 64)), 2 * len(joined))
+            self.powers = _powers(_PRIME, len(joined) * 5 // 4)
+            self.inverses = _powers(_U(pow(int(_PRIME), -1, 1 << 64)), len(joined) * 5 // 4)
         inside = self.letters[joined]
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         begins, ends = edges[::2], edges[1::2]

@@ -27,7 +27,7 @@ from quotesight.llm.encoding import TextEncoder, read_tokenizer
 from quotesight.llm.frames import column, slices
 
 BLOCK_DOCS = 384
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 3_000_000
 
 
 def difference(sizes: list[int], windows: int) -> list[tuple[int, list[int]]]:
