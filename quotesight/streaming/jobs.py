@@ -43,6 +43,13 @@ def stream_parse_rfqs(
     return rfq_stream.read_parsed(spark, out_dir)
 
 
+def stream_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream messages and return those that can't be parsed, with their raw text."""
+    out_dir = out_dir or job_dir(spark, "stream_rejects")
+    stream_parse_rfqs(spark, data_dir, out_dir, files_per_trigger=files_per_trigger)
+    return rfq_stream.read_rejects(spark, out_dir)
+
+
 def stream_decorate(
     spark: SparkSession,
     data_dir: str,

@@ -78,6 +78,7 @@ def test_streams_read_a_folder_of_part_files(spark, small_dir, scratch):
     spark.read.parquet(os.path.join(small_dir, "rfq_messages.parquet")).repartition(3).write.parquet(os.path.join(data, "rfq_messages.parquet"))
     assert _rows(jobs.stream_parse_rfqs(spark, data)) == _rows(intake.parse_rfqs(spark, small_dir))
     assert _rows(jobs.stream_parse_rfqs(spark, small_dir)) == _rows(intake.parse_rfqs(spark, small_dir))
+    assert _rows(jobs.stream_rejects(spark, data)) == _rows(intake.rfq_rejects(spark, small_dir))
 
 
 def test_jobs_quarantine_what_they_refuse(spark, small_dir, scratch, caplog):
