@@ -42,9 +42,11 @@ from quotesight.operators.metrics import (
     DEFAULT_METRICS,
     Metric,
     Scope,
+    WindowMetric,
     with_overrides,
 )
 from quotesight.operators.rollup import BUILTIN_ACCUMULATORS, PRICE_TOTAL_TYPE
+from quotesight.operators.window_stats import attach_window_metrics
 
 COMBO_KEYS = ("entityId", "traderId", "isin", "asOf")
 
@@ -335,8 +337,8 @@ def decorate(
     *,
     as_of=None,
     compat: bool = False,
-    metrics: Iterable[Metric] | None = None,
-    extra_metrics: Iterable[Metric] = (),
+    metrics: Iterable[Metric | WindowMetric] | None = None,
+    extra_metrics: Iterable[Metric | WindowMetric] = (),
     since: Mapping[str, str] | None = None,
     archive: DailyArchive | None = None,
     as_of_range: tuple | None = None,
@@ -345,26 +347,35 @@ def decorate(
 
     Keeps every RFQ row and column and appends one non-null column per metric.
     ``compat`` selects the legacy application's twelve values; ``since`` pins
-    named metrics' first dates; ``extra_metrics`` adds custom ones. Pass a
-    prepared ``archive`` to reuse one daily rollup across calls. When every
+    named metrics' first dates; ``extra_metrics`` adds custom ones, of any
+    aggregate (``WindowMetric``), which may lack a default. Pass a prepared
+    ``archive`` to reuse one daily rollup across calls. When every
     asOf is known to lie in ``as_of_range`` (first, last), or ``as_of`` fixes
     it, only trades some window can reach are read.
     """
-    chosen = resolve_metrics(compat, metrics, extra_metrics, since)
-    if archive is None:
-        if trades is None:
-            raise ValueError("pass trades or a prepared archive")
-        if as_of is not None:
-            trades = reachable_trades(trades, chosen, as_of, as_of)
-        elif as_of_range is not None:
-            trades = reachable_trades(trades, chosen, *as_of_range)
-        archive = prepare_archive(trades, chosen)
-    elif archive.metrics != chosen:
-        held: dict = {}
-        for m in archive.metrics:
-            held.setdefault(m.scope, set()).update(m.sums)
-        if any(not set(m.sums) <= held.get(m.scope, set()) for m in chosen):
-            raise ValueError("the prepared archive lacks scopes or accumulators these metrics need")
-        archive = DailyArchive(archive.daily, chosen)
+    everything = resolve_metrics(compat, metrics, extra_metrics, since)
+    chosen = tuple(m for m in everything if isinstance(m, Metric))
+    windowed = [m for m in everything if isinstance(m, WindowMetric)]
+    if trades is None and (archive is None or windowed):
+        raise ValueError("pass trades; a prepared archive serves only metrics read from running totals")
+    known = (as_of, as_of) if as_of is not None else as_of_range
+    reachable = lambda some: reachable_trades(trades, some, *known) if known is not None else trades
     dated = with_as_of(rfqs, as_of)
-    return attach_metrics(dated, metric_table(dated, archive), chosen)
+    out = dated
+    if chosen:
+        if archive is None:
+            archive = prepare_archive(reachable(chosen), chosen)
+        elif archive.metrics != chosen:
+            held: dict = {}
+            for m in archive.metrics:
+                held.setdefault(m.scope, set()).update(m.sums)
+            if any(not set(m.sums) <= held.get(m.scope, set()) for m in chosen):
+                raise ValueError("the prepared archive lacks scopes or accumulators these metrics need")
+            archive = DailyArchive(archive.daily, chosen)
+        out = attach_metrics(dated, metric_table(dated, archive), chosen)
+    if not windowed:
+        return out
+    for m in windowed:
+        values = attach_window_metrics(dated.select(*COMBO_KEYS).distinct(), reachable([m]), [m])
+        out = attach_metrics(out, values, (m,))
+    return out.select(*dated.columns, *[m.name for m in everything])

@@ -38,9 +38,8 @@ def matching_trades(rfq: DataFrame, trades: DataFrame, metric: Metric) -> DataFr
     same scope keys, inside the window, passing the metric's exclusions. All
     15 columns, repeated rows as often as they occur.
 
-    The RFQ side is tiny and broadcast (its size is bounded by the caller's
-    filter on a unique offset); the archive is scanned once, keys and dates
-    filtered in the join.
+    The range of the RFQs' keys and dates is read first, as one row, and
+    reaches the archive's scan as literals; the join then matches exactly.
     """
     keys = list(zip(metric.scope.rfq_keys, metric.scope.trade_keys))
     side = rfq.select(*[F.col(r).alias(f"_r_{r}") for r, _ in keys], F.col("asOf").alias("_r_asOf"))
@@ -51,5 +50,11 @@ def matching_trades(rfq: DataFrame, trades: DataFrame, metric: Metric) -> DataFr
     cond = cond & (F.col("TradeDate") <= metric.end.date(as_of))
     if metric.start is not None:
         cond = cond & (F.col("TradeDate") >= metric.start.date(as_of))
-    joined = trades.join(F.broadcast(side), on=cond, how="inner")
-    return joined.where(read_condition(metric)).select(*TRADE_COLUMN_NAMES)
+    first = metric.start.date(as_of) if metric.start is not None else None
+    ranges = [(t, F.col(f"_r_{r}"), F.col(f"_r_{r}")) for r, t in keys] + [("TradeDate", first, metric.end.date(as_of))]
+    bounds = side.agg(*[f(c) if c is not None else F.lit(None) for _, low, high in ranges for f, c in ((F.min, low), (F.max, high))]).first()
+    for i, (column, low, _) in enumerate(ranges):
+        if low is not None:
+            trades = trades.where(F.col(column) >= F.lit(bounds[2 * i]))
+        trades = trades.where(F.col(column) <= F.lit(bounds[2 * i + 1]))
+    return trades.join(side, on=cond, how="inner").where(read_condition(metric)).select(*TRADE_COLUMN_NAMES)

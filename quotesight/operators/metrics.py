@@ -175,6 +175,28 @@ def with_overrides(metrics: tuple[Metric, ...], overrides: Mapping[str, str] | N
     return tuple(replace(m, start=since(overrides[m.name])) if m.name in overrides else m for m in metrics)
 
 
+@dataclass(frozen=True)
+class WindowMetric:
+    """A custom value from any aggregate over the trades of a scope and window.
+
+    ``aggregate`` is any Spark aggregate of trade columns, such as a median.
+    Where ``daily`` names aggregates of one day's trades, each key is first
+    reduced to a row per day and ``aggregate`` combines those columns instead;
+    that suits sums, extremes and long windows. ``start`` None means no lower
+    bound and needs ``daily``. ``default`` stands where no trade matches or the
+    aggregate is null.
+    """
+
+    name: str
+    scope: Scope
+    start: Bound | None
+    aggregate: Callable[[], Column]
+    default: Any = None
+    dtype: str = "double"
+    end: Bound = AS_OF
+    daily: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
+
+
 def sum_metric(
     name: str,
     scope: Scope,
@@ -183,12 +205,13 @@ def sum_metric(
     default: Any = 0,
     dtype: str = "long",
     end: Bound = AS_OF,
-) -> Metric:
-    """A custom metric: the sum of ``expr`` over the scope's trades in the window."""
+) -> Metric | WindowMetric:
+    """A custom metric: the sum of ``expr`` over the scope's trades in the window.
+
+    Sums of doubles add only the days of their own window, so large values
+    outside it cost no precision; others are read from exact running totals.
+    """
+    if dtype in ("double", "float"):
+        return WindowMetric(name, scope, start, lambda: F.sum("_total"), default, dtype, end, {"_total": lambda: F.sum(expr())})
     acc = f"custom_{name}"
     return Metric(name, scope, start, (acc,), _total(acc), default, dtype, end, {acc: Accumulator("sum", expr)})
-
-
-def count_metric(name: str, scope: Scope, start: Bound | None, end: Bound = AS_OF) -> Metric:
-    """A custom metric: how many trades of the scope fall in the window."""
-    return Metric(name, scope, start, ("tradeCount",), _total("tradeCount"), 0, "long", end)

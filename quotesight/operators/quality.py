@@ -1,8 +1,8 @@
 """Archive profiles and data-quality checks.
 
-All of these are single aggregations or joins against small static
-dimensions. Repeated rows are counted by grouping on every column first, so
-an exactly repeated row collapses inside each task before the shuffle.
+All of these are single aggregations or joins against static dimensions.
+Repeated rows are found by 128-bit digests of all their columns, so only
+digests are shuffled, never whole rows.
 """
 
 from __future__ import annotations
@@ -15,17 +15,6 @@ from pyspark.sql import functions as F
 from quotesight.functions.sides import WHITE_SPACE, is_buy_trade, is_sell_trade, trimmed
 from quotesight.schemas import TRADE_COLUMN_NAMES
 
-# Rows of a static dimension that may be broadcast to every task; beyond it
-# the join shuffles both sides instead.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most
-    ``max_rows`` rows; a larger side is joined by shuffling instead."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def instrument_daily_stats(trades: DataFrame) -> DataFrame:
     """Per instrument (exact text) and trade date: rows, volume, price mean and
@@ -72,23 +61,22 @@ def trades_by_side(trades: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_rows(trades: DataFrame) -> DataFrame:
-    """Distinct rows over all 15 columns (nulls equal) with their copy count."""
-    return trades.groupBy(*TRADE_COLUMN_NAMES).agg(F.count(F.lit(1)).alias("copies"))
+def _row_digest() -> list[Column]:
+    """Two hashes of all 15 columns of a trade and of which of them are null."""
+    columns = [F.col(c) for c in TRADE_COLUMN_NAMES]
+    return [F.xxhash64(F.lit(seed), *[c.isNull() for c in columns], *columns).alias(f"_digest{seed}") for seed in (1, 2)]
 
 
 def duplicate_trade_reports(trades: DataFrame) -> DataFrame:
     """Report ids on more than one row: rows, distinct rows and re-reports."""
+    again = F.coalesce(F.col("PreviouslyReported") == "Y", F.lit(False)).alias("_again")
     return (
-        _distinct_rows(trades.where(F.col("TradeReportId").isNotNull()))
+        trades.where(F.col("TradeReportId").isNotNull())
+        .select("TradeReportId", again, *_row_digest())
+        .groupBy("TradeReportId", "_digest1", "_digest2")
+        .agg(F.count(F.lit(1)).alias("copies"), F.count_if("_again").alias("rereports"))
         .groupBy("TradeReportId")
-        .agg(
-            F.sum("copies").alias("rowCount"),
-            F.count(F.lit(1)).alias("distinctRows"),
-            F.coalesce(
-                F.sum(F.when(F.col("PreviouslyReported") == "Y", F.col("copies"))), F.lit(0).cast("long")
-            ).alias("rereports"),
-        )
+        .agg(F.sum("copies").alias("rowCount"), F.count(F.lit(1)).alias("distinctRows"), F.sum("rereports").alias("rereports"))
         .where(F.col("rowCount") > 1)
     )
 
@@ -118,17 +106,11 @@ DEFECTS: list[tuple[str, Callable[[], Column]]] = [
 def trade_quality_counts(trades: DataFrame) -> DataFrame:
     """Twelve rows: how many archive rows show each defect, plus repeated rows
     (rows minus distinct rows)."""
-    distinct = _distinct_rows(trades)
-    aggs = [
-        F.coalesce(F.sum(F.when(F.coalesce(pred(), F.lit(False)), F.col("copies"))), F.lit(0).cast("long")).alias(name)
-        for name, pred in DEFECTS
-    ]
-    aggs.append((F.coalesce(F.sum("copies"), F.lit(0).cast("long")) - F.count(F.lit(1))).alias("repeated_row"))
-    profile = distinct.agg(*aggs)
-    names = [name for name, _ in DEFECTS] + ["repeated_row"]
-    return profile.unpivot([], names, "defect", "rowCount").select(
-        "defect", F.col("rowCount").cast("long").alias("rowCount")
-    )
+    profile = trades.agg(*[F.count_if(F.coalesce(pred(), F.lit(False))).alias(name) for name, pred in DEFECTS])
+    copies = trades.select(*_row_digest()).groupBy("_digest1", "_digest2").agg(F.count(F.lit(1)).alias("copies"))
+    repeated = copies.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0).cast("long")).alias("rowCount"))
+    defects = profile.unpivot([], [name for name, _ in DEFECTS], "defect", "rowCount")
+    return defects.unionByName(repeated.select(F.lit("repeated_row").alias("defect"), "rowCount"))
 
 
 def approx_distinct_counterparties(trades: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:
@@ -186,15 +168,15 @@ def rfq_resends(messages: DataFrame) -> DataFrame:
     """Messages whose non-blank text repeats an earlier message exactly, with
     the first offset and the number of copies of that text.
 
-    Texts are grouped (with partial aggregation) and the small per-text result
-    joined back, so a text repeated very often does not gather in one task.
+    Only SHA-256 digests of the texts are shuffled. They are grouped with
+    partial aggregation and the few repeated ones joined back.
     """
     value = F.col("value")
     nonblank = messages.where(value.isNotNull() & (F.btrim(value, F.lit(WHITE_SPACE)) != F.lit("")))
-    firsts = nonblank.groupBy("value").agg(F.min("msg_offset").alias("firstOffset"), F.count(F.lit(1)).alias("copies"))
+    texts = nonblank.select("msg_offset", F.unhex(F.sha2(value, 256)).alias("_text"))
+    firsts = texts.groupBy("_text").agg(F.min("msg_offset").alias("firstOffset"), F.count(F.lit(1)).alias("copies"))
     return (
-        nonblank.select("msg_offset", "value")
-        .join(firsts.where(F.col("copies") > 1), on="value")
+        texts.join(firsts.where(F.col("copies") > 1), on="_text")
         .where(F.col("msg_offset") > F.col("firstOffset"))
         .select("msg_offset", "firstOffset", "copies")
     )
@@ -222,7 +204,7 @@ def rfq_unknown_counterparty(rfqs: DataFrame, counterparties: DataFrame) -> Data
     """RFQs whose trader is not listed ('unknown_trader') or is listed but
     never with the RFQ's entity ('entity_mismatch')."""
     listed = counterparties.groupBy("traderId").agg(F.collect_set("entityId").alias("_entities"))
-    joined = rfqs.join(bounded_broadcast(listed), on="traderId", how="left")
+    joined = rfqs.join(listed, on="traderId", how="left")
     reason = (
         F.when(F.col("_entities").isNull(), F.lit("unknown_trader"))
         .when(~F.array_contains("_entities", F.col("entityId")), F.lit("entity_mismatch"))
@@ -234,7 +216,7 @@ def rfq_unknown_instrument(rfqs: DataFrame, instruments: DataFrame, trades: Data
     """RFQs for an ISIN absent from the instrument file, flagged by whether the
     archive ever traded it (exact text)."""
     known = instruments.select("isin").distinct()
-    unknown = rfqs.join(bounded_broadcast(known), on="isin", how="left_anti")
+    unknown = rfqs.join(known, on="isin", how="left_anti")
     traded = trades.where(F.col("SecurityID").isNotNull()).select(F.col("SecurityID").alias("isin")).distinct()
     flagged = traded.withColumn("tradedEver", F.lit(True))
     return unknown.join(flagged, on="isin", how="left").select(
@@ -244,12 +226,14 @@ def rfq_unknown_instrument(rfqs: DataFrame, instruments: DataFrame, trades: Data
 
 def trade_unknown_references(trades: DataFrame, counterparties: DataFrame, instruments: DataFrame) -> DataFrame:
     """Trades whose non-null trader or instrument is missing from the static files."""
-    traders = counterparties.select(F.col("traderId").alias("TraderId")).distinct().withColumn("_t", F.lit(True))
-    isins = instruments.select(F.col("isin").alias("SecurityID")).distinct().withColumn("_i", F.lit(True))
+    traders = counterparties.select(F.col("traderId").alias("TraderId")).distinct().withColumn("_t", F.lit(0))
+    isins = instruments.select(F.col("isin").alias("SecurityID")).distinct().withColumn("_i", F.lit(0))
+    # Rows without a key match nothing; a hash in a second key spreads them over all tasks.
+    spread = lambda key: F.when(F.col(key).isNull(), F.xxhash64("TradeReportId")).otherwise(0)
     joined = (
-        trades.select("TradeReportId", "TraderId", "SecurityID")
-        .join(bounded_broadcast(traders), on="TraderId", how="left")
-        .join(bounded_broadcast(isins), on="SecurityID", how="left")
+        trades.select("TradeReportId", "TraderId", "SecurityID", spread("TraderId").alias("_st"), spread("SecurityID").alias("_si"))
+        .join(traders.withColumn("_st", F.col("_t").cast("long")), on=["TraderId", "_st"], how="left")
+        .join(isins.withColumn("_si", F.col("_i").cast("long")), on=["SecurityID", "_si"], how="left")
     )
     unknown_trader = F.col("TraderId").isNotNull() & F.col("_t").isNull()
     unknown_isin = F.col("SecurityID").isNotNull() & F.col("_i").isNull()
@@ -267,7 +251,7 @@ def counterparty_entity_conflicts(trades: DataFrame, counterparties: DataFrame)
     )
     listed = counterparties.groupBy(F.col("traderId").alias("TraderId")).agg(F.collect_set("entityId").alias("_entities"))
     return (
-        booked.join(bounded_broadcast(listed), on="TraderId")
+        booked.join(listed, on="TraderId")
         .where(~F.array_contains("_entities", F.col("EntityId")))
         .select("TraderId", "EntityId", "tradeCount")
     )

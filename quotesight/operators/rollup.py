@@ -89,18 +89,6 @@ def daily_rollup(
     )
 
 
-def rollup_to(daily: DataFrame, keys: tuple[str, ...], accumulators: list[str]) -> DataFrame:
-    """Re-aggregate a daily rollup to coarser keys, dropping null keys.
-
-    Counts and sums are additive, so summing the finer rows gives exactly the
-    aggregate over the original trades.
-    """
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return daily.where(cond).groupBy(*keys, "TradeDate").agg(*[F.sum(a).alias(a) for a in accumulators])
-
-
 def daily_trade_rollup(trades: DataFrame) -> DataFrame:
     """The public daily table: entity, trader, instrument and date all non-null,
     with the row count, quantity, price and per-side totals of each day."""

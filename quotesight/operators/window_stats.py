@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotesight.operators.metrics import AS_OF, Bound, Scope
+from quotesight.operators.metrics import AS_OF, Bound, Scope, WindowMetric
 
 
 def _key_filter(keys: tuple[str, ...]) -> Column:
@@ -100,3 +100,31 @@ def windowed_price_range(
         .agg(F.min("lo").alias(names[0]), F.max("hi").alias(names[1]))
     )
     return _attach(rfqs, scope, values, list(names))
+
+
+def attach_window_metrics(rfqs: DataFrame, trades: DataFrame, metrics: list[WindowMetric]) -> DataFrame:
+    """Add each metric, computed from the trades of every RFQ's own window.
+
+    Metrics with daily aggregates join at most one row per key and day;
+    others join the trades on key and date, a row per date of the window.
+    """
+    out = rfqs
+    for m in metrics:
+        keys = m.scope.trade_keys
+        rows = trades.where(_key_filter(keys) & F.col("TradeDate").isNotNull())
+        if m.daily:
+            asked = rfqs.select(*[F.col(r).alias(f"_{t}") for r, t in zip(m.scope.rfq_keys, keys)], "asOf").distinct()
+            inside = F.col("TradeDate") <= m.end.date(F.col("asOf"))
+            if m.start is not None:
+                inside = inside & (F.col("TradeDate") >= m.start.date(F.col("asOf")))
+            for k in keys:
+                inside = inside & (F.col(k) == F.col(f"_{k}"))
+            days = rows.groupBy(*keys, "TradeDate").agg(*[value().alias(name) for name, value in m.daily.items()])
+            matched = days.join(asked, inside)
+        elif m.start is None:
+            raise ValueError(f"metric {m.name} has no first date, so it needs daily aggregates")
+        else:
+            matched = rows.join(window_days(rfqs, m.scope, m.start, m.end), [*keys, "TradeDate"])
+        values = matched.groupBy(*keys, "asOf").agg(m.aggregate().cast(m.dtype).alias(m.name))
+        out = _attach(out, m.scope, values, [m.name]).select(*out.columns, F.coalesce(m.name, F.lit(m.default).cast(m.dtype)).alias(m.name))
+    return out

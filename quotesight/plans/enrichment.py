@@ -244,7 +244,3 @@ def price_range_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowest and highest traded price of each RFQ's instrument over the week."""
     out = windowed_price_range(tables.rfqs(spark, data_dir), tables.trades(spark, data_dir), INSTRUMENT, WEEK_AGO)
     return out.select("msg_offset", "asOf", "minTradedPrice", "maxTradedPrice")
-
-
-def decorated_columns() -> list[str]:
-    return RFQ_COLUMN_NAMES + METRIC_NAMES

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotesight.functions.dates import utc_date
 from quotesight.operators.enrich import decorate
@@ -40,9 +43,11 @@ def backfill(
 ) -> DataFrame:
     """Rebuild the stored enrichment for as-of dates in [start, end].
 
-    The table is partitioned by asOf; only partitions the run produces are
-    replaced (dynamic partition overwrite), so dates outside the range keep
-    their rows and a rerun leaves the same table. Rejected messages of the
+    The table is partitioned by asOf; only the range's partitions are replaced
+    (dynamic partition overwrite), so dates outside it keep their rows and a
+    rerun leaves the same table. ``table_dir/runs`` says which run last covered
+    each date. A date that no longer has any RFQ keeps its old partition, but
+    ``stored_decorations`` leaves out rows of a run that another replaced. Rejected messages of the
     range are quarantined the same way under ``table_dir/rejects``.
     Returns the stored rows of the range.
     """
@@ -54,7 +59,8 @@ def backfill(
     day = utc_date(arrival)
     in_range = messages.where(window).where((day >= lo) & (day <= hi))
     rfqs, rejects = split_messages(in_range)
-    decorated = decorate(rfqs, trades, as_of_range=(start, end)).select(*DECORATED_COLUMN_NAMES)
+    run = F.lit(uuid.uuid4().hex).alias("run")
+    decorated = decorate(rfqs, trades, as_of_range=(start, end)).select(*DECORATED_COLUMN_NAMES, run)
     (
         decorated.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -68,8 +74,21 @@ def backfill(
         .partitionBy("receivedDate")
         .parquet(f"{table_dir}/rejects")
     )
-    stored = spark.read.schema(decorated.schema).parquet(f"{table_dir}/decorated")
-    return stored.where((F.col("asOf") >= lo) & (F.col("asOf") <= hi)).select(*DECORATED_COLUMN_NAMES)
+    (
+        spark.range(1).select(F.explode(F.sequence(lo, hi)).alias("asOf"), run)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("asOf")
+        .parquet(f"{table_dir}/runs")
+    )
+    return stored_decorations(spark, table_dir, decorated.schema).where((F.col("asOf") >= lo) & (F.col("asOf") <= hi))
+
+
+def stored_decorations(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """The rows of a backfilled table that the last run over their date wrote."""
+    runs = spark.read.schema("run string, asOf date").parquet(f"{table_dir}/runs")
+    stored = spark.read.schema(schema).parquet(f"{table_dir}/decorated")
+    return stored.join(runs, ["asOf", "run"], "left_semi").select(*DECORATED_COLUMN_NAMES)
 
 
 def backfill_decorations(
