@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["trade_reports", "trade_feed", "rfq_messages", "counterparty_csv", "instrument_csv"]
+TABLES = ["trade_reports", "trade_feed", "rfq_messages", "counterparty_csv", "instrument_csv", "rfq_executions", "fx_rates"]
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:

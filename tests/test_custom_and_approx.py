@@ -10,7 +10,7 @@ import statistics
 from pyspark.sql import functions as F
 
 from quotesight.operators.enrich import decorate
-from quotesight.operators.metrics import INSTRUMENT, TRADER_INSTRUMENT, WEEK_AGO, metric_by_name, sum_metric
+from quotesight.operators.metrics import INSTRUMENT, TRADER_INSTRUMENT, WEEK_AGO, WindowMetric, metric_by_name, sum_metric
 from quotesight.operators.quality import approx_distinct_counterparties, approx_price_quantiles
 from quotesight.operators.snapshot import snapshot
 from quotesight.operators.window_stats import windowed_price_quantile, windowed_price_range
@@ -74,6 +74,31 @@ def test_median_and_range_match_brute_force(spark):
             assert med[k] == 0.0 and rng[k] == (None, None)
 
 
+def test_any_aggregate_is_a_metric(spark):
+    trades, rows = _random_archive(spark)
+    rfqs, rfq_rows = _rfqs(spark)
+    metrics = [
+        WindowMetric("lowest", INSTRUMENT, WEEK_AGO, lambda: F.min("_low"), daily={"_low": lambda: F.min("LastPx")}),
+        WindowMetric("highest", INSTRUMENT, WEEK_AGO, lambda: F.max("LastPx")),
+        WindowMetric("middle", INSTRUMENT, WEEK_AGO, lambda: F.median("LastPx"), default=-1.0),
+    ]
+    out = decorate(rfqs, trades, metrics=[metric_by_name("averageTradedPrice")], extra_metrics=metrics)
+    assert out.columns == [*rfqs.columns, "averageTradedPrice", "lowest", "highest", "middle"]
+    got = {r.msg_offset: (r.lowest, r.highest, r.middle) for r in out.collect()}
+    assert len(got) == len(rfq_rows)
+    for k, _, isin, *_x, as_of in rfq_rows:
+        prices = [r[9] for r in rows if r[5] == isin and r[9] is not None and as_of - dt.timedelta(days=7) <= r[8] <= as_of]
+        assert got[k] == ((min(prices), max(prices), statistics.median(prices)) if prices else (None, None, -1.0)), k
+
+
+def test_old_large_values_cost_a_double_sum_nothing(spark):
+    row = lambda price, day: (1, 10, "35", 1, "N", "A", "4", 1, day, price, "x", "1", "1", 1, "EUR")
+    trades = trades_df(spark, [row(1e17, DAY0), row(0.125, DAY0 + dt.timedelta(days=30))])
+    rfqs = rfq_df(spark, [(1, "r", "A", 1, 10, 1, 1.0, "B", DAY0 + dt.timedelta(days=30))])
+    week = sum_metric("pricesWeek", INSTRUMENT, WEEK_AGO, lambda: F.col("LastPx"), default=0.0, dtype="double")
+    assert decorate(rfqs, trades, extra_metrics=[week]).first().pricesWeek == 0.125
+
+
 def test_snapshot_equals_enrichment_at_the_same_date(spark):
     trades, _ = _random_archive(spark)
     as_of = "2024-03-20"

@@ -42,3 +42,11 @@ def test_backfill_replaces_only_its_range(spark, small_dir, scratch):
     stored = spark.read.parquet(os.path.join(table, "decorated"))
     assert rows(stored) == rows(expected.where(F.col("asOf").between("2024-03-01", "2024-04-10")))
     assert second == rows(expected.where(F.col("asOf").between("2024-04-01", "2024-04-10")))
+
+
+def test_backfill_empties_dates_without_messages(spark, small_dir, scratch):
+    table = os.path.join(scratch, "store")
+    messages, trades = tables.messages(spark, small_dir), tables.trades(spark, small_dir)
+    assert publishing.backfill(spark, messages.limit(0), trades, table, "2024-03-01", "2024-03-31").count() == 0
+    assert publishing.backfill(spark, messages, trades, table, "2024-03-01", "2024-03-31").count() > 0
+    assert publishing.backfill(spark, messages.limit(0), trades, table, "2024-03-01", "2024-03-31").count() == 0

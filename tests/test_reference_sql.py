@@ -7,11 +7,11 @@ import os
 
 import pytest
 
-from quotesight.plans import archive, enrichment, intake, publishing, sql, synthetic
+from quotesight.plans import archive, desk, enrichment, intake, publishing, sql, synthetic
 from quotesight.streaming import jobs as streaming
 from tests.reference_compare import compare, duckdb_over
 
-_MODULES = (enrichment, intake, archive, publishing, synthetic, streaming)
+_MODULES = (enrichment, desk, intake, archive, publishing, synthetic, streaming)
 
 
 def _job(name):
