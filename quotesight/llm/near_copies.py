@@ -12,12 +12,19 @@ pairs are compared. In a large one every text is compared with a few leaders;
 those unlike all of them stay for twice as many new leaders, until none is left.
 So the number of comparisons follows the number of texts, not the square of a
 group's size. Each comparison is exact, on the sets of shingle hashes.
+
+Two texts that follow leaders may be near copies of each other though their
+leaders are not. Jaccard distance is a metric, so one of them is then at most
+twice the allowed distance from the other's leader. Such texts are compared with
+that leader's followers, unless both are in one class already: no link between
+classes is lost.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -177,7 +184,10 @@ def _alike(a: Column, b: Column, similarity: float) -> Column:
 
 
 def _meet_leaders(rest: DataFrame, sets: DataFrame, count: int, similarity: float) -> DataFrame:
-    """``band``, ``id``, ``size``, ``leads`` and ``alike``, the leaders of its bucket that a text is a near copy of.
+    """``band``, ``id``, ``size``, ``leads``, ``alike`` and ``close`` of every text.
+
+    ``alike`` are the leaders of its bucket that it is a near copy of, ``close``
+    those at most twice as far away, whose followers may be near copies of it.
 
     A bucket's leaders, ``count`` at most, travel as one row, so each text of
     the bucket is one row however many it is compared with. A large bucket is
@@ -192,52 +202,34 @@ def _meet_leaders(rest: DataFrame, sets: DataFrame, count: int, similarity: floa
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leads, found = [], []
+            leads, found, border = [], [], []
             for text, own, ids, others in zip(batch.column(1), *(batch.column(i) for i in (3, 4, 5)), strict=True):
                 own = own.values.to_numpy().view(np.uint32)
                 ids, ends = ids.values.to_numpy(), others.values.offsets.to_numpy()
                 theirs = others.values.flatten().to_numpy().view(np.uint32)
                 shared = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
                 common = np.add.reduceat(shared, ends[:-1] - ends[0], dtype=np.int64)
-                alike = common >= similarity * (len(own) + np.diff(ends) - common) - 1e-9
+                union = len(own) + np.diff(ends) - common
+                alike = common >= similarity * union - 1e-9
+                close = common >= (2 * similarity - 1) * union - 1e-9
                 itself = ids == text.as_py()
                 leads.append(itself.any())
                 found.append(ids[alike & ~itself])
-            columns = [*batch.columns[:3], pa.array(leads, pa.bool_()), pa.array(found, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["band", "id", "size", "leads", "alike"])
+                border.append(ids[close & ~alike])
+            columns = [*batch.columns[:3], pa.array(leads, pa.bool_()), *(pa.array(x, pa.list_(pa.int64())) for x in (found, border))]
+            yield pa.RecordBatch.from_arrays(columns, names=["band", "id", "size", "leads", "alike", "close"])
 
     members = members.select("band", "id", "size", "shingles", F.col("leaders.id").alias("ids"), F.col("leaders.shingles").alias("sets"))
-    return members.mapInArrow(run, "band long, id long, size long, leads boolean, alike array<long>")
-
-
-def _links(texts: DataFrame, similarity: float) -> DataFrame:
-    """Verified links ``a``, ``b`` between texts that share a bucket."""
-    members = texts.select("id", F.explode("bands").alias("band"))
-    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    rest = stored(members.join(sizes, "band"), "bucket_members")
-    met = rest.select("id").distinct()
-    sets = stored(texts.select("id", "shingles").join(met, "id", "left_semi"), "bucket_texts")
-    small = rest.where(F.col("size") <= SMALL_BUCKET).groupBy("band").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    pairs = small.select("ids", F.posexplode("ids").alias("place", "a")).select("a", F.explode(F.expr("slice(ids, place + 2, size(ids))")).alias("b"))
-    links, count = [_similar(pairs.distinct(), sets, similarity)], LEADERS
-    rest = rest.where(F.col("size") > SMALL_BUCKET).select("band", "id", "size")
-    while not rest.isEmpty():
-        met = stored(_meet_leaders(rest, sets, count, similarity), "bucket_leaders")
-        links.append(met.select(F.explode("alike").alias("a"), F.col("id").alias("b")))
-        rest, count = met.where("not leads and size(alike) = 0").select("band", "id", "size"), 2 * count
-    whole = links[0]
-    for more in links[1:]:
-        whole = whole.union(more)
-    return whole.distinct()
+    return members.mapInArrow(run, "band long, id long, size long, leads boolean, alike array<long>, close array<long>")
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``id`` and ``class`` (its smallest id) of all ids that ``a`` and ``b`` link.
+    """``id`` and ``class`` (its smallest id) of all ids that the pairs ``links`` connect.
 
     Each turn links every id's larger neighbours to its smallest one, then its
     smaller neighbours, until every id is linked to its class alone.
     """
-    edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct(), "links")
+    edges = stored(links.toDF("a", "b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct(), "links")
     state = None
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -251,6 +243,38 @@ def components(links: DataFrame) -> DataFrame:
             return edges.groupBy(F.col("u").alias("id")).agg(F.min("v").alias("class"))
 
 
+def _classes(texts: DataFrame, similarity: float) -> DataFrame:
+    """``id`` and ``class`` of the texts that are near copies of others."""
+    members = texts.select("id", F.explode("bands").alias("band"))
+    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    rest = stored(members.join(sizes, "band"), "bucket_members")
+    met = rest.select("id").distinct()
+    sets = stored(texts.select("id", "shingles").join(met, "id", "left_semi"), "bucket_texts")
+    small = rest.where(F.col("size") <= SMALL_BUCKET).groupBy("band").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    pairs = small.select("ids", F.posexplode("ids").alias("place", "a")).select("a", F.explode(F.expr("slice(ids, place + 2, size(ids))")).alias("b"))
+    links, count = _similar(pairs.distinct(), sets, similarity), LEADERS
+    turns = []
+    rest = rest.where(F.col("size") > SMALL_BUCKET).select("band", "id", "size")
+    while not rest.isEmpty():
+        turns.append(stored(_meet_leaders(rest, sets, count, similarity), "bucket_leaders"))
+        rest, count = turns[-1].where("not leads and size(alike) = 0").select("band", "id", "size"), 2 * count
+    if not turns:
+        return components(links)
+    turns = reduce(DataFrame.union, turns)
+    follows = turns.select(F.explode("alike").alias("leader"), "id").distinct()
+    classes = stored(components(links.union(follows)), "classes")
+    more = stored(_similar(_border_pairs(turns, follows, classes), sets, similarity), "border_links")
+    return classes if more.isEmpty() else components(classes.select("id", "class").union(more))
+
+
+def _border_pairs(turns: DataFrame, follows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Texts ``a`` close to a leader of another class, each with that leader's followers ``b``."""
+    own, other = classes.withColumnRenamed("class", "_own"), classes.select(F.col("id").alias("leader"), F.col("class").alias("_other"))
+    close = turns.select(F.explode("close").alias("leader"), "id").distinct().join(other, "leader").join(own, "id", "left")
+    apart = close.where(~F.col("_own").eqNullSafe(F.col("_other"))).select("leader", F.col("id").alias("a"))
+    return apart.join(follows.withColumnRenamed("id", "b"), "leader").select("a", "b").distinct()
+
+
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY, weighted: bool = False) -> DataFrame:
     """One row per document: ``key``, ``class_id`` (smallest key of its near copies) and ``copies`` (exact copies, itself included).
 
@@ -264,7 +288,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", simila
     sketches = stored(sketch(docs, key, text, weighted), "sketches")
     groups = stored(sketches.where("id is not null").groupBy("copy").agg(F.min("id").alias("first"), F.countDistinct("id").alias("copies")), "copies")
     texts = sketches.join(groups, (sketches["copy"] == groups["copy"]) & (sketches["id"] == groups["first"]), "left_semi").dropDuplicates(["id"])
-    classes = components(_links(texts, similarity)).withColumnRenamed("id", "first")
+    classes = _classes(texts, similarity).withColumnRenamed("id", "first")
     named = groups.join(classes, "first", "left").select("copy", "copies", F.coalesce("class", "first").alias("class_id"))
     grouped = sketches.select("id", "copy").dropDuplicates(["id"]).join(named, "copy").select("id", "class_id", "copies")
     ids = docs.select(F.col(key).cast("long").alias("id"))

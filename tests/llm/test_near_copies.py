@@ -41,6 +41,21 @@ def test_classes_equal_brute_force_in_small_and_large_groups(spark, prose, monke
     assert _classes(near_copies(docs, weighted=True)) == _brute_force(texts)
 
 
+def test_texts_that_follow_different_leaders_are_still_linked(spark, prose, monkeypatch):
+    monkeypatch.setattr(module, "SMALL_BUCKET", 1)
+    monkeypatch.setattr(module, "LEADERS", 1)
+    pick, texts = random.Random(6), {}
+    for chain in range(12):
+        words = prose(chain + 50, 150).split()
+        for _ in range(12):
+            # Only neighbours in a chain are near copies: each text has three more words changed.
+            for place in pick.sample(range(5, 145), 3):
+                words[place] = f"new{len(texts)}"
+            texts[len(texts)] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert _classes(near_copies(docs)) == _brute_force(texts)
+
+
 def test_signatures_estimate_probability_jaccard():
     a, b = np.arange(60, dtype=np.uint64), np.arange(20, 80, dtype=np.uint64)
     weight = lambda x: 1.0 + x % 5
