@@ -33,6 +33,7 @@ TERMS = (
 REPORTING = frozenset("said says wrote writes called calls quote quoted quoting word term shouted alleged dijo escribió sagte schrieb nannte dit écrit appelé".split())
 QUOTES = "\"“”„«»‘’"
 WORD = re.compile(r"[^\W_]+")
+WORD_OR_QUOTE = re.compile(rf"[^\W_]+|[{QUOTES}]")
 
 TRAINING_ROWS = 20_000
 #: Word stems learned from labelled texts: letters, least toxic documents, and how many are kept.
@@ -113,30 +114,34 @@ class ToxicityFeatures:
         self.hits: dict[str, tuple[str, float]] = {}
 
     def of(self, text: str) -> list[float]:
-        lowered = text.lower()
-        words = WORD.findall(lowered)
-        distinct = set(words)
-        for word in distinct - self.clean - self.hits.keys():
+        tokens = WORD_OR_QUOTE.findall(text.lower())
+        distinct = set(tokens)
+        marks = distinct.intersection(QUOTES)
+        distinct -= marks
+        for word in distinct - self.clean:
+            if word in self.hits:
+                continue
             hit = self.automaton.match(word)
             if hit and not (hit[0] == "misspelled" and word in self.ordinary):
                 self.hits[word] = hit
             else:
                 self.clean.add(word)
-        found = distinct & self.hits.keys()
+        found = distinct - self.clean
         if len(self.clean) > KNOWN_WORDS:
             self.clean.clear()
         if not found:
             return [0.0] * self.size
-        sums, window, quoted, places = Counter(), 0.0, 0.0, []
-        marks = [m.start() for m in re.finditer(f"[{QUOTES}]", lowered)]
-        at = iter(WORD.finditer(lowered))
-        for i, word in enumerate(words):
-            place = next(at)
-            if word not in found:
+        words = [t for t in tokens if t not in marks] if marks else tokens
+        n_marks = len(tokens) - len(words)
+        sums, window, quoted, places, before = Counter(), 0.0, 0.0, [], 0
+        wanted = found | marks
+        for at, word in [(at, t) for at, t in enumerate(tokens) if t in wanted]:
+            if word in marks:
+                before += 1
                 continue
+            i = at - before
             kind, weight = self.hits[word]
-            before = np.searchsorted(marks, place.start())
-            cited = before % 2 == 1 and before < len(marks) or not REPORTING.isdisjoint(words[max(0, i - 4) : i])
+            cited = before % 2 == 1 and before < n_marks or not REPORTING.isdisjoint(words[max(0, i - 4) : i])
             quoted += weight * cited
             sums[kind] += weight * (0.3 if cited else 1.0)
             places.append((i, weight * (0.3 if cited else 1.0)))
