@@ -43,6 +43,8 @@ SMALL_BUCKET = 8
 LEADERS = 8
 #: Texts of one bucket that meet copies of its leaders in the same task, about.
 SHARE = 500
+#: Texts close to a leader that travel together to its followers, about.
+BUNDLE = 50
 SLICE_BYTES = 500_000
 
 _U = np.uint64
@@ -183,44 +185,55 @@ def _alike(a: Column, b: Column, similarity: float) -> Column:
     return F.size(F.array_intersect(a, b)) * (1 + similarity) >= similarity * (F.size(a) + F.size(b)) - 1e-9
 
 
-def _meet_leaders(rest: DataFrame, sets: DataFrame, count: int, similarity: float) -> DataFrame:
-    """``band``, ``id``, ``size``, ``leads``, ``alike`` and ``close`` of every text.
+def _reach(similarity: float) -> float:
+    """The largest Jaccard distance of near copies, with room for rounding."""
+    return 1 - similarity + 1e-9
+
 
-    ``alike`` are the leaders of its bucket that it is a near copy of, ``close``
-    those at most twice as far away, whose followers may be near copies of it.
+def _meet_leaders(rest: DataFrame, sets: DataFrame, count: int, similarity: float) -> DataFrame:
+    """``band``, ``id``, ``size``, ``leads``, ``leaders`` and ``distances`` of every text.
 
-    A bucket's leaders, ``count`` at most, travel as one row, so each text of
-    the bucket is one row however many it is compared with. A large bucket is
-    split into shares, and each gets the leaders.
+    ``leaders`` are those of its bucket at most twice as far away as near copies
+    are, since their followers may be near copies of the text. A bucket has at
+    most ``count`` leaders.
     """
     part = F.pmod(F.xxhash64("id"), F.lit(count)).alias("part")
     leaders = rest.groupBy("band", "size", part).agg(F.min(_priority("id")).alias("leader")).select("band", "size", F.col("leader.id").alias("id"))
     bundles = leaders.join(sets, "id").groupBy("band", "size").agg(F.collect_list(F.struct("id", "shingles")).alias("leaders"))
+    return _distances(rest, bundles, sets, similarity)
+
+
+def _distances(members: DataFrame, bundles: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Compare the texts of each bucket ``band`` with the bundles of ``leaders`` sent to it.
+
+    A bundle travels as one row, so a text is one row however many others it is
+    compared with. A bucket of large ``size`` is split into shares, and each
+    gets the bundles.
+    """
     shares = F.floor(F.col("size") / SHARE)
     bundles = bundles.select("band", "leaders", F.explode(F.sequence(F.lit(0).cast("long"), shares)).alias("share"))
-    members = rest.join(sets, "id").withColumn("share", F.pmod(F.xxhash64("id"), shares + 1)).join(bundles, ["band", "share"])
+    members = members.join(sets, "id").withColumn("share", F.pmod(F.xxhash64("id"), shares + 1)).join(bundles, ["band", "share"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leads, found, border = [], [], []
+            leads, found, distances = [], [], []
             for text, own, ids, others in zip(batch.column(1), *(batch.column(i) for i in (3, 4, 5)), strict=True):
                 own = own.values.to_numpy().view(np.uint32)
                 ids, ends = ids.values.to_numpy(), others.values.offsets.to_numpy()
                 theirs = others.values.flatten().to_numpy().view(np.uint32)
                 shared = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
                 common = np.add.reduceat(shared, ends[:-1] - ends[0], dtype=np.int64)
-                union = len(own) + np.diff(ends) - common
-                alike = common >= similarity * union - 1e-9
-                close = common >= (2 * similarity - 1) * union - 1e-9
+                apart = 1 - common / (len(own) + np.diff(ends) - common)
                 itself = ids == text.as_py()
+                near = (apart <= 2 * _reach(similarity)) & ~itself
                 leads.append(itself.any())
-                found.append(ids[alike & ~itself])
-                border.append(ids[close & ~alike])
-            columns = [*batch.columns[:3], pa.array(leads, pa.bool_()), *(pa.array(x, pa.list_(pa.int64())) for x in (found, border))]
-            yield pa.RecordBatch.from_arrays(columns, names=["band", "id", "size", "leads", "alike", "close"])
+                found.append(ids[near])
+                distances.append(apart[near])
+            columns = [*batch.columns[:3], pa.array(leads, pa.bool_()), pa.array(found, pa.list_(pa.int64())), pa.array(distances, pa.list_(pa.float64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["band", "id", "size", "leads", "leaders", "distances"])
 
     members = members.select("band", "id", "size", "shingles", F.col("leaders.id").alias("ids"), F.col("leaders.shingles").alias("sets"))
-    return members.mapInArrow(run, "band long, id long, size long, leads boolean, alike array<long>, close array<long>")
+    return members.mapInArrow(run, "band long, id long, size long, leads boolean, leaders array<long>, distances array<double>")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -257,22 +270,32 @@ def _classes(texts: DataFrame, similarity: float) -> DataFrame:
     rest = rest.where(F.col("size") > SMALL_BUCKET).select("band", "id", "size")
     while not rest.isEmpty():
         turns.append(stored(_meet_leaders(rest, sets, count, similarity), "bucket_leaders"))
-        rest, count = turns[-1].where("not leads and size(alike) = 0").select("band", "id", "size"), 2 * count
+        rest, count = turns[-1].where(f"not leads and not exists(distances, d -> d <= {_reach(similarity)})").select("band", "id", "size"), 2 * count
     if not turns:
         return components(links)
     turns = reduce(DataFrame.union, turns)
-    follows = turns.select(F.explode("alike").alias("leader"), "id").distinct()
-    classes = stored(components(links.union(follows)), "classes")
-    more = stored(_similar(_border_pairs(turns, follows, classes), sets, similarity), "border_links")
+    near = turns.select("id", F.explode(F.arrays_zip("leaders", "distances")).alias("to"))
+    near = stored(near.groupBy("id", F.col("to.leaders").alias("leader")).agg(F.min("to.distances").alias("distance")), "near_leaders")
+    follows = near.where(F.col("distance") <= _reach(similarity))
+    classes = stored(components(links.union(follows.select("leader", "id"))), "classes")
+    # One leader a bucket is enough to meet through: all that stayed in the bucket were compared with it.
+    nearest = turns.select("id", F.array_min(F.arrays_zip("distances", "leaders")).alias("to")).where(F.col("to.distances") <= _reach(similarity))
+    nearest = nearest.select("id", F.col("to.leaders").alias("leader")).distinct()
+    more = stored(_border_links(near, nearest, classes, sets, similarity), "border_links")
     return classes if more.isEmpty() else components(classes.select("id", "class").union(more))
 
 
-def _border_pairs(turns: DataFrame, follows: DataFrame, classes: DataFrame) -> DataFrame:
-    """Texts ``a`` close to a leader of another class, each with that leader's followers ``b``."""
+def _border_links(near: DataFrame, follows: DataFrame, classes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between a leader's followers ``a`` and texts ``b`` of other classes that are close to it."""
     own, other = classes.withColumnRenamed("class", "_own"), classes.select(F.col("id").alias("leader"), F.col("class").alias("_other"))
-    close = turns.select(F.explode("close").alias("leader"), "id").distinct().join(other, "leader").join(own, "id", "left")
-    apart = close.where(~F.col("_own").eqNullSafe(F.col("_other"))).select("leader", F.col("id").alias("a"))
-    return apart.join(follows.withColumnRenamed("id", "b"), "leader").select("a", "b").distinct()
+    apart = near.join(other, "leader").join(own, "id", "left").where(~F.col("_own").eqNullSafe(F.col("_other"))).select(F.col("leader").alias("band"), "id")
+    follows = follows.select(F.col("leader").alias("band"), "id")
+    sizes = apart.groupBy("band").agg(F.count("*").alias("close")).join(follows.groupBy("band").agg(F.count("*").alias("size")), "band")
+    part = F.pmod(F.xxhash64("id"), F.floor(F.col("close") / BUNDLE) + 1).alias("part")
+    bundles = apart.join(sizes, "band").join(sets, "id").groupBy("band", "size", part).agg(F.collect_list(F.struct("id", "shingles")).alias("leaders"))
+    met = _distances(follows.join(sizes.select("band", "size"), "band"), bundles, sets, similarity)
+    links = met.select(F.col("id").alias("a"), F.explode(F.arrays_zip("leaders", "distances")).alias("to")).where(F.col("to.distances") <= _reach(similarity))
+    return links.select("a", F.col("to.leaders").alias("b")).distinct()
 
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY, weighted: bool = False) -> DataFrame:
