@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotesight.functions.sides import trimmed
@@ -121,6 +123,34 @@ def notional_traded_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return decorate(rfqs, trades, as_of_range=days, metrics=metrics).select("msg_offset", "asOf", "notionalTradedWeek", "unconvertedTrades")
 
 
+def likely_counterparties(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Whom to call for each RFQ: the other entities that traded most on the
+    opposite side of its instrument in the 365 days up to its arrival.
+
+    Entities are ranked once per instrument, side and date, one more than
+    asked for, so that each RFQ can leave out its own.
+    """
+    opposite = F.when(F.col("side") == "B", "2").when(F.col("side") == "S", "1")
+    asked = tables.rfqs(spark, data_dir).select("msg_offset", F.col("isin").alias("SecurityID"), "asOf", F.col("entityId").alias("_own"), opposite.alias("_side"))
+    trades = tables.trades(spark, data_dir).dropna(subset=["EntityId", "LastQty"])
+    days = tables.as_of_range(spark, data_dir)
+    if days is not None:
+        trades = trades.where(F.col("TradeDate").between(days[0] - timedelta(days=365), days[1]))
+    daily = trades.groupBy("SecurityID", trimmed(F.col("Side")).alias("_side"), "EntityId", "TradeDate").agg(F.sum("LastQty").alias("_quantity"))
+    key = ["SecurityID", "_side", "asOf"]
+    volumes = (
+        asked.select(*key).distinct().join(daily, ["SecurityID", "_side"])
+        .where(F.col("TradeDate").between(F.date_sub("asOf", 365), F.col("asOf")))
+        .groupBy(*key, "EntityId").agg(F.sum("_quantity").alias("volume"), F.max("TradeDate").alias("lastTradeDate")).where("volume > 0")
+    )
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("volume"), "EntityId"))
+    largest = volumes.withColumn("_place", place).where(F.col("_place") <= top + 1)
+    ranked = largest.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("_place", "EntityId", "volume", "lastTradeDate"))).alias("_ranked"))
+    others = F.slice(F.filter("_ranked", lambda entity: entity["EntityId"] != F.col("_own")), 1, top)
+    called = asked.join(ranked, key).select("msg_offset", F.posexplode(others).alias("_at", "_entity"))
+    return called.select("msg_offset", (F.col("_at") + 1).alias("rank"), "_entity.EntityId", "_entity.volume", "_entity.lastTradeDate")
+
+
 def trade_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trade file: lines, how many were loaded, rejected or blank, and
     loaded trades without a date."""
