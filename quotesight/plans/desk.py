@@ -19,6 +19,7 @@ from quotesight.operators.metrics import (
     WindowMetric,
     metric_by_name,
 )
+from quotesight.operators.versions import current_reports
 from quotesight.plans import tables
 from quotesight.session import job_dir
 from quotesight.sources.trades import classify_trade_lines
@@ -123,6 +124,31 @@ def notional_traded_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return decorate(rfqs, trades, as_of_range=days, metrics=metrics).select("msg_offset", "asOf", "notionalTradedWeek", "unconvertedTrades")
 
 
+def rfq_execution_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each filled RFQ was executed: reports, quantity filled, average
+    price against the price asked (positive is worse for the client), and days taken."""
+    links = spark.read.parquet(tables.table_path(data_dir, "rfq_executions")).select(
+        F.col("rfq_id").alias("id"), F.col("trade_report_id").alias("TradeReportId")
+    ).dropna().distinct()
+    reports = current_reports(tables.trades(spark, data_dir).join(links, "TradeReportId", "left_semi"))
+    priced = F.when(F.col("LastPx").isNotNull(), F.col("LastQty"))
+    fills = links.join(reports, "TradeReportId").groupBy("id").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.coalesce(F.sum("LastQty"), F.lit(0)).alias("filledQty"),
+        F.sum(priced.cast("double") * F.col("LastPx")).alias("_amount"),
+        F.sum(priced).alias("_priced"),
+        F.max("TradeDate").alias("_last"),
+    )
+    filled = tables.rfqs(spark, data_dir).join(fills, "id").withColumn("avgFillPrice", F.when(F.col("_priced") != 0, F.col("_amount") / F.col("_priced")))
+    direction = F.when(F.col("side") == "B", 1).when(F.col("side") == "S", -1)
+    slippage = F.when(F.col("price") != 0, direction * (F.col("avgFillPrice") - F.col("price")) / F.col("price") * 10000)
+    return filled.select(
+        "msg_offset", "reports", "filledQty",
+        F.when(F.col("quantity") != 0, F.col("filledQty") / F.col("quantity") * 100).alias("filledPct"),
+        "avgFillPrice", F.round(slippage, 4).alias("slippageBp"), F.date_diff("_last", "asOf").alias("daysToFill"),
+    )
+
+
 def likely_counterparties(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Whom to call for each RFQ: the other entities that traded most on the
     opposite side of its instrument in the 365 days up to its arrival.

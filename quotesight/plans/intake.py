@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotesight.functions.dates import lookback_columns
 from quotesight.operators import quality
+from quotesight.operators.versions import current_reports
 from quotesight.plans import tables
 from quotesight.session import job_dir
 from quotesight.sources import rfqs as rfq_source
@@ -52,6 +53,21 @@ def load_trades(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return spark.read.schema(loaded.trades.schema).parquet(f"{out_dir}/trades")
 
 
+def update_trade_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The archive with the delivered feed merged in: one current version of each report.
+
+    It is stored by trade date in ``out_dir/archive``, lines that don't parse
+    in ``out_dir/rejects``. Merging a feed again gives the same archive.
+    """
+    out_dir = out_dir or job_dir(spark, "update_trade_archive")
+    lines = tables.feed_lines(spark, data_dir)
+    trade_source.trade_line_rejects(lines).write.parquet(f"{out_dir}/rejects")
+    merged = current_reports(tables.trades(spark, data_dir).union(trade_source.parse_trade_lines(lines, keep=())))
+    # Rebalancing keeps a date in few files, and splits a very large one.
+    merged.hint("rebalance", "TradeDate").write.partitionBy("TradeDate").parquet(f"{out_dir}/archive")
+    return spark.read.schema(merged.schema).parquet(f"{out_dir}/archive").select(*merged.columns)
+
+
 def trade_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines that are not blank and not exactly one JSON object."""
     return trade_source.trade_line_rejects(tables.feed_lines(spark, data_dir))
