@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotesight.functions.numbers import json_double, strict_long
-from quotesight.schemas import TRADE_COLUMN_NAMES, TRADE_COLUMNS, TRADE_SCHEMA
+from quotesight.schemas import TRADE_COLUMN_NAMES, TRADE_COLUMNS
 from quotesight.sources.rfqs import with_single_json_object
 
 _TEXT_FIELDS = T.StructType([T.StructField(n, T.StringType(), True) for n in TRADE_COLUMN_NAMES])
@@ -134,7 +134,3 @@ def write_trades(trades: DataFrame, path: str, mode: str = "errorifexists") -> N
         .option("ignoreNullFields", "false")
         .json(path)
     )
-
-
-def trade_schema() -> T.StructType:
-    return TRADE_SCHEMA
