@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +40,15 @@ _FOUND = re.compile(
     |(?P<iso_date>(?<![\w-])\d{4}-\d\d-\d\d(?![\w-]))
     |(?P<date>(?<![\w./])\d\d(?P<dash>[./])\d\d(?P=dash)\d{4}(?![\w/]|\.\d))
     |(?P<social>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))
-    |(?P<phone>(?<![\w+])(?:(?P<country>\+(?:[17]|\d\d))[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\)[ ]?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\w]|-\d))
+    |(?P<phone>(?<![\w+])(?:(?P<country>\+(?:[17]|\d\d))[ .-]?(?:(?:\(\d{1,4}\)|\d{1,4})(?:(?![ ](?:\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\w))[ .-]?\d{2,4}){2,4}|\d{1,4}[ ]\d{2,3}(?:\.\d{2,3}){3})|\(\d{3}\)[ ]?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\w]|-\d))
     |(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w]|-\d))
     """
 )
 
+_GROUP = re.compile(r"[+(]?\w+")
+#: Card numbers as they are usually written; other groupings count only if no such number is among them.
+_CARD = re.compile(r"(?<![\w-])(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\w)")
+
 _LETTERS = {c: alphabet for alphabet in ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ") for c in alphabet}
 _HEX = dict.fromkeys("0123456789", "0123456789") | dict.fromkeys("abcdef", "abcdef")
 _FIRST_DAY, _DAYS = datetime.date(1900, 1, 1).toordinal(), 73049  # to 2099-12-31
@@ -62,6 +66,50 @@ def iban_digits(country: str, account: str) -> str:
     return f"{98 - int(''.join(str(int(c, 36)) for c in account + country + '00')) % 97:02d}"
 
 
+def _is_card(digits: str) -> bool:
+    return digits[0] != "0" and luhn_digit(digits[:-1]) == digits[-1]
+
+
+def _is_right(match: re.Match) -> bool:
+    """Whether the check digits of a card or account, or the length of a phone number, are right."""
+    plain = re.sub(r"\W", "", match[0])
+    if match["iban"]:
+        return iban_digits(plain[:2], plain[4:]) == plain[2:4]
+    if match["phone"]:
+        return 7 <= len(plain) - bool(match["country"]) <= 15
+    return _is_card(plain)
+
+
+def _checked(match: re.Match) -> re.Match | None:
+    """The match, or the part from its start that is right when other numbers follow; None if neither is."""
+    text, start, end = match.string, match.start(), match.end()
+    if match["card"]:
+        at = start
+        while (card := _CARD.search(text, at)) and card.start() < end:
+            if _is_card(re.sub(r"\D", "", card[0])):
+                return _FOUND.fullmatch(text, start, card.end()) if card.start() == start else None
+            at = _GROUP.match(text, card.start()).end()
+        return match if _is_right(match) else None
+    ends = [end, *(start + gap.start() for gap in reversed(list(re.finditer("[ .-]", match[0]))))]
+    forms = (_FOUND.fullmatch(text, start, e) if e < end else match for e in ends)
+    return next((f for f in forms if f and (f["iban"] or f["phone"]) and _is_right(f)), None)
+
+
+def find_values(text: str) -> Iterator[re.Match]:
+    """Everything in a text that may be replaced, from left to right.
+
+    Numbers that stand side by side can look like one. Where such a match
+    fails its check, a part of it is taken, or the search goes on behind its
+    first group.
+    """
+    at = 0
+    while match := _FOUND.search(text, at):
+        value = _checked(match) if match["iban"] or match["phone"] or match["card"] else match
+        if value:
+            yield value
+        at = value.end() if value else _GROUP.match(text, match.start()).end()
+
+
 class Pseudonyms:
     """Keyed permutation of values within their format; ``restore`` inverts it."""
 
@@ -128,8 +176,6 @@ class Pseudonyms:
 
     def _iban(self, found: str, _: re.Match) -> str:
         plain = found.replace(" ", "")
-        if iban_digits(plain[:2], plain[4:]) != plain[2:4]:
-            return found
         account = self.characters(plain[4:], "iban" + plain[:2])
         rest = iter(plain[:2] + iban_digits(plain[:2], account) + account)
         return "".join(" " if c == " " else next(rest) for c in found)
@@ -164,8 +210,6 @@ class Pseudonyms:
     def _phone(self, found: str, match: re.Match) -> str:
         country = match["country"] or ""
         number = re.sub(r"\D", "", found[len(country) :])
-        if not 7 <= len(number) + len(country) - bool(country) <= 15:
-            return found
         if country in ("", "+1") and len(number) == 10:
             valid = lambda s: s[0] > "1" and s[3] > "1"
         else:
@@ -174,9 +218,9 @@ class Pseudonyms:
 
     def _card(self, found: str, _: re.Match) -> str:
         digits = re.sub(r"\D", "", found)
-        if luhn_digit(digits[:-1]) != digits[-1] or digits[0] == "0":
-            return found
-        payload = self.characters(digits[:-1], "card", lambda s: s[0] != "0")
+        # A longer number keeps whether its first 16 digits are a card's too, so it's found again as a whole.
+        inner = lambda s: len(s) >= 16 and _is_card(s[:16])
+        payload = self.characters(digits[:-1], "card", lambda s: s[0] != "0" and inner(s) == inner(digits[:-1]))
         rest = iter(payload + luhn_digit(payload))
         return "".join(next(rest) if c.isdigit() else c for c in found)
 
@@ -211,16 +255,13 @@ def pseudonymise(docs: DataFrame, key: bytes, text: str = "text", restore: bool
             hinted = np.flatnonzero(pc.match_substring_regex(strings.fill_null(""), _HINT).to_numpy(zero_copy_only=False))
             new = []
             for i, old in zip(hinted.tolist(), strings.take(pa.array(hinted)).to_pylist(), strict=True):
-                done = 0
-
-                def replace(match: re.Match) -> str:
-                    nonlocal done
+                parts, at = [], 0
+                for match in find_values(old):
                     value = pseudonyms.replace(match)
-                    done += value != match[0]
-                    return value
-
-                new.append(_FOUND.sub(replace, old))
-                counts[i] = done
+                    counts[i] += value != match[0]
+                    parts += old[at : match.start()], value
+                    at = match.end()
+                new.append("".join(parts) + old[at:])
             mask = np.zeros(len(strings), dtype=bool)
             mask[hinted] = True
             return [pc.replace_with_mask(strings, pa.array(mask), pa.array(new, strings.type)), pa.array(counts)]

@@ -38,6 +38,22 @@ def test_pseudonyms_keep_the_format_and_can_be_restored(spark):
     assert sorted(pseudonymise(hidden, b"key", restore=True).select("doc_id", "text").collect()) == sorted(docs.collect())
 
 
+def test_private_numbers_are_found_next_to_other_numbers(spark):
+    # All made up; the card and account numbers only have right check digits.
+    card, phone = "4111 1111 1111 1111", "+1 (826) 555-4081"
+    cases = [
+        (f"{phone} 190.137.223.2..", [phone, "190.137.223.2"]), ("4111111111111111 123", ["4111111111111111"]), (f"{card} 12/26", [card]),
+        (f"2024 {card} 123", [card]), ("123 4111111111111111", ["4111111111111111"]), (f"3782 822463 10005 {card}", ["3782 822463 10005", card]),
+        (f"{phone} {card}", [phone, card]), (f"{phone} 12345678", [phone]), ("BE68 5390 0754 7034 123", ["BE68 5390 0754 7034"]),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    hidden = pseudonymise(docs, b"key")
+    for row in hidden.collect():
+        text, private = cases[row["doc_id"]]
+        assert row["n_private"] == len(private) and len(row["text"]) == len(text) and not any(p in row["text"] for p in private)
+    assert sorted(pseudonymise(hidden, b"key", restore=True).select("doc_id", "text").collect()) == sorted(docs.collect())
+
+
 def test_licence_expressions_and_places(spark):
     assert licence_choices("MIT or (GPL-2.0 with cpe and BSD)") == [frozenset({"mit"}), frozenset({"gpl-2.0 with cpe", "bsd"})]
     assert licence_choices("mit or") is licence_choices("(mit") is licence_choices("mit bsd") is None
