@@ -237,7 +237,7 @@ def _distances(members: DataFrame, bundles: DataFrame, sets: DataFrame, similari
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``id`` and ``class`` (its smallest id) of all ids that the pairs ``links`` connect.
+    """``id`` and ``class`` (its smallest id) of all ids that the pairs ``links`` connect, except the smallest ids.
 
     Each turn links every id's larger neighbours to its smallest one, then its
     smaller neighbours, until every id is linked to its class alone.
@@ -288,7 +288,9 @@ def _classes(texts: DataFrame, similarity: float) -> DataFrame:
 def _border_links(near: DataFrame, follows: DataFrame, classes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Links between a leader's followers ``a`` and texts ``b`` of other classes that are close to it."""
     own, other = classes.withColumnRenamed("class", "_own"), classes.select(F.col("id").alias("leader"), F.col("class").alias("_other"))
-    apart = near.join(other, "leader").join(own, "id", "left").where(~F.col("_own").eqNullSafe(F.col("_other"))).select(F.col("leader").alias("band"), "id")
+    # The smallest id of a class has no row in ``classes``.
+    apart = near.join(other, "leader", "left").join(own, "id", "left").where("coalesce(_own, id) != coalesce(_other, leader)")
+    apart = apart.select(F.col("leader").alias("band"), "id")
     follows = follows.select(F.col("leader").alias("band"), "id")
     sizes = apart.groupBy("band").agg(F.count("*").alias("close")).join(follows.groupBy("band").agg(F.count("*").alias("size")), "band")
     part = F.pmod(F.xxhash64("id"), F.floor(F.col("close") / BUNDLE) + 1).alias("part")

@@ -56,6 +56,17 @@ def test_texts_that_follow_different_leaders_are_still_linked(spark, prose, monk
     assert _classes(near_copies(docs)) == _brute_force(texts)
 
 
+def test_texts_are_linked_through_a_leader_with_the_smallest_id(spark):
+    # One bucket: 1 leads it, 5 follows 1, and 9 is a near copy of 5 alone.
+    sets = {1: range(100), 5: range(10, 110), 9: range(20, 120)}
+    texts = spark.createDataFrame([(i, list(s)) for i, s in sets.items()], "id long, shingles array<int>")
+    near = spark.createDataFrame([(5, 1, 1 - 90 / 110), (9, 1, 1 - 80 / 120)], "id long, leader long, distance double")
+    follows = spark.createDataFrame([(5, 1)], "id long, leader long")
+    classes = module.components(follows.select("leader", "id"))
+    links = module._border_links(near, follows, classes, texts, 0.8).collect()
+    assert [(r["a"], r["b"]) for r in links] == [(5, 9)]
+
+
 def test_signatures_estimate_probability_jaccard():
     a, b = np.arange(60, dtype=np.uint64), np.arange(20, 80, dtype=np.uint64)
     weight = lambda x: 1.0 + x % 5
