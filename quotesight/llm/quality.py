@@ -8,6 +8,7 @@ whose Mahalanobis distances use Cholesky factors computed once.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from operator import eq
 
@@ -40,14 +41,14 @@ def statistics(text: str) -> list[float]:
     counts = np.bincount(np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8), minlength=256)
     size = max(1, int(counts.sum()))
     upper = sum(map(str.isupper, words))
-    distinct = set(words)
+    times = Counter(words)
     repeats = sum(map(eq, words, words[1:]))
-    top = max(map(words.count, words[:: max(1, n // 5)])) if n else 0
+    top = max(times.values(), default=0)
     share = lambda part, whole: np.log((part + 0.5) / (whole + 10.0))
     return [
         np.log1p(n), np.log((size + 1) / (n + 1)), share(upper, n), share(counts[_DIGIT].sum(), size),
         share(counts[_SYMBOL].sum(), size), share(counts[46], n), share(counts[10], n),
-        np.log((len(distinct) + 1) / (n + 1) ** 0.9), share(repeats, n), share(top, n),
+        np.log((len(times) + 1) / (n + 1) ** 0.9), share(repeats, n), share(top, n),
     ]
 
 

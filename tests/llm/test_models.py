@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotesight.llm import jobs
 from quotesight.llm.neighbours import nearest_neighbours
-from quotesight.llm.quality import fit_quality, score_quality
+from quotesight.llm.quality import fit_quality, score_quality, statistics
 from quotesight.llm.toxicity import LexiconAutomaton, fit_toxicity, score_toxicity
 
 
@@ -52,6 +52,13 @@ def test_automaton_equals_edit_distance():
     assert automaton.match("stemming") == ("stem", 2.0)
 
 
+def test_the_commonest_word_counts_wherever_it_stands():
+    words = [f"word{i}" for i in range(80)]
+    first, spread = ["same"] * 20 + words, [w for i in range(20) for w in (*words[4 * i : 4 * i + 4], "same")]
+    for order in (first, first[::-1], spread):
+        assert statistics(" ".join(order))[-1] == np.log(20.5 / 110)
+
+
 def test_classifiers_hold_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
