@@ -94,7 +94,7 @@ def find_leaks(
     start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("_before"), F.size("words") - F.col("size")))
     windows = stored(
         shared.withColumn("start", start).select("_doc", "start", "size", F.expr("slice(words, start + 1, size)").alias("words"))
-        .dropDuplicates(["_doc", "start", "size"]),
+        .dropDuplicates(["_doc", "start", "size"]).withColumn("held", F.size("words")),
         "benchmark_windows",
     )
     place = ["_doc", "start", "size"]
@@ -104,12 +104,13 @@ def find_leaks(
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("_print"))) <= RADIUS).select(*place, "_text").distinct()
     )
     common = (
-        near.join(_shingles(windows, place), place)
+        near.join(_shingles(windows, [*place, "held"]), place)
         .join(_shingles(kinds, ["_text"]).withColumnRenamed("times", "_times"), ["_text", "run"])
-        .groupBy(*place, "_text").agg(F.sum(F.least("times", "_times")).alias("common"))
+        .groupBy(*place, "held", "_text").agg(F.sum(F.least("times", "_times")).alias("common"))
     )
-    # Window and item have the same number of words, so of shingles too.
-    scored = common.withColumn("similarity", F.col("common") / (2 * (F.col("size") - RUN + 1) - F.col("common"))).where(F.col("similarity") >= similarity)
+    # A document shorter than the item is a window with fewer words.
+    every = F.col("held") + F.col("size") - 2 * (RUN - 1) - F.col("common")
+    scored = common.withColumn("similarity", F.col("common") / every).where(F.col("similarity") >= similarity)
     best = scored.groupBy("_doc", "_text").agg(F.max(F.struct("similarity", -F.col("start"))).alias("best"))
     return best.join(items.select("_item", "_text"), "_text").select(
         F.col("_doc").alias(key), F.col("_item").alias(item), F.col("best.similarity").alias("similarity"), (-F.col("best.col2")).alias("word")

@@ -20,6 +20,13 @@ def test_passages_are_found_and_clean_documents_left_alone(spark, prose):
     assert found == {(10, 1): (1.0, 50), (10, 4): (1.0, 50), (11, 2): (round(40 / 42, 3), 3), (14, 2): (1.0, 0)}
 
 
+def test_an_item_without_its_last_words_is_found(spark, prose):
+    item = prose(5, 50)
+    docs = spark.createDataFrame([(n, " ".join(item.split()[:n])) for n in (36, 42, 49)], "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {r["doc_id"]: round(r["similarity"], 3) for r in found} == {42: round(38 / 46, 3), 49: round(45 / 46, 3)}
+
+
 def test_odd_rows(odd_docs, no_docs):
     benchmark = odd_docs.selectExpr("doc_id as item_id", "text")
     found = {(r["doc_id"], r["item_id"]) for r in find_leaks(odd_docs, benchmark).collect()}
