@@ -43,7 +43,7 @@ SMALL_BUCKET = 8
 LEADERS = 8
 #: Texts of one bucket that meet copies of its leaders in the same task, about.
 SHARE = 500
-#: Texts close to a leader that travel together to its followers, about.
+#: Texts that travel together to those they are compared with, about.
 BUNDLE = 50
 SLICE_BYTES = 500_000
 
@@ -191,15 +191,16 @@ def _reach(similarity: float) -> float:
 
 
 def _meet_leaders(rest: DataFrame, sets: DataFrame, count: int, similarity: float) -> DataFrame:
-    """``band``, ``id``, ``size``, ``leads``, ``leaders`` and ``distances`` of every text.
+    """``band``, ``id``, ``size``, ``leads``, ``leaders`` and ``distances`` of every text and bundle of leaders.
 
-    ``leaders`` are those of its bucket at most twice as far away as near copies
+    ``leaders`` are those of the bundle at most twice as far away as near copies
     are, since their followers may be near copies of the text. A bucket has at
-    most ``count`` leaders.
+    most ``count`` leaders, and a bundle at most ``BUNDLE``.
     """
     part = F.pmod(F.xxhash64("id"), F.lit(count)).alias("part")
-    leaders = rest.groupBy("band", "size", part).agg(F.min(_priority("id")).alias("leader")).select("band", "size", F.col("leader.id").alias("id"))
-    bundles = leaders.join(sets, "id").groupBy("band", "size").agg(F.collect_list(F.struct("id", "shingles")).alias("leaders"))
+    leaders = rest.groupBy("band", "size", part).agg(F.min(_priority("id")).alias("leader"))
+    leaders = leaders.select("band", "size", F.floor(F.col("part") / BUNDLE).alias("bundle"), F.col("leader.id").alias("id"))
+    bundles = leaders.join(sets, "id").groupBy("band", "size", "bundle").agg(F.collect_list(F.struct("id", "shingles")).alias("leaders"))
     return _distances(rest, bundles, sets, similarity)
 
 
@@ -270,7 +271,8 @@ def _classes(texts: DataFrame, similarity: float) -> DataFrame:
     rest = rest.where(F.col("size") > SMALL_BUCKET).select("band", "id", "size")
     while not rest.isEmpty():
         turns.append(stored(_meet_leaders(rest, sets, count, similarity), "bucket_leaders"))
-        rest, count = turns[-1].where(f"not leads and not exists(distances, d -> d <= {_reach(similarity)})").select("band", "id", "size"), 2 * count
+        settled = F.max(F.expr(f"leads or exists(distances, d -> d <= {_reach(similarity)})")).alias("settled")
+        rest, count = turns[-1].groupBy("band", "id", "size").agg(settled).where("not settled").select("band", "id", "size"), 2 * count
     if not turns:
         return components(links)
     turns = reduce(DataFrame.union, turns)
@@ -279,7 +281,8 @@ def _classes(texts: DataFrame, similarity: float) -> DataFrame:
     follows = near.where(F.col("distance") <= _reach(similarity))
     classes = stored(components(links.union(follows.select("leader", "id"))), "classes")
     # One leader a bucket is enough to meet through: all that stayed in the bucket were compared with it.
-    nearest = turns.select("id", F.array_min(F.arrays_zip("distances", "leaders")).alias("to")).where(F.col("to.distances") <= _reach(similarity))
+    nearest = turns.select("band", "id", F.array_min(F.arrays_zip("distances", "leaders")).alias("to")).where(F.col("to.distances") <= _reach(similarity))
+    nearest = nearest.groupBy("band", "id").agg(F.min("to").alias("to"))
     nearest = nearest.select("id", F.col("to.leaders").alias("leader")).distinct()
     more = stored(_border_links(near, nearest, classes, sets, similarity), "border_links")
     return classes if more.isEmpty() else components(classes.select("id", "class").union(more))

@@ -67,6 +67,20 @@ def test_texts_are_linked_through_a_leader_with_the_smallest_id(spark):
     assert [(r["a"], r["b"]) for r in links] == [(5, 9)]
 
 
+def test_leaders_travel_in_bundles_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(module, "BUNDLE", 4)
+    sent, compare = [], module._distances
+    monkeypatch.setattr(module, "_distances", lambda members, bundles, *more: sent.append(bundles) or compare(members, bundles, *more))
+    texts = spark.createDataFrame([(i, [*range(80), *range(100 * i, 100 * i + 20)]) for i in range(1, 41)], "id long, shingles array<int>")
+    rest = texts.selectExpr("7L as band", "id", "40L as size")
+    met = module._meet_leaders(rest, texts, 32, 0.8).collect()
+    assert max(len(r["leaders"]) for r in sent[0].collect()) <= 4
+    leaders = {r["id"] for r in met if r["leads"]}
+    assert len(leaders) > 8
+    for i in range(1, 41):
+        assert sorted(x for r in met if r["id"] == i for x in r["leaders"]) == sorted(leaders - {i})
+
+
 def test_signatures_estimate_probability_jaccard():
     a, b = np.arange(60, dtype=np.uint64), np.arange(20, 80, dtype=np.uint64)
     weight = lambda x: 1.0 + x % 5
