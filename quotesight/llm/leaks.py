@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from quotesight.llm.frames import stored
 
 RUN = 5
-RADIUS = 15
+#: Of windows that are just similar enough, fewer than one in a thousand differ in more bits.
+RADIUS = 21
 SIMILARITY = 0.8
 #: Runs of benchmark words sent to every executor at most (about 100 MB); beyond, Spark chooses the join.
 BROADCAST_RUNS = 2_000_000

@@ -27,6 +27,13 @@ def test_an_item_without_its_last_words_is_found(spark, prose):
     assert {r["doc_id"]: round(r["similarity"], 3) for r in found} == {42: round(38 / 46, 3), 49: round(45 / 46, 3)}
 
 
+def test_windows_just_similar_enough_are_all_found(spark, prose):
+    items = {i: prose(i + 100, 50) for i in range(300)}
+    cut = [(i, " ".join(text.split()[:45]) + f" a{i} b{i} c{i} d{i} e{i}") for i, text in items.items()]
+    docs, benchmark = spark.createDataFrame(cut, "doc_id long, text string"), spark.createDataFrame(list(items.items()), "item_id long, text string")
+    assert sorted((r["doc_id"], r["item_id"]) for r in find_leaks(docs, benchmark).collect()) == [(i, i) for i in items]
+
+
 def test_odd_rows(odd_docs, no_docs):
     benchmark = odd_docs.selectExpr("doc_id as item_id", "text")
     found = {(r["doc_id"], r["item_id"]) for r in find_leaks(odd_docs, benchmark).collect()}
