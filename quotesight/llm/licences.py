@@ -40,6 +40,9 @@ NOTICES = {
 BASE_SCORE = 0.6
 TAG = re.compile(r"(?i)spdx-license-identifier:[ \t]*([a-z0-9.+()\-: \t]+)")
 PRIORITY = {"or": 1, "and": 2, "with": 3}
+_AND = re.compile(r"(?<![^\s()])and(?![^\s()])")
+#: Choices multiply with every ``and`` between brackets; an expression with more of them is given as it stands.
+MOST_CHOICES = 10_000
 
 #: ASCII bytes that are no part of a word become spaces; A-Z is lower-cased.
 _WORDS = bytes(b if b >= 128 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
@@ -49,7 +52,8 @@ def licence_choices(expression: str) -> list[frozenset[str]] | None:
     """The sets of licences an expression lets a user choose from; None if it's malformed.
 
     ``with`` binds tightest, then ``and``, then ``or``. ``mit or (gpl-2.0 and
-    bsd)`` gives two choices: {mit} and {gpl-2.0, bsd}.
+    bsd)`` gives two choices: {mit} and {gpl-2.0, bsd}. An expression whose
+    choices multiply beyond ``MOST_CHOICES`` raises an OverflowError.
     """
     operands: list[list[frozenset[str]]] = []
     operators: list[str] = []
@@ -62,6 +66,8 @@ def licence_choices(expression: str) -> list[frozenset[str]] | None:
         if operator == "or":
             operands.append(list(dict.fromkeys(left + right)))
         elif operator == "and":
+            if len(left) * len(right) > MOST_CHOICES:
+                raise OverflowError("too many choices to list")
             operands.append(list(dict.fromkeys(a | b for a in left for b in right)))
         elif len(left) == len(right) == 1 and len(left[0]) == len(right[0]) == 1:
             operands.append([frozenset({f"{min(left[0])} with {min(right[0])}"})])
@@ -98,10 +104,44 @@ def licence_choices(expression: str) -> list[frozenset[str]] | None:
     return operands[0] if len(operands) == 1 and not operand_next else None
 
 
-def _tagged(line: str) -> list[frozenset[str]] | None:
+def leading_expression(line: str) -> str:
     """The longest start of the text after a tag that is an expression; prose may follow it."""
-    words = re.findall(r"[()]|[^\s()]+", line)[:64]
-    return next((c for n in range(len(words), 0, -1) if (c := licence_choices(" ".join(words[:n]).rstrip(".:,")))), None)
+    end, operand_next, single = 0, True, False
+    # For each open bracket: whether it holds one licence so far, and whether ``with`` waits for its right side.
+    levels = [(True, False)]
+    for word in re.finditer(r"[()]|[^\s()]+", line):
+        token = word[0].lower()
+        if operand_next == (token in PRIORITY or token == ")"):
+            break
+        if token == "(":
+            levels.append((True, False))
+            continue
+        if token in PRIORITY:
+            if token == "with" and not single:
+                break
+            levels[-1] = (levels[-1][0] and token == "with", token == "with")
+            operand_next = True
+            continue
+        if token == ")" and len(levels) == 1:
+            break
+        single, operand_next = levels.pop()[0] if token == ")" else True, False
+        if levels[-1][1] and not single:
+            break
+        levels[-1] = (levels[-1][0], False)
+        if len(levels) == 1 and token.rstrip(".:,") not in ("", *PRIORITY):
+            end = word.end()
+    return line[:end].rstrip(".:,").lower()
+
+
+def _tagged(line: str) -> tuple[set[str], set[str]]:
+    """All licences of the expression after a tag, and its choices as texts."""
+    expression = leading_expression(line)
+    # Joined by ``or`` alone, every licence is a choice of its own.
+    licences = {licence for option in licence_choices(_AND.sub("or", expression)) or [] for licence in option}
+    try:
+        return licences, {" + ".join(sorted(option)) for option in licence_choices(expression) or []}
+    except OverflowError:
+        return licences, {" ".join(expression.split())}
 
 
 def scan_licences(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -111,7 +151,7 @@ def scan_licences(docs: DataFrame, text: str = "text", keep: list[str] | None =
     ``first_word`` and ``last_word``, the smallest and largest word number at
     which one starts; ``base_labels`` and ``labels`` (those of notices and tags
     too), distinct, sorted and joined by commas; ``choices``, the licence sets
-    that a tag offers; and ``score``, how surely the text states its licence.
+    that a tag offers, or its expression if they are too many to list; and ``score``, how surely the text states its licence.
     A null or empty text has no words, empty labels, null places and score 0.
     """
     fields = [
@@ -143,10 +183,11 @@ def scan_licences(docs: DataFrame, text: str = "text", keep: list[str] | None =
                         found.add(NOTICES[phrase][0])
                         score = max(score, NOTICES[phrase][1])
             if b" spdx license identifier " in joined:
-                options = [o for tag in TAG.finditer(document) for o in _tagged(tag[1]) or []]
-                found |= {licence for option in options for licence in option}
-                choices = " | ".join(sorted({" + ".join(sorted(o)) for o in options}))
-                score = 1.0 if options else score
+                tagged = [_tagged(tag[1]) for tag in TAG.finditer(document)]
+                licences = set().union(*(t[0] for t in tagged))
+                found |= licences
+                choices = " | ".join(sorted(set().union(*(t[1] for t in tagged))))
+                score = 1.0 if licences else score
             first, last = (min(places), max(places)) if places else (None, None)
             return len(words), len(places), first, last, ",".join(sorted(base)), ",".join(sorted(base | found)), choices, score
 

@@ -63,6 +63,16 @@ def test_licence_expressions_and_places(spark):
     assert row["base_labels"] == "gpl,mit" and row["labels"] == "apache-2.0,bsd,gpl,mit" and row["score"] == 1.0
 
 
+def test_long_licence_expressions_are_read_whole(spark):
+    names = [f"licence-{i:03}" for i in range(200)]
+    pairs = " AND ".join(f"({a} OR {b})" for a, b in zip(names[::2], names[1::2], strict=True))
+    lines = [" OR ".join(names), f"({' AND '.join(names)}) applies here", pairs, "MIT or : see (below"]
+    docs = spark.createDataFrame([(i, f"SPDX-License-Identifier: {line}") for i, line in enumerate(lines)], "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in scan_licences(docs).collect()}
+    assert all(rows[i]["labels"] == ",".join(names) and rows[i]["score"] == 1.0 for i in range(3))
+    assert [rows[i]["choices"] for i in range(4)] == [" | ".join(names), " + ".join(names), pairs.lower(), "mit"]
+
+
 def test_encoder_equals_the_library_and_splices_chunks(tokenizer):
     encoder, pick = TextEncoder(*read_tokenizer(tokenizer)), random.Random(1)
     letters = ["a", "b", "Ab", " ", " ", "  ", "\n", "'s", "1", "é", "<|endoftext|>", "!", "\t", ".", "中", "\xa0", "　", " \n", "\U0001f600"]
