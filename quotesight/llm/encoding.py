@@ -42,7 +42,7 @@ def read_tokenizer(path: str) -> tuple[str, bytes]:
         return kind, file.read()
 
 
-def _byte_alphabet() -> dict[str, int]:
+def byte_alphabet() -> dict[str, int]:
     """The printable character that byte-level vocabularies write for each byte."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in printable]
@@ -60,7 +60,7 @@ def _ranks(config: dict) -> dict[bytes, int] | None:
         return None
     if any(t["single_word"] or t["lstrip"] or t["rstrip"] or t["normalized"] for t in added):
         return None
-    vocabulary, alphabet, special = model["vocab"], _byte_alphabet(), {t["content"] for t in added}
+    vocabulary, alphabet, special = model["vocab"], byte_alphabet(), {t["content"] for t in added}
     merged = [vocabulary.get("".join(m.split(" ") if isinstance(m, str) else m), -1) for m in model["merges"]]
     if merged != sorted(set(merged)) or not all(c in vocabulary for c in alphabet):
         return None
@@ -68,9 +68,13 @@ def _ranks(config: dict) -> dict[bytes, int] | None:
 
 
 class TextEncoder:
-    """Encodes Arrow string arrays with one tokenizer file."""
+    """Encodes Arrow string arrays with one tokenizer file.
 
-    def __init__(self, kind: str, content: bytes):
+    The strings of special tokens inside a text become those tokens, as is the
+    library's default, or plain text if ``plain``.
+    """
+
+    def __init__(self, kind: str, content: bytes, plain: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.kind, self.fast = kind, None
         if kind == "model":
@@ -83,11 +87,12 @@ class TextEncoder:
         self.library = Tokenizer.from_str(content.decode())
         self.library.no_truncation()
         self.library.no_padding()
+        self.library.encode_special_tokens = plain
         config = json.loads(content)
         if ranks := _ranks(config):
             import tiktoken
 
-            self.special = {t["content"]: t["id"] for t in config.get("added_tokens") or []}
+            self.special = {} if plain else {t["content"]: t["id"] for t in config.get("added_tokens") or []}
             self.fast = tiktoken.Encoding("file", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=self.special)
             self.after_space = np.zeros(max([*ranks.values(), *self.special.values()]) + 1, dtype=bool)
             self.after_space[[i for word, i in ranks.items() if word.startswith(b" ")]] = True

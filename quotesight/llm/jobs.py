@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotesight.llm.alignment import align_tokenizers
 from quotesight.llm.labels import held_out
 from quotesight.llm.leaks import find_leaks
 from quotesight.llm.licences import scan_licences
@@ -15,6 +16,7 @@ from quotesight.llm.neighbours import nearest_neighbours
 from quotesight.llm.packing import pack_documents
 from quotesight.llm.pseudonyms import pseudonymise
 from quotesight.llm.quality import fit_quality, score_quality
+from quotesight.llm.search import rank_documents
 from quotesight.llm.token_counts import count_tokens
 from quotesight.llm.toxicity import fit_toxicity, score_toxicity
 from quotesight.plans.tables import table_path
@@ -33,6 +35,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def second_tokenizer() -> str:
+    """The sentence-piece vocabulary in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def pseudonym_key() -> bytes:
     """The secret in PSEUDONYM_KEY; a fixed one, for trials only, where it is unset."""
     return os.environ.get("PSEUDONYM_KEY", "for trials only").encode()
@@ -86,3 +93,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies each document belongs to."""
     return near_copies(_texts(spark, data_dir))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return rank_documents(_texts(spark, data_dir), _table(spark, data_dir, "benchmark"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return align_tokenizers(_texts(spark, data_dir), default_tokenizer(), second_tokenizer())
