@@ -45,7 +45,7 @@ from quotesight.operators.metrics import (
     WindowMetric,
     with_overrides,
 )
-from quotesight.operators.rollup import BUILTIN_ACCUMULATORS, PRICE_TOTAL_TYPE
+from quotesight.operators.rollup import BUILTIN_ACCUMULATORS
 from quotesight.operators.window_stats import attach_window_metrics
 
 COMBO_KEYS = ("entityId", "traderId", "isin", "asOf")
@@ -101,11 +101,11 @@ def _markers(metrics: Iterable[Metric]) -> dict:
 
 
 def total_type(dtype: T.DataType) -> str:
-    """Type running totals are subtracted in: decimals at a scale that keeps
-    the difference exact, integral counts and sums as long, anything else
+    """Type running totals are subtracted in: decimals one digit short of the
+    longest, which keeps the difference exact, integral counts and sums as long, anything else
     (a custom double sum) as double."""
     if isinstance(dtype, T.DecimalType):
-        return PRICE_TOTAL_TYPE
+        return f"decimal(37,{dtype.scale})"
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         return "long"
     return "double"
@@ -149,7 +149,7 @@ def _scope_key(scope: Scope, source: str) -> Column:
     return F.expr(f"CASE WHEN {' AND '.join(present)} THEN named_struct({', '.join(fields)}) END")
 
 
-def _scoped(df: DataFrame, scopes: list[Scope], source: str, *carry) -> DataFrame:
+def scoped_rows(df: DataFrame, scopes: list[Scope], source: str, *carry) -> DataFrame:
     """One row per input row and scope whose keys are all present."""
     exploded = F.explode(F.array(*[_scope_key(s, source) for s in scopes])).alias("_k")
     return df.select(*carry, exploded).where(F.col("_k").isNotNull()).select(*carry, "_k.*")
@@ -173,7 +173,7 @@ def scoped_rollup(
     keys = [d[0] for d in KEY_DIMENSIONS if any(d[0] in sc.trade_keys for sc in scopes)]
     values = [acc.expr().alias(f"_v_{name}") for name, acc in accumulators.items()]
     computed = trades.where(F.col("TradeDate").isNotNull()).select(*keys, "TradeDate", *values)
-    rows = _scoped(computed, scopes, "trade", "TradeDate", *[f"_v_{name}" for name in accumulators])
+    rows = scoped_rows(computed, scopes, "trade", "TradeDate", *[f"_v_{name}" for name in accumulators])
 
     def value(name: str) -> Column:
         col = F.col(f"_v_{name}")
@@ -205,7 +205,7 @@ def scoped_metrics(rollup: DataFrame, combos: DataFrame, metrics: tuple[Metric,
     # A null asOf yields null marker dates that match nothing, so no filter is
     # needed here; leaving it out lets both readers of ``combos`` share one
     # exchange.
-    pairs = _scoped(combos, scopes, "rfq", "asOf").distinct()
+    pairs = scoped_rows(combos, scopes, "rfq", "asOf").distinct()
     marker_sets = None
     for s in scopes:
         markers = _markers(by_scope[s.name])
@@ -276,10 +276,13 @@ def reachable_trades(trades: DataFrame, metrics: Iterable[Metric], first_as_of,
     """
     metrics = list(metrics)
     cond = F.col("TradeDate").isNotNull()
-    lookbacks = [m.start.lookback_days if m.start is not None else None for m in metrics]
-    if lookbacks and all(lb is not None for lb in lookbacks):
-        first = F.lit(str(first_as_of)).cast("date")
-        cond = cond & (F.col("TradeDate") >= F.date_sub(first, max(lookbacks)))
+    starts = [m.start for m in metrics]
+    if starts and all(s is not None and (s.fixed or s.lookback_days is not None) for s in starts):
+        day = lambda text: F.lit(str(text)).cast("date")
+        for s in starts:
+            reached = day(s.fixed) if s.fixed else F.date_sub(day(first_as_of), s.lookback_days)
+            first = reached if s is starts[0] else F.least(first, reached)
+        cond = cond & (F.col("TradeDate") >= first)
     if metrics and all(m.end.lookback_days == 0 for m in metrics):
         cond = cond & (F.col("TradeDate") <= F.lit(str(last_as_of)).cast("date"))
     return trades.where(cond)
@@ -305,7 +308,7 @@ def metric_table(rfqs: DataFrame, archive: DailyArchive) -> DataFrame:
     scopes = list(dict.fromkeys(m.scope for m in metrics))
     combos = rfqs.select(*COMBO_KEYS).distinct()
     values = scoped_metrics(archive.daily, combos, metrics)
-    lookups = _scoped(combos, scopes, "rfq", *COMBO_KEYS)
+    lookups = scoped_rows(combos, scopes, "rfq", *COMBO_KEYS)
     right = values.select(*[F.col(c).alias(f"_v{c}") for c in SCOPE_COLUMNS], F.col("asOf").alias("_vasOf"), *[m.name for m in metrics])
     # Null-safe on asOf too: an inner join on plain equality would infer a
     # not-null filter and push it into this branch only, and the two readers

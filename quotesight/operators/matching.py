@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotesight.functions.sides import is_buy_trade, is_sell_trade
 from quotesight.operators.metrics import Metric
+from quotesight.operators.rollup import PRICE_PARTS
 from quotesight.schemas import TRADE_COLUMN_NAMES
 
 # Row conditions under which each built-in accumulator reads a trade.
@@ -16,7 +17,7 @@ _READS: dict[str, Callable[[], Column]] = {
     "tradeCount": lambda: F.lit(True),
     "qtySum": lambda: F.col("LastQty").isNotNull(),
     "qtyCount": lambda: F.col("LastQty").isNotNull(),
-    "pxSum": lambda: F.col("LastPx").isNotNull(),
+    **{part: lambda: F.col("LastPx").isNotNull() for part in PRICE_PARTS},
     "pxCount": lambda: F.col("LastPx").isNotNull(),
     "buyQty": lambda: F.col("LastQty").isNotNull() & is_buy_trade(F.col("Side")),
     "buyCount": lambda: F.col("LastQty").isNotNull() & is_buy_trade(F.col("Side")),

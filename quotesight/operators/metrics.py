@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quotesight.functions import dates
 from quotesight.functions.sides import side_bias
-from quotesight.operators.rollup import Accumulator
+from quotesight.operators.rollup import PRICE_PARTS, Accumulator, price_total
 
 
 @dataclass(frozen=True)
@@ -42,13 +42,15 @@ class Bound:
     """A named window boundary: an inclusive date as a function of asOf.
 
     ``lookback_days`` is the most days the date can lie before asOf (0 for
-    asOf itself or later, None when unknown or unbounded); it lets a run
-    with known as-of dates skip trades no window can reach.
+    asOf itself or later, None when unknown or unbounded), and ``fixed`` the
+    date itself if it is the same for every asOf; they let a run with known
+    as-of dates skip trades no window can reach.
     """
 
     name: str
     date: Callable[[Column], Column]
     lookback_days: int | None = None
+    fixed: str | None = None
 
 
 AS_OF = Bound("asOf", lambda d: d, 0)
@@ -72,7 +74,7 @@ LEGACY_LIQUIDITY_START = Bound(
 
 def since(day: str) -> Bound:
     """A fixed first date, replacing a metric's lookback."""
-    return Bound(f"since:{day}", lambda d: F.lit(day).cast("date"), None)
+    return Bound(f"since:{day}", lambda d: F.lit(day).cast("date"), fixed=day)
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,7 @@ def _total(acc: str) -> Callable[[Mapping[str, Column]], Column]:
 
 
 def _mean_price(t: Mapping[str, Column]) -> Column:
-    return F.when(t["pxCount"] > 0, t["pxSum"].cast("double") / t["pxCount"].cast("double"))
+    return F.when(t["pxCount"] > 0, price_total(t) / t["pxCount"].cast("double"))
 
 
 def _bias(offset: float, saturate: bool) -> Callable[[Mapping[str, Column]], Column]:
@@ -120,7 +122,7 @@ def _count(name: str, start: Bound, end: Bound = AS_OF) -> Metric:
 
 
 DEFAULT_METRICS: tuple[Metric, ...] = (
-    Metric("averageTradedPrice", INSTRUMENT, WEEK_AGO, ("pxSum", "pxCount"), _mean_price, 0.0, "double"),
+    Metric("averageTradedPrice", INSTRUMENT, WEEK_AGO, (*PRICE_PARTS, "pxCount"), _mean_price, 0.0, "double"),
     _volume("instrumentLiquidity", INSTRUMENT, MONTH_START),
     _count("tradesWithEntityToday", AS_OF),
     _count("tradesWithEntityPastWeek", SIX_DAYS_AGO),
@@ -141,7 +143,7 @@ DEFAULT_METRICS: tuple[Metric, ...] = (
 # liquidity starts on 1 February from October on; a zero sold total
 # saturates like a Java cast.
 COMPAT_METRICS: tuple[Metric, ...] = (
-    Metric("averageTradedPrice", INSTRUMENT, WEEK_AGO, ("pxSum", "pxCount"), _mean_price, 0.0, "double", UNBOUNDED),
+    Metric("averageTradedPrice", INSTRUMENT, WEEK_AGO, (*PRICE_PARTS, "pxCount"), _mean_price, 0.0, "double", UNBOUNDED),
     _volume("instrumentLiquidity", INSTRUMENT, LEGACY_LIQUIDITY_START, UNBOUNDED),
     _count("tradesWithEntityToday", DAY_AFTER, UNBOUNDED),
     _volume("tradesWithEntityPastWeek", ENTITY, WEEK_AGO, UNBOUNDED),

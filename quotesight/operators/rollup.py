@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from quotesight.functions.sides import is_buy_trade, is_sell_trade
 
-# Decimal type prices are summed in, so totals do not depend on summation order.
-PRICE_SUM_TYPE = "decimal(38,12)"
-# Type running price totals are compared in; two decimal(38,12) values would
-# subtract to scale 11.
-PRICE_TOTAL_TYPE = "decimal(37,12)"
+# Prices are summed in three parts, so that one absurd price neither stops a job
+# nor costs the others their precision. The first two parts are decimals, whose
+# totals do not depend on summation order: prices below 1e16 with 12 places, and
+# prices from there to 1e28, which are whole numbers in double precision. Larger
+# ones are summed as doubles.
+_ORDINARY, _LARGE = 1e16, 1e28
+PRICE_PARTS = ("pxSum", "pxLarge", "pxHuge")
 
 ROLLUP_KEYS = ("EntityId", "TraderId", "SecurityID")
 
@@ -33,8 +35,14 @@ def _qty_if(cond: Column) -> Column:
     return F.when(cond, F.col("LastQty"))
 
 
-def _price_decimal() -> Column:
-    return F.col("LastPx").try_cast(PRICE_SUM_TYPE)
+def _price_between(low: float, high: float, dtype: str) -> Column:
+    size = F.abs("LastPx")
+    return F.when((size >= low) & (size < high), F.col("LastPx")).cast(dtype)
+
+
+def price_total(parts: Mapping[str, Column]) -> Column:
+    """The sum of all prices as a double, from its parts."""
+    return sum((parts[name].cast("double") for name in PRICE_PARTS[1:]), parts[PRICE_PARTS[0]].cast("double"))
 
 
 @dataclass(frozen=True)
@@ -61,8 +69,10 @@ BUILTIN_ACCUMULATORS: dict[str, Accumulator] = {
     "tradeCount": Accumulator("count", lambda: F.lit(1)),
     "qtySum": Accumulator("sum", lambda: F.col("LastQty")),
     "qtyCount": Accumulator("count", lambda: F.col("LastQty")),
-    "pxSum": Accumulator("sum", _price_decimal),
-    "pxCount": Accumulator("count", _price_decimal),
+    "pxSum": Accumulator("sum", lambda: _price_between(0.0, _ORDINARY, "decimal(38,12)")),
+    "pxLarge": Accumulator("sum", lambda: _price_between(_ORDINARY, _LARGE, "decimal(28,0)")),
+    "pxHuge": Accumulator("sum", lambda: _price_between(_LARGE, float("inf"), "double")),
+    "pxCount": Accumulator("count", lambda: _price_between(0.0, float("inf"), "double")),
     "buyQty": Accumulator("sum", lambda: _qty_if(is_buy_trade(F.col("Side")))),
     "buyCount": Accumulator("count", lambda: _qty_if(is_buy_trade(F.col("Side")))),
     "sellQty": Accumulator("sum", lambda: _qty_if(is_sell_trade(F.col("Side")))),
@@ -103,7 +113,7 @@ def daily_trade_rollup(trades: DataFrame) -> DataFrame:
         "tradeCount",
         F.coalesce("qtySum", zero).alias("qtySum"),
         "qtyCount",
-        F.coalesce(F.col("pxSum").cast("double"), F.lit(0.0)).alias("pxSum"),
+        price_total({name: F.coalesce(name, F.lit(0)) for name in PRICE_PARTS}).alias("pxSum"),
         "pxCount",
         F.coalesce("buyQty", zero).alias("buyQty"),
         "buyCount",

@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotesight.operators.enrich import decorate
+from quotesight.operators.enrich import decorate, reachable_trades
 from quotesight.operators.matching import matching_trades as match
 from quotesight.operators.metrics import (
     COMPAT_METRICS,
@@ -23,6 +23,7 @@ from quotesight.operators.metrics import (
     metric_by_name,
     sum_metric,
 )
+from quotesight.operators.restatements import late_restatements
 from quotesight.operators.window_stats import windowed_price_quantile, windowed_price_range
 from quotesight.plans import tables
 from quotesight.schemas import METRIC_NAMES, RFQ_COLUMN_NAMES
@@ -234,13 +235,26 @@ def matching_trades(
     return match(rfq, tables.trades(spark, data_dir), metric_by_name(metric))
 
 
+def late_report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of past RFQs that trades reported late have changed, with the
+    value known on the RFQ's date and the present one: what to backfill."""
+    known = tables.as_of_range(spark, data_dir) or ("1970-01-01", "1970-01-01")
+    return late_restatements(tables.rfqs(spark, data_dir), tables.trades(spark, data_dir), known)
+
+
+def _week_of_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades of any week that ends on an RFQ's as-of date."""
+    trades, known = tables.trades(spark, data_dir), tables.as_of_range(spark, data_dir)
+    return reachable_trades(trades, [metric_by_name("averageTradedPrice")], *known) if known else trades
+
+
 def median_traded_price_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median traded price of each RFQ's instrument over the past eight dates."""
-    out = windowed_price_quantile(tables.rfqs(spark, data_dir), tables.trades(spark, data_dir), INSTRUMENT, WEEK_AGO)
+    out = windowed_price_quantile(tables.rfqs(spark, data_dir), _week_of_trades(spark, data_dir), INSTRUMENT, WEEK_AGO)
     return out.select("msg_offset", "asOf", "medianTradedPrice")
 
 
 def price_range_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowest and highest traded price of each RFQ's instrument over the week."""
-    out = windowed_price_range(tables.rfqs(spark, data_dir), tables.trades(spark, data_dir), INSTRUMENT, WEEK_AGO)
+    out = windowed_price_range(tables.rfqs(spark, data_dir), _week_of_trades(spark, data_dir), INSTRUMENT, WEEK_AGO)
     return out.select("msg_offset", "asOf", "minTradedPrice", "maxTradedPrice")

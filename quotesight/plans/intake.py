@@ -45,11 +45,24 @@ def load_trades(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     The trades are stored in ``out_dir/trades`` and lines that don't parse in
     ``out_dir/rejects``; the number of rows loaded is logged.
     """
-    out_dir = out_dir or job_dir(spark, "load_trades")
-    loaded = trade_source.load_trade_lines(tables.feed_lines(spark, data_dir))
+    return _store_loaded(spark, trade_source.load_trade_lines(tables.feed_lines(spark, data_dir)), data_dir, out_dir or job_dir(spark, "load_trades"))
+
+
+def load_trade_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every JSON-lines trade file of a folder in the fixed 15-column schema,
+    with the name of the file each row came from.
+
+    The trades are stored in ``out_dir/trades`` and lines that don't parse in
+    ``out_dir/rejects``, with their file name and raw text; the number of rows
+    loaded is logged.
+    """
+    return _store_loaded(spark, trade_source.read_trade_files(spark, folder), folder, out_dir or job_dir(spark, "load_trade_folder"))
+
+
+def _store_loaded(spark: SparkSession, loaded: trade_source.LoadedTrades, source: str, out_dir: str) -> DataFrame:
     loaded.trades.write.parquet(f"{out_dir}/trades")
     loaded.rejects.write.parquet(f"{out_dir}/rejects")
-    LOG.info("%d trades loaded from %s", loaded.rows_loaded(), data_dir)
+    LOG.info("%d trades loaded from %s", loaded.rows_loaded(), source)
     return spark.read.schema(loaded.trades.schema).parquet(f"{out_dir}/trades")
 
 

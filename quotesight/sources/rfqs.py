@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotesight.functions.dates import utc_date
-from quotesight.functions.numbers import is_json_number, json_double, truncated_long
+from quotesight.functions.numbers import json_double, truncated_long
 from quotesight.functions.sides import WHITE_SPACE, is_buy_rfq, is_sell_rfq
 from quotesight.schemas import RFQ_COLUMN_NAMES, RFQ_MESSAGE_KEYS
 
@@ -30,10 +30,13 @@ _TEXT_FIELDS = T.StructType([T.StructField(k, T.StringType(), True) for k in RFQ
 JSON_OPTIONS = {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "true", "mode": "PERMISSIVE"}
 
 _MARKER = "_end_of_text"
-# A bare number with a fraction that a double can't hold: the parser rounds it
-# and writes it with an exponent, so it's read again as a decimal.
-_LONG_FRACTION = r"[0-9]{15,}[.][0-9]"
-_EXACT_FIELDS = T.StructType([T.StructField(k, T.DecimalType(38, 18), True) for k in ("traderId", "entityId", "qty")])
+# The parser rounds bare numbers and writes them its own way (1.50 as 1.5), so
+# they are put in quotes first. The pattern steps over strings and bare words,
+# each match going on where the last one ended, up to the next valid number.
+_BARE_NUMBER = (
+    r"""\G((?:[^"'0-9A-Za-z_$-]++|"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|[A-Za-z_$][\w$]*+)*+)"""
+    r"""(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=\s*+[,}\]])"""
+)
 
 REJECT_BLANK = "blank"
 REJECT_MALFORMED = "malformed"
@@ -55,7 +58,7 @@ def with_single_json_object(
     JSON is parsed once per row however often its fields are referenced.
     """
     parsed = F.from_json(
-        F.concat(F.lit("["), text, F.lit(f',{{"{_MARKER}":"1"}}]')),
+        F.concat(F.lit("["), F.regexp_replace(text, _BARE_NUMBER, '$1"$2"'), F.lit(f',{{"{_MARKER}":"1"}}]')),
         T.ArrayType(T.StructType([*fields, T.StructField(_MARKER, T.StringType(), True)])),
         options or JSON_OPTIONS,
     )
@@ -78,10 +81,7 @@ def classify_messages(messages: DataFrame, text_col: str = "value", received_col
     obj = F.col("_json.obj")
     raw = {k: F.col(f"_json.obj.{k}") for k in RFQ_MESSAGE_KEYS}
 
-    exact = F.when(text.rlike(_LONG_FRACTION), F.from_json(text, _EXACT_FIELDS, JSON_OPTIONS))
-    trader, entity, qty = (
-        F.coalesce(F.when(is_json_number(raw[k]) & raw[k].contains("E"), exact[k].try_cast("long")), truncated_long(raw[k])) for k in _EXACT_FIELDS.names
-    )
+    trader, entity, qty = (truncated_long(raw[k]) for k in ("traderId", "entityId", "qty"))
     price = json_double(raw["price"])
 
     missing = F.lit(False)

@@ -102,7 +102,7 @@ def load_trade_lines(lines: DataFrame, text_col: str = "line", keep: tuple[str,
 def read_trade_files(spark: SparkSession, path: str) -> LoadedTrades:
     """Load JSON-lines trade files (a file, folder or glob) with the fixed
     schema. Loaded rows keep the name of the file they came from."""
-    lines = spark.read.text(path).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
+    lines = spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
     return load_trade_lines(lines, "line", keep=("file_name",))
 
 

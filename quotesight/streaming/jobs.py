@@ -9,7 +9,9 @@ Rerunning with the same ``out_dir`` resumes from the checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quotesight.functions.sides import trimmed
 from quotesight.plans import tables
 from quotesight.session import job_dir
 from quotesight.sinks.publish import console_publisher, json_folder_publisher
@@ -19,9 +21,10 @@ RUN_TO_END = {"availableNow": True}
 
 
 def _messages(spark: SparkSession, data_dir: str, files_per_trigger: int | None) -> DataFrame:
-    """The message table as a stream, whether it is one file, a folder of part
-    files or several files named ``rfq_messages*.parquet``; it grows by adding files."""
-    return rfq_stream.stream_rfq_messages(spark, f"{data_dir.rstrip('/')}/rfq_messages*.parquet", files_per_trigger)
+    """The message table as a stream, whether it is one file or a folder that
+    grows by adding part files."""
+    # A pattern, since a stream can't start at the path of a single file.
+    return rfq_stream.stream_rfq_messages(spark, f"{data_dir.rstrip('/')}/rfq_messages.parque[t]", files_per_trigger)
 
 
 def stream_parse_rfqs(
@@ -50,6 +53,26 @@ def stream_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return rfq_stream.read_rejects(spark, out_dir)
 
 
+def stream_lines(
+    spark: SparkSession,
+    messages: str | DataFrame,
+    out_dir: str | None = None,
+    trigger: dict | None = None,
+    files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream plain text, one RFQ per line, into typed RFQs and rejects; returns the RFQs.
+
+    ``messages`` is a folder of text files, or a stream such as
+    ``socket_rfq_messages`` gives. Lines that aren't RFQs go to
+    ``out_dir/rejects`` with their raw text; blank ones are skipped.
+    """
+    out_dir = out_dir or job_dir(spark, "stream_lines")
+    lines = rfq_stream.stream_rfq_lines(spark, messages, files_per_trigger) if isinstance(messages, str) else messages
+    query = rfq_stream.start(lines.where(trimmed(F.col("value")) != ""), rfq_stream.parse_batch_handler(out_dir), f"{out_dir}/_checkpoint", trigger or RUN_TO_END)
+    query.awaitTermination()
+    return rfq_stream.read_parsed(spark, out_dir).drop("msg_offset", "asOf")
+
+
 def stream_decorate(
     spark: SparkSession,
     data_dir: str,

@@ -55,6 +55,15 @@ def socket_rfq_messages(spark: SparkSession, host: str, port: int) -> DataFrame:
     )
 
 
+def stream_rfq_lines(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream RFQ messages from text files arriving in a folder, one message per
+    line, as a socket sends them. Offset and arrival time are unknown (null)."""
+    reader = spark.readStream
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.text(folder).selectExpr("CAST(null AS long) AS msg_offset", "CAST(null AS timestamp) AS received_at", "value")
+
+
 def _write_batch(df: DataFrame, base: str, batch_id: int) -> str:
     path = batch_path(base, batch_id)
     df.write.mode("overwrite").parquet(path)

@@ -15,14 +15,14 @@ from quotesight.streaming.rfq_stream import read_rejects
 def _split_messages(src_dir, dest, parts):
     """Copy the message table into ``parts`` files, in offset order, plus the
     other tables, so a stream can take them file by file."""
-    os.makedirs(dest, exist_ok=True)
+    os.makedirs(os.path.join(dest, "rfq_messages.parquet"))
     for name in ("trade_reports", "counterparty_csv", "instrument_csv"):
         shutil.copy(os.path.join(src_dir, f"{name}.parquet"), os.path.join(dest, f"{name}.parquet"))
     table = pq.read_table(os.path.join(src_dir, "rfq_messages.parquet")).sort_by("msg_offset")
     step = -(-table.num_rows // parts)
     files = []
     for i in range(parts):
-        path = os.path.join(dest, f"rfq_messages-{i:03d}.parquet")
+        path = os.path.join(dest, "rfq_messages.parquet", f"part-{i:03d}.parquet")
         files.append((path, table.slice(i * step, step)))
     return files
 
