@@ -11,13 +11,14 @@ Texts that agree in a band of components meet in a bucket. In small buckets all
 pairs are compared. In a large one every text is compared with a few leaders;
 those unlike all of them stay for twice as many new leaders, until none is left.
 So the number of comparisons follows the number of texts, not the square of a
-group's size. Each comparison is exact, on the sets of shingle hashes.
+group's size. Each comparison is exact, on the weighted sets of shingles.
 
 Two texts that follow leaders may be near copies of each other though their
 leaders are not. Jaccard distance is a metric, so one of them is then at most
-twice the allowed distance from the other's leader. Such texts are compared with
-that leader's followers, unless both are in one class already: no link between
-classes is lost.
+twice the allowed distance from the other's leader. Once the classes are known,
+texts are compared a second time, only with leaders of other classes that have
+followers, and where they are that close, with the followers too: no link
+between classes is lost.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotesight.llm.frames import column, slices, stored
@@ -41,10 +42,10 @@ BANDS, BAND_ROWS = 24, 5
 SMALL_BUCKET = 8
 #: Leaders of a larger bucket in the first turn.
 LEADERS = 8
-#: Texts of one bucket that meet copies of its leaders in the same task, about.
-SHARE = 500
-#: Texts that travel together to those they are compared with, about.
-BUNDLE = 50
+#: Texts of one bucket that are compared with the same copy of others, about.
+SHARE = 2000
+#: Texts that are held in memory while others are compared with them, about.
+BUNDLE = 200
 SLICE_BYTES = 500_000
 
 _U = np.uint64
@@ -140,8 +141,20 @@ def signatures(shingles: np.ndarray, weights: np.ndarray, texts: np.ndarray, cou
     return owner.reshape(count, size)
 
 
-def sketch(docs: DataFrame, key: str, text: str, weighted: bool = False) -> DataFrame:
-    """``id``, ``copy`` (hash of all words), ``bands`` and ``shingles`` (32-bit hashes) of texts that aren't empty."""
+def _occurrences(texts: np.ndarray, hashes: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """A number for every occurrence of a shingle, sorted by text.
+
+    The sets of these numbers have as much in common as the texts have shingles
+    in common, each counted as often as it occurs in both.
+    """
+    owners, number = np.repeat(texts.astype(_U) << _U(32), times), np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    again, hashes = number > 0, np.repeat(hashes, times)
+    hashes[again] = _mix(hashes[again] + number[again].astype(_U) * _GOLDEN) >> _U(32)
+    return np.sort(owners | hashes) & _U(0xFFFFFFFF)
+
+
+def sketch(docs: DataFrame, key: str, text: str, weighted: bool = True) -> DataFrame:
+    """``id``, ``copy`` (hash of all words), ``bands`` and ``shingles`` (32-bit numbers) of texts that aren't empty."""
     schema = "id long, copy long, bands array<long>, shingles array<int>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +171,9 @@ def sketch(docs: DataFrame, key: str, text: str, weighted: bool = False) -> Data
                     found = signatures(_mix(hashes), weights, texts, len(lowered), BANDS * BAND_ROWS)
                     rows = found.reshape(-1, BANDS, BAND_ROWS) * _powers(_PRIME, BAND_ROWS)
                     bands = _mix(rows.sum(axis=2, dtype=_U) + np.arange(BANDS, dtype=_U) * _GOLDEN)
-                    ends = np.cumsum(np.bincount(texts, minlength=len(lowered)))
+                    if weighted:
+                        hashes = _occurrences(texts, hashes, times)
+                    ends = np.cumsum(np.bincount(texts, times if weighted else None, len(lowered)))
                     yield pa.RecordBatch.from_arrays([
                         column(batch, key).slice(a, b - a), pa.array(whole.view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(np.arange(len(lowered) + 1, dtype=np.int32) * BANDS), pa.array(bands.ravel().view(np.int64))),
@@ -185,56 +200,71 @@ def _alike(a: Column, b: Column, similarity: float) -> Column:
     return F.size(F.array_intersect(a, b)) * (1 + similarity) >= similarity * (F.size(a) + F.size(b)) - 1e-9
 
 
-def _reach(similarity: float) -> float:
-    """The largest Jaccard distance of near copies, with room for rounding."""
-    return 1 - similarity + 1e-9
+def _shingle_rows(frame: DataFrame, sets: DataFrame, member: bool) -> DataFrame:
+    """Rows of one side of a comparison: texts of ``frame`` dealt to the shares and bundles of their bucket."""
+    dealt, every = lambda parts: F.pmod(F.xxhash64("id", F.lit(1)), parts), lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
+    share, bundle = (dealt("shares"), every(F.col("bundles"))) if member else (every(F.col("shares")), dealt("bundles"))
+    return frame.join(sets, "id").select("bucket", share.alias("share"), bundle.alias("bundle"), F.lit(member).alias("member"), "id", "class", "shingles")
 
 
-def _meet_leaders(rest: DataFrame, sets: DataFrame, count: int, similarity: float) -> DataFrame:
-    """``band``, ``id``, ``size``, ``leads``, ``leaders`` and ``distances`` of every text and bundle of leaders.
+def _compare(members: DataFrame, others: DataFrame, sets: DataFrame, limit: float, nearest: bool) -> DataFrame:
+    """Compare the texts ``members`` of each bucket with the ``others`` there.
 
-    ``leaders`` are those of the bundle at most twice as far away as near copies
-    are, since their followers may be near copies of the text. A bucket has at
-    most ``count`` leaders, and a bundle at most ``BUNDLE``.
+    Both have ``bucket``, ``id``, ``class``, ``shares`` and ``bundles``: a task
+    holds one bundle of others while one share of the members passes by.
+    Returned are ``bucket``, ``id``, ``other`` and ``distance`` of every pair of
+    two classes at most ``limit`` apart. If ``nearest``, each member has one row
+    per bundle instead, with its nearest other (null if all are farther) and
+    whether it ``leads``, being one of the others itself. Others that one member
+    is close to are then linked by rows without a bucket.
     """
-    part = F.pmod(F.xxhash64("id"), F.lit(count)).alias("part")
-    leaders = rest.groupBy("band", "size", part).agg(F.min(_priority("id")).alias("leader"))
-    leaders = leaders.select("band", "size", F.floor(F.col("part") / BUNDLE).alias("bundle"), F.col("leader.id").alias("id"))
-    bundles = leaders.join(sets, "id").groupBy("band", "size", "bundle").agg(F.collect_list(F.struct("id", "shingles")).alias("leaders"))
-    return _distances(rest, bundles, sets, similarity)
-
-
-def _distances(members: DataFrame, bundles: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Compare the texts of each bucket ``band`` with the bundles of ``leaders`` sent to it.
-
-    A bundle travels as one row, so a text is one row however many others it is
-    compared with. A bucket of large ``size`` is split into shares, and each
-    gets the bundles.
-    """
-    shares = F.floor(F.col("size") / SHARE)
-    bundles = bundles.select("band", "leaders", F.explode(F.sequence(F.lit(0).cast("long"), shares)).alias("share"))
-    members = members.join(sets, "id").withColumn("share", F.pmod(F.xxhash64("id"), shares + 1)).join(bundles, ["band", "share"])
+    key = ["bucket", "share", "bundle"]
+    rows = _shingle_rows(others, sets, False).unionByName(_shingle_rows(members, sets, True))
+    rows = rows.repartition(*key).sortWithinPartitions(*key, "member")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here, held, ready, linked = None, [], None, set()
         for batch in batches:
-            leads, found, distances = [], [], []
-            for text, own, ids, others in zip(batch.column(1), *(batch.column(i) for i in (3, 4, 5)), strict=True):
-                own = own.values.to_numpy().view(np.uint32)
-                ids, ends = ids.values.to_numpy(), others.values.offsets.to_numpy()
-                theirs = others.values.flatten().to_numpy().view(np.uint32)
-                shared = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
-                common = np.add.reduceat(shared, ends[:-1] - ends[0], dtype=np.int64)
-                apart = 1 - common / (len(own) + np.diff(ends) - common)
-                itself = ids == text.as_py()
-                near = (apart <= 2 * _reach(similarity)) & ~itself
-                leads.append(itself.any())
-                found.append(ids[near])
-                distances.append(apart[near])
-            columns = [*batch.columns[:3], pa.array(leads, pa.bool_()), pa.array(found, pa.list_(pa.int64())), pa.array(distances, pa.list_(pa.float64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["band", "id", "size", "leads", "leaders", "distances"])
-
-    members = members.select("band", "id", "size", "shingles", F.col("leaders.id").alias("ids"), F.col("leaders.shingles").alias("sets"))
-    return members.mapInArrow(run, "band long, id long, size long, leads boolean, leaders array<long>, distances array<double>")
+            found = []
+            groups = list(zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True))
+            member, ids, classes = (batch.column(i).to_pylist() for i in (3, 4, 5))
+            ends, shingles = batch.column(6).offsets.to_numpy(), batch.column(6).values.to_numpy().view(np.uint32)
+            for i, group in enumerate(groups):
+                own = shingles[ends[i] : ends[i + 1]]
+                if group != here:
+                    here, held, ready = group, [], None
+                if not member[i]:
+                    # Copied: the batch must not be kept for one of its rows.
+                    held.append((ids[i], classes[i], own.copy()))
+                    continue
+                if ready is None:
+                    sizes = np.array([len(h[2]) for h in held], dtype=np.int64)
+                    every = np.concatenate([h[2] for h in held]) if held else np.zeros(0, np.uint32)
+                    order = np.argsort(every, kind="stable")
+                    ready = np.array([h[0] for h in held], np.int64), np.array([h[1] for h in held], np.int64), sizes, every[order], np.repeat(np.arange(len(held)), sizes)[order]
+                names, kinds, sizes, every, owners = ready
+                low, high = np.searchsorted(every, own), np.searchsorted(every, own, side="right")
+                hits = high - low
+                at = np.arange(hits.sum()) + np.repeat(low - np.cumsum(hits) + hits, hits)
+                common = np.bincount(owners[at], minlength=len(names))
+                apart = 1 - common / (len(own) + sizes - common)
+                near = np.flatnonzero((apart <= limit) & (names != ids[i] if nearest else kinds != classes[i]))
+                if not nearest:
+                    found += [(group[0], ids[i], int(names[j]), float(apart[j]), False) for j in near]
+                    continue
+                best = int(near[np.argmin(apart[near])]) if len(near) else None
+                found.append((group[0], ids[i], *((None, None) if best is None else (int(names[best]), float(apart[best]))), bool((names == ids[i]).any())))
+                for pair in zip(names[near[:-1]].tolist(), names[near[1:]].tolist(), strict=True):
+                    if pair not in linked:
+                        linked.add(pair)
+                        found.append((None, *pair, 0.0, False))
+            if len(linked) > 1_000_000:
+                linked.clear()
+            columns = zip(*found, strict=True) if found else [[]] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["bucket", "id", "other", "distance", "leads"])
+
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.bool_()]
+    return rows.mapInArrow(run, "bucket long, id long, other long, distance double, leads boolean")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -266,50 +296,64 @@ def _classes(texts: DataFrame, similarity: float) -> DataFrame:
     sets = stored(texts.select("id", "shingles").join(met, "id", "left_semi"), "bucket_texts")
     small = rest.where(F.col("size") <= SMALL_BUCKET).groupBy("band").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     pairs = small.select("ids", F.posexplode("ids").alias("place", "a")).select("a", F.explode(F.expr("slice(ids, place + 2, size(ids))")).alias("b"))
-    links, count = _similar(pairs.distinct(), sets, similarity), LEADERS
-    turns = []
-    rest = rest.where(F.col("size") > SMALL_BUCKET).select("band", "id", "size")
+    links, count, turns = _similar(pairs.distinct(), sets, similarity), LEADERS, []
+    # The largest distance of near copies, with room for rounding.
+    reach = 1 - similarity + 1e-9
+    rest = rest.where(F.col("size") > SMALL_BUCKET).select(F.col("band").alias("bucket"), "id", "size")
     while not rest.isEmpty():
-        turns.append(stored(_meet_leaders(rest, sets, count, similarity), "bucket_leaders"))
-        settled = F.max(F.expr(f"leads or exists(distances, d -> d <= {_reach(similarity)})")).alias("settled")
-        rest, count = turns[-1].groupBy("band", "id", "size").agg(settled).where("not settled").select("band", "id", "size"), 2 * count
+        texts = rest.select(
+            F.xxhash64("bucket", F.lit(count)).alias("bucket"), "id", F.col("id").alias("class"), "size",
+            (F.floor(F.col("size") / SHARE) + 1).alias("shares"), (F.floor(F.least(F.lit(count), F.col("size")) / BUNDLE) + 1).alias("bundles"),
+        )
+        leaders = texts.groupBy("bucket", "shares", "bundles", F.pmod(F.xxhash64("id"), F.lit(count)).alias("part")).agg(F.min(_priority("id")).alias("leader"))
+        leaders = leaders.select("bucket", "leader.id", F.col("leader.id").alias("class"), "shares", "bundles")
+        turns.append(stored(_compare(texts, leaders, sets, reach, nearest=True), "followers"))
+        settled = turns[-1].where("bucket is not null").groupBy("bucket", "id").agg(F.max(F.expr("leads or other is not null")).alias("settled"))
+        rest = settled.where("not settled").select("bucket", "id", F.count("*").over(Window.partitionBy("bucket")).alias("size"))
+        count *= 2
     if not turns:
         return components(links)
-    turns = reduce(DataFrame.union, turns)
-    near = turns.select("id", F.explode(F.arrays_zip("leaders", "distances")).alias("to"))
-    near = stored(near.groupBy("id", F.col("to.leaders").alias("leader")).agg(F.min("to.distances").alias("distance")), "near_leaders")
-    follows = near.where(F.col("distance") <= _reach(similarity))
-    classes = stored(components(links.union(follows.select("leader", "id"))), "classes")
-    # One leader a bucket is enough to meet through: all that stayed in the bucket were compared with it.
-    nearest = turns.select("band", "id", F.array_min(F.arrays_zip("distances", "leaders")).alias("to")).where(F.col("to.distances") <= _reach(similarity))
-    nearest = nearest.groupBy("band", "id").agg(F.min("to").alias("to"))
-    nearest = nearest.select("id", F.col("to.leaders").alias("leader")).distinct()
-    more = stored(_border_links(near, nearest, classes, sets, similarity), "border_links")
+    met = reduce(DataFrame.union, turns)
+    follows = met.where("other is not null")
+    classes = stored(components(links.union(follows.select("id", "other"))), "classes")
+    more = stored(_border_links(met.where("bucket is not null"), classes, sets, reach), "border_links")
     return classes if more.isEmpty() else components(classes.select("id", "class").union(more))
 
 
-def _border_links(near: DataFrame, follows: DataFrame, classes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links between a leader's followers ``a`` and texts ``b`` of other classes that are close to it."""
-    own, other = classes.withColumnRenamed("class", "_own"), classes.select(F.col("id").alias("leader"), F.col("class").alias("_other"))
-    # The smallest id of a class has no row in ``classes``.
-    apart = near.join(other, "leader", "left").join(own, "id", "left").where("coalesce(_own, id) != coalesce(_other, leader)")
-    apart = apart.select(F.col("leader").alias("band"), "id")
-    follows = follows.select(F.col("leader").alias("band"), "id")
-    sizes = apart.groupBy("band").agg(F.count("*").alias("close")).join(follows.groupBy("band").agg(F.count("*").alias("size")), "band")
-    part = F.pmod(F.xxhash64("id"), F.floor(F.col("close") / BUNDLE) + 1).alias("part")
-    bundles = apart.join(sizes, "band").join(sets, "id").groupBy("band", "size", part).agg(F.collect_list(F.struct("id", "shingles")).alias("leaders"))
-    met = _distances(follows.join(sizes.select("band", "size"), "band"), bundles, sets, similarity)
-    links = met.select(F.col("id").alias("a"), F.explode(F.arrays_zip("leaders", "distances")).alias("to")).where(F.col("to.distances") <= _reach(similarity))
-    return links.select("a", F.col("to.leaders").alias("b")).distinct()
+def _dealt(members: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a comparison, without buckets of a single class, with the shares and bundles of each bucket."""
+    counted = [side.groupBy("bucket").agg(F.count("*").alias(name), F.min("class").alias(f"{name}_low"), F.max("class").alias(f"{name}_high")) for side, name in ((members, "_m"), (others, "_o"))]
+    sizes = counted[0].join(counted[1], "bucket").where("least(_m_low, _o_low) != greatest(_m_high, _o_high)")
+    sizes = sizes.select("bucket", (F.floor(F.col("_m") / SHARE) + 1).alias("shares"), (F.floor(F.col("_o") / BUNDLE) + 1).alias("bundles"))
+    return members.join(sizes, "bucket"), others.join(sizes, "bucket")
+
+
+def _border_links(met: DataFrame, classes: DataFrame, sets: DataFrame, reach: float) -> DataFrame:
+    """Near copies of two classes that no leader is near to both of.
+
+    ``met`` has the texts ``id`` of every bucket and turn, and the leader
+    (``other``) that each follows.
+    """
+    def classed(frame: DataFrame) -> DataFrame:
+        # The smallest id of a class has no row in ``classes``.
+        return frame.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
+
+    follows = met.where("other is not null")
+    leaders = classed(follows.select("bucket", F.col("other").alias("id")).distinct())
+    close = _compare(*_dealt(classed(met.select("bucket", "id").distinct()), leaders), sets, 2 * reach, nearest=False)
+    close = stored(close.select(F.col("other").alias("bucket"), "id").distinct(), "close_texts")
+    followers = follows.select(F.col("other").alias("bucket"), "id").distinct().join(close.select("bucket").distinct(), "bucket", "left_semi")
+    links = _compare(*_dealt(classed(followers), classed(close)), sets, reach, nearest=False)
+    return links.select("id", "other").distinct()
 
 
-def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY, weighted: bool = False) -> DataFrame:
+def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY, weighted: bool = True) -> DataFrame:
     """One row per document: ``key``, ``class_id`` (smallest key of its near copies) and ``copies`` (exact copies, itself included).
 
     Two texts are near copies if the Jaccard similarity of their five-word
     shingles is at least ``similarity``; letters' case and everything between
-    words is ignored. ``weighted`` draws candidates by how often shingles occur
-    instead of equally. Keys are whole numbers; rows with a null key are
+    words is ignored. Shingles weigh as often as they occur, or all the same
+    unless ``weighted``. Keys are whole numbers; rows with a null key are
     returned as classes of their own, as are null and empty texts, which copy
     nothing. Rows with the same key are one document.
     """

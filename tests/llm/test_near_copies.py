@@ -38,7 +38,7 @@ def test_classes_equal_brute_force_in_small_and_large_groups(spark, prose, monke
             texts[len(texts)] = " ".join(own)
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     assert _classes(near_copies(docs)) == _brute_force(texts)
-    assert _classes(near_copies(docs, weighted=True)) == _brute_force(texts)
+    assert _classes(near_copies(docs, weighted=False)) == _brute_force(texts)
 
 
 def test_texts_that_follow_different_leaders_are_still_linked(spark, prose, monkeypatch):
@@ -60,25 +60,33 @@ def test_texts_are_linked_through_a_leader_with_the_smallest_id(spark):
     # One bucket: 1 leads it, 5 follows 1, and 9 is a near copy of 5 alone.
     sets = {1: range(100), 5: range(10, 110), 9: range(20, 120)}
     texts = spark.createDataFrame([(i, list(s)) for i, s in sets.items()], "id long, shingles array<int>")
-    near = spark.createDataFrame([(5, 1, 1 - 90 / 110), (9, 1, 1 - 80 / 120)], "id long, leader long, distance double")
-    follows = spark.createDataFrame([(5, 1)], "id long, leader long")
-    classes = module.components(follows.select("leader", "id"))
-    links = module._border_links(near, follows, classes, texts, 0.8).collect()
-    assert [(r["a"], r["b"]) for r in links] == [(5, 9)]
-
-
-def test_leaders_travel_in_bundles_of_bounded_size(spark, monkeypatch):
-    monkeypatch.setattr(module, "BUNDLE", 4)
-    sent, compare = [], module._distances
-    monkeypatch.setattr(module, "_distances", lambda members, bundles, *more: sent.append(bundles) or compare(members, bundles, *more))
-    texts = spark.createDataFrame([(i, [*range(80), *range(100 * i, 100 * i + 20)]) for i in range(1, 41)], "id long, shingles array<int>")
-    rest = texts.selectExpr("7L as band", "id", "40L as size")
-    met = module._meet_leaders(rest, texts, 32, 0.8).collect()
-    assert max(len(r["leaders"]) for r in sent[0].collect()) <= 4
-    leaders = {r["id"] for r in met if r["leads"]}
-    assert len(leaders) > 8
-    for i in range(1, 41):
-        assert sorted(x for r in met if r["id"] == i for x in r["leaders"]) == sorted(leaders - {i})
+    met = spark.createDataFrame([(7, 1, None), (7, 5, 1), (7, 9, None)], "bucket long, id long, other long")
+    classes = module.components(met.where("other is not null").select("id", "other"))
+    links = module._border_links(met, classes, texts, 0.2).collect()
+    assert [(r["id"], r["other"]) for r in links] == [(5, 9)]
+
+
+def test_texts_just_too_different_give_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(module, "BUNDLE", 16)
+    monkeypatch.setattr(module, "SHARE", 50)
+    found, compare = [], module._compare
+    monkeypatch.setattr(module, "_compare", lambda *args, **options: found.append(module.stored(compare(*args, **options), "found")) or found[-1])
+    rows = {}
+    for size in (60, 240):
+        found.clear()
+        # All texts share 75 of 100 shingles, so their similarity is 0.6.
+        texts = spark.createDataFrame([(i, [1], sorted([*range(75), *range(100 * i + 100, 100 * i + 125)])) for i in range(size)], "id long, bands array<long>, shingles array<int>")
+        assert module._classes(texts, 0.8).count() == 0
+        rows[size] = sum(f.where("other is not null").count() for f in found)
+    assert rows == {60: 0, 240: 0}
+
+
+def test_repeated_shingles_weigh_as_often_as_they_occur(spark, prose):
+    line = prose(70, 30)
+    texts = {1: f"{prose(71, 60)} " + f"{line} " * 20, 2: f"{prose(71, 60)} " + f"{line} " * 3, 3: f"{prose(72, 60)} " + f"{line} " * 20}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert _classes(near_copies(docs)) == {1: 1, 2: 2, 3: 1}
+    assert _classes(near_copies(docs, similarity=0.95, weighted=False)) == {1: 1, 2: 1, 3: 3}
 
 
 def test_signatures_estimate_probability_jaccard():
