@@ -9,7 +9,7 @@ a component with the probability Jaccard similarity of the shingles.
 
 Texts that agree in a band of components meet in a bucket. In small buckets all
 pairs are compared. In a large one every text is compared with a few leaders;
-those unlike all of them stay for twice as many new leaders, until none is left.
+those unlike all of them stay for more new leaders, until none is left.
 So the number of comparisons follows the number of texts, not the square of a
 group's size. Each comparison is exact, on the weighted sets of shingles.
 
@@ -204,17 +204,18 @@ def _shingle_rows(frame: DataFrame, sets: DataFrame, member: bool) -> DataFrame:
     """Rows of one side of a comparison: texts of ``frame`` dealt to the shares and bundles of their bucket."""
     dealt, every = lambda parts: F.pmod(F.xxhash64("id", F.lit(1)), parts), lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
     share, bundle = (dealt("shares"), every(F.col("bundles"))) if member else (every(F.col("shares")), dealt("bundles"))
-    return frame.join(sets, "id").select("bucket", share.alias("share"), bundle.alias("bundle"), F.lit(member).alias("member"), "id", "class", "shingles")
+    return frame.join(sets, "id").select("bucket", share.alias("share"), bundle.alias("bundle"), F.lit(member).alias("member"), "id", "class", (F.lit(0.0) if member else F.col("within")).alias("within"), "shingles")
 
 
-def _compare(members: DataFrame, others: DataFrame, sets: DataFrame, limit: float, nearest: bool) -> DataFrame:
+def _compare(members: DataFrame, others: DataFrame, sets: DataFrame, nearest: bool) -> DataFrame:
     """Compare the texts ``members`` of each bucket with the ``others`` there.
 
     Both have ``bucket``, ``id``, ``class``, ``shares`` and ``bundles``: a task
-    holds one bundle of others while one share of the members passes by.
-    Returned are ``bucket``, ``id``, ``other`` and ``distance`` of every pair of
-    two classes at most ``limit`` apart. If ``nearest``, each member has one row
-    per bundle instead, with its nearest other (null if all are farther) and
+    holds one bundle of others while one share of the members passes by. Others
+    also have ``within``, the distance up to which they count.
+    Returned are ``bucket``, ``id``, ``other`` and ``distance`` of every such pair
+    of two classes. If ``nearest``, each member has one row
+    per bundle instead, with its nearest such other (null if all are farther) and
     whether it ``leads``, being one of the others itself. Others that one member
     is close to are then linked by rows without a bucket.
     """
@@ -227,28 +228,29 @@ def _compare(members: DataFrame, others: DataFrame, sets: DataFrame, limit: floa
         for batch in batches:
             found = []
             groups = list(zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True))
-            member, ids, classes = (batch.column(i).to_pylist() for i in (3, 4, 5))
-            ends, shingles = batch.column(6).offsets.to_numpy(), batch.column(6).values.to_numpy().view(np.uint32)
+            member, ids, classes, within = (batch.column(i).to_pylist() for i in (3, 4, 5, 6))
+            ends, shingles = batch.column(7).offsets.to_numpy(), batch.column(7).values.to_numpy().view(np.uint32)
             for i, group in enumerate(groups):
                 own = shingles[ends[i] : ends[i + 1]]
                 if group != here:
                     here, held, ready = group, [], None
                 if not member[i]:
                     # Copied: the batch must not be kept for one of its rows.
-                    held.append((ids[i], classes[i], own.copy()))
+                    held.append((ids[i], classes[i], own.copy(), within[i]))
                     continue
                 if ready is None:
                     sizes = np.array([len(h[2]) for h in held], dtype=np.int64)
                     every = np.concatenate([h[2] for h in held]) if held else np.zeros(0, np.uint32)
                     order = np.argsort(every, kind="stable")
-                    ready = np.array([h[0] for h in held], np.int64), np.array([h[1] for h in held], np.int64), sizes, every[order], np.repeat(np.arange(len(held)), sizes)[order]
-                names, kinds, sizes, every, owners = ready
+                    named = [np.array([h[j] for h in held], t) for j, t in ((0, np.int64), (1, np.int64), (3, float))]
+                    ready = *named, sizes, every[order], np.repeat(np.arange(len(held)), sizes)[order]
+                names, kinds, limits, sizes, every, owners = ready
                 low, high = np.searchsorted(every, own), np.searchsorted(every, own, side="right")
                 hits = high - low
                 at = np.arange(hits.sum()) + np.repeat(low - np.cumsum(hits) + hits, hits)
                 common = np.bincount(owners[at], minlength=len(names))
                 apart = 1 - common / (len(own) + sizes - common)
-                near = np.flatnonzero((apart <= limit) & (names != ids[i] if nearest else kinds != classes[i]))
+                near = np.flatnonzero((apart <= limits) & (kinds != classes[i]))
                 if not nearest:
                     found += [(group[0], ids[i], int(names[j]), float(apart[j]), False) for j in near]
                     continue
@@ -306,11 +308,11 @@ def _classes(texts: DataFrame, similarity: float) -> DataFrame:
             (F.floor(F.col("size") / SHARE) + 1).alias("shares"), (F.floor(F.least(F.lit(count), F.col("size")) / BUNDLE) + 1).alias("bundles"),
         )
         leaders = texts.groupBy("bucket", "shares", "bundles", F.pmod(F.xxhash64("id"), F.lit(count)).alias("part")).agg(F.min(_priority("id")).alias("leader"))
-        leaders = leaders.select("bucket", "leader.id", F.col("leader.id").alias("class"), "shares", "bundles")
-        turns.append(stored(_compare(texts, leaders, sets, reach, nearest=True), "followers"))
+        leaders = leaders.select("bucket", "leader.id", F.col("leader.id").alias("class"), "shares", "bundles", F.lit(reach).alias("within"))
+        turns.append(stored(_compare(texts, leaders, sets, nearest=True), "followers"))
         settled = turns[-1].where("bucket is not null").groupBy("bucket", "id").agg(F.max(F.expr("leads or other is not null")).alias("settled"))
         rest = settled.where("not settled").select("bucket", "id", F.count("*").over(Window.partitionBy("bucket")).alias("size"))
-        count *= 2
+        count *= 4
     if not turns:
         return components(links)
     met = reduce(DataFrame.union, turns)
@@ -332,18 +334,20 @@ def _border_links(met: DataFrame, classes: DataFrame, sets: DataFrame, reach: fl
     """Near copies of two classes that no leader is near to both of.
 
     ``met`` has the texts ``id`` of every bucket and turn, and the leader
-    (``other``) that each follows.
+    (``other``) that each follows at which ``distance``.
     """
     def classed(frame: DataFrame) -> DataFrame:
         # The smallest id of a class has no row in ``classes``.
         return frame.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
 
     follows = met.where("other is not null")
-    leaders = classed(follows.select("bucket", F.col("other").alias("id")).distinct())
-    close = _compare(*_dealt(classed(met.select("bucket", "id").distinct()), leaders), sets, 2 * reach, nearest=False)
+    # A near copy of a follower is at most so much farther from the leader than the follower is.
+    widest = follows.groupBy(F.col("other").alias("id")).agg((F.max("distance") + reach).alias("within"))
+    leaders = classed(follows.select("bucket", F.col("other").alias("id")).distinct().join(widest, "id"))
+    close = _compare(*_dealt(classed(met.select("bucket", "id").distinct()), leaders), sets, nearest=False)
     close = stored(close.select(F.col("other").alias("bucket"), "id").distinct(), "close_texts")
     followers = follows.select(F.col("other").alias("bucket"), "id").distinct().join(close.select("bucket").distinct(), "bucket", "left_semi")
-    links = _compare(*_dealt(classed(followers), classed(close)), sets, reach, nearest=False)
+    links = _compare(*_dealt(classed(followers), classed(close).withColumn("within", F.lit(reach))), sets, nearest=False)
     return links.select("id", "other").distinct()
 
 

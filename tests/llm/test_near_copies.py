@@ -60,7 +60,7 @@ def test_texts_are_linked_through_a_leader_with_the_smallest_id(spark):
     # One bucket: 1 leads it, 5 follows 1, and 9 is a near copy of 5 alone.
     sets = {1: range(100), 5: range(10, 110), 9: range(20, 120)}
     texts = spark.createDataFrame([(i, list(s)) for i, s in sets.items()], "id long, shingles array<int>")
-    met = spark.createDataFrame([(7, 1, None), (7, 5, 1), (7, 9, None)], "bucket long, id long, other long")
+    met = spark.createDataFrame([(7, 1, None, None), (7, 5, 1, 1 - 90 / 110), (7, 9, None, None)], "bucket long, id long, other long, distance double")
     classes = module.components(met.where("other is not null").select("id", "other"))
     links = module._border_links(met, classes, texts, 0.2).collect()
     assert [(r["id"], r["other"]) for r in links] == [(5, 9)]
