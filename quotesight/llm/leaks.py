@@ -1,7 +1,8 @@
 """Benchmark passages that leaked into documents.
 
 Windows as long as a benchmark item are laid where a document shares a run of
-five words with any item. Each window gets a 64-bit SimHash of its words. Two
+five words with the item. Each window gets a 64-bit SimHash of its words, and is
+compared with the items its document shares a run with. Two
 fingerprints within ``RADIUS`` bits agree in at least one of ``RADIUS + 1``
 blocks, so an equi-join on blocks finds every such pair of window and item;
 their weighted five-word shingles are then compared exactly.
@@ -87,21 +88,23 @@ def find_leaks(
         "benchmark_items",
     )
     kinds = items.dropDuplicates(["_text"]).select("_text", "words", "size")
-    anchors = stored(_exploded(kinds).select("run", F.col("at").alias("_before"), "size").distinct(), "benchmark_runs")
+    anchors = stored(_exploded(kinds).select("run", F.col("at").alias("_before"), "size", "_text").distinct(), "benchmark_runs")
     if anchors.count() <= BROADCAST_RUNS:
         anchors = F.broadcast(anchors)
 
     shared = _exploded(docs.select(F.col(key).alias("_doc"), words(text).alias("words"))).join(anchors, "run")
     start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("_before"), F.size("words") - F.col("size")))
-    windows = stored(
-        shared.withColumn("start", start).select("_doc", "start", "size", F.expr("slice(words, start + 1, size)").alias("words"))
-        .dropDuplicates(["_doc", "start", "size"]).withColumn("held", F.size("words")),
+    place = ["_doc", "start", "size"]
+    aligned = stored(
+        shared.withColumn("start", start).select(*place, "_text", F.expr("slice(words, start + 1, size)").alias("words")).dropDuplicates([*place, "_text"]),
         "benchmark_windows",
     )
-    place = ["_doc", "start", "size"]
+    windows = aligned.dropDuplicates(place).withColumn("held", F.size("words"))
+    # A similar item has a run in common with the document, so no other is compared.
+    met = aligned.select("_doc", "_text").distinct()
     near = (
-        _blocks(_fingerprints(windows, ["_doc", "start"]))
-        .join(_blocks(_fingerprints(kinds, ["_text"])).withColumnRenamed("print", "_print"), ["size", "block", "bits"])
+        _blocks(_fingerprints(windows, ["_doc", "start"])).join(met, "_doc")
+        .join(_blocks(_fingerprints(kinds, ["_text"])).withColumnRenamed("print", "_print"), ["_text", "size", "block", "bits"])
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("_print"))) <= RADIUS).select(*place, "_text").distinct()
     )
     common = (

@@ -11,8 +11,10 @@ of values is kept, and no shuffle is needed.
 from __future__ import annotations
 
 import datetime
+import functools
 import hashlib
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -49,12 +51,29 @@ _GROUP = re.compile(r"[+(]?\w+")
 #: Card numbers as they are usually written; other groupings count only if no such number is among them.
 _CARD = re.compile(r"(?<![\w-])(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\w)")
 
-_LETTERS = {c: alphabet for alphabet in ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ") for c in alphabet}
+_LATIN = {c: alphabet for alphabet in ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ") for c in alphabet}
 _HEX = dict.fromkeys("0123456789", "0123456789") | dict.fromkeys("abcdef", "abcdef")
+#: Characters beyond ASCII are exchanged within ranges of so many, which keeps them in their script.
+_RANGE = 128
 _FIRST_DAY, _DAYS = datetime.date(1900, 1, 1).toordinal(), 73049  # to 2099-12-31
 _DAY_RADICES = [271, 270]
 
 
+@functools.lru_cache(maxsize=4096)
+def _alphabet(character: str) -> str | None:
+    """The letters or digits that may stand for a character: of its script and case; None for any other character."""
+    if character in _LATIN or character.isascii():
+        return _LATIN.get(character)
+    kind = unicodedata.category(character)
+    if kind not in ("Ll", "Lu", "Lo", "Nd"):
+        return None
+    first = ord(character) // _RANGE * _RANGE
+    near = (chr(c) for c in range(max(128, first), first + _RANGE))
+    # Composed letters that another spelling would break up stay together.
+    whole = unicodedata.is_normalized("NFC", character)
+    return "".join(c for c in near if unicodedata.category(c) == kind and unicodedata.is_normalized("NFC", c) == whole)
+
+
 def luhn_digit(payload: str) -> str:
     """The check digit that completes a card number."""
     doubled = [int(c) * 2 if i % 2 == 0 else int(c) for i, c in enumerate(reversed(payload))]
@@ -142,13 +161,13 @@ class Pseudonyms:
             if valid(values):
                 return values
 
-    def characters(self, text: str, kind: str, valid: Callable[[str], bool] = lambda _: True, alphabets: dict = _LETTERS) -> str:
-        """Replace digits by digits and letters by letters of the same case; keep the rest."""
-        at = [i for i, c in enumerate(text) if c in alphabets]
+    def characters(self, text: str, kind: str, valid: Callable[[str], bool] = lambda _: True, alphabet: Callable[[str], str | None] = _alphabet) -> str:
+        """Replace digits by digits and letters by letters of the same script and case; keep the rest."""
+        at = [i for i, c in enumerate(text) if alphabet(c)]
         chars = list(text)
         for block in range(0, len(at), BLOCK):
             places = at[block : block + BLOCK]
-            sets = [alphabets[text[i]] for i in places]
+            sets = [alphabet(text[i]) for i in places]
             spell = lambda values, sets=sets: "".join(s[v] for s, v in zip(sets, values, strict=True))
             values = [s.index(text[i]) for s, i in zip(sets, places, strict=True)]
             new = self.walk(values, [len(s) for s in sets], f"{kind}{block}", lambda v, spell=spell: valid(spell(v)))
@@ -172,7 +191,7 @@ class Pseudonyms:
     def _secret(self, found: str, match: re.Match) -> str:
         value = match["value"]
         hexadecimal = len(value) >= 16 and all(c in _HEX for c in value)
-        return found[: len(found) - len(value)] + self.characters(value, "secret", alphabets=_HEX if hexadecimal else _LETTERS)
+        return found[: len(found) - len(value)] + self.characters(value, "secret", alphabet=_HEX.get if hexadecimal else _alphabet)
 
     def _iban(self, found: str, _: re.Match) -> str:
         plain = found.replace(" ", "")

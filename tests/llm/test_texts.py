@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import unicodedata
 import zlib
 
 import pyarrow as pa
@@ -38,6 +39,18 @@ def test_pseudonyms_keep_the_format_and_can_be_restored(spark):
     assert sorted(pseudonymise(hidden, b"key", restore=True).select("doc_id", "text").collect()) == sorted(docs.collect())
 
 
+def test_private_values_in_other_alphabets(spark):
+    # All made up.
+    private = ["иван.петров@почта.рф", "山田太郎@例え.jp", "password=пароль-секрет", "zoë.müller@straße.de", "token: ١٢٣٤٥٦٧٨"]
+    docs = spark.createDataFrame([(i, f"see {v} here") for i, v in enumerate(private)], "doc_id long, text string")
+    hidden = pseudonymise(docs, b"key")
+    for row in hidden.collect():
+        value, new = private[row["doc_id"]], row["text"][4:-5]
+        assert row["n_private"] == 1 and len(new) == len(value) and new != value
+        assert [unicodedata.category(c) for c in new] == [unicodedata.category(c) for c in value]
+    assert sorted(pseudonymise(hidden, b"key", restore=True).select("doc_id", "text").collect()) == sorted(docs.collect())
+
+
 def test_private_numbers_are_found_next_to_other_numbers(spark):
     # All made up; the card and account numbers only have right check digits.
     card, phone = "4111 1111 1111 1111", "+1 (826) 555-4081"
