@@ -39,8 +39,10 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    leaks = find_leaks(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
-    return docs.join(stored(leaks.select("doc_id").distinct(), "dropped_leaks"), "doc_id", "left_anti").select(*docs.columns)
+    # Documents without an id are told apart by their text.
+    named = docs.withColumn("_name", F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256)))
+    leaks = find_leaks(named, spark.read.parquet(table_path(data_dir, "benchmark")), key="_name")
+    return named.join(stored(leaks.select("_name").distinct(), "dropped_leaks"), "_name", "left_anti").select(*docs.columns)
 
 
 def hide_persons(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
