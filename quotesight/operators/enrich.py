@@ -251,10 +251,40 @@ def scoped_metrics(rollup: DataFrame, combos: DataFrame, metrics: tuple[Metric,
 
 @dataclass
 class DailyArchive:
-    """A trade archive reduced to its daily rollup for a set of metrics."""
+    """A trade archive reduced to its daily rollup for a set of metrics.
+
+    A stored rollup is dealt to ``buckets`` by key, each a partition of the
+    table, so that a small batch of RFQs reads only the buckets of its own keys.
+    """
 
     daily: DataFrame
     metrics: tuple[Metric, ...]
+    buckets: int = 0
+
+    def asked_by(self, rfqs: DataFrame) -> DailyArchive:
+        """The part of a stored rollup that these RFQs need."""
+        if not self.buckets:
+            return self
+        scopes = list(dict.fromkeys(m.scope for m in self.metrics))
+        keys = scoped_rows(rfqs.select(*COMBO_KEYS).distinct(), scopes, "rfq").distinct()
+        asked = [row[0] for row in keys.select(key_bucket(self.buckets)).distinct().collect()]
+        part = self.daily.where(F.col(BUCKET).isin(asked)) if asked else self.daily.limit(0)
+        return DailyArchive(part.join(keys, list(SCOPE_COLUMNS), "left_semi"), self.metrics)
+
+
+BUCKET = "_bucket"
+
+
+def key_bucket(buckets: int) -> Column:
+    """The bucket of a stored rollup that holds a scope key."""
+    return F.pmod(F.xxhash64(*SCOPE_COLUMNS), F.lit(buckets)).cast("int").alias(BUCKET)
+
+
+def store_archive(archive: DailyArchive, path: str, buckets: int) -> DailyArchive:
+    """Write a rollup as a table partitioned by bucket and read it back."""
+    dealt = archive.daily.withColumn(BUCKET, key_bucket(buckets)).hint("rebalance", BUCKET)
+    dealt.write.partitionBy(BUCKET).parquet(path)
+    return DailyArchive(dealt.sparkSession.read.schema(dealt.schema).parquet(path), archive.metrics, buckets)
 
 
 def prepare_archive(trades: DataFrame, metrics: tuple[Metric, ...]) -> DailyArchive:

@@ -99,10 +99,19 @@ def daily_rollup(
     )
 
 
+def merged_rollup(parts: DataFrame) -> DataFrame:
+    """One rollup from the rows of several made by ``daily_rollup``."""
+    return parts.groupBy(*ROLLUP_KEYS, "TradeDate").agg(*[F.sum(name).alias(name) for name in BUILTIN_ACCUMULATORS])
+
+
 def daily_trade_rollup(trades: DataFrame) -> DataFrame:
     """The public daily table: entity, trader, instrument and date all non-null,
     with the row count, quantity, price and per-side totals of each day."""
-    daily = daily_rollup(trades)
+    return published_rollup(daily_rollup(trades))
+
+
+def published_rollup(daily: DataFrame) -> DataFrame:
+    """The public columns of a rollup; groups with a null key are left out."""
     cond = F.col("EntityId").isNotNull() & F.col("TraderId").isNotNull() & F.col("SecurityID").isNotNull()
     zero = F.lit(0).cast("long")
     return daily.where(cond).select(

@@ -15,7 +15,7 @@ from quotesight.functions.sides import trimmed
 from quotesight.plans import tables
 from quotesight.session import job_dir
 from quotesight.sinks.publish import console_publisher, json_folder_publisher
-from quotesight.streaming import rfq_stream
+from quotesight.streaming import rfq_stream, trade_rollup
 
 RUN_TO_END = {"availableNow": True}
 
@@ -73,6 +73,29 @@ def stream_lines(
     return rfq_stream.read_parsed(spark, out_dir).drop("msg_offset", "asOf")
 
 
+def stream_trade_rollup(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    trigger: dict | None = None,
+    files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Keep the archive's daily rollup up to date with the trade feed; returns the rollup.
+
+    The archive is rolled up once; each batch of feed lines adds only its own
+    trades. Unreadable lines go to ``out_dir/rejects``.
+    """
+    out_dir = out_dir or job_dir(spark, "stream_trade_rollup")
+    query = rfq_stream.start(
+        trade_rollup.stream_trade_lines(spark, f"{data_dir.rstrip('/')}/trade_feed.parque[t]", files_per_trigger),
+        trade_rollup.rollup_batch_handler(out_dir, tables.trades(spark, data_dir)),
+        f"{out_dir}/_checkpoint",
+        trigger or RUN_TO_END,
+    )
+    query.awaitTermination()
+    return trade_rollup.read_rollup(spark, out_dir)
+
+
 def stream_decorate(
     spark: SparkSession,
     data_dir: str,

@@ -19,11 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotesight.operators.enrich import DailyArchive, decorate, prepare_archive, reachable_trades, resolve_metrics
+from quotesight.operators.enrich import DailyArchive, decorate, prepare_archive, reachable_trades, resolve_metrics, store_archive
 from quotesight.schemas import DECORATED_COLUMN_NAMES, RFQ_COLUMN_NAMES, RFQ_MESSAGE_SCHEMA
+from quotesight.session import job_dir
 from quotesight.sinks.publish import Publisher, batch_path
 from quotesight.sources.rfqs import split_messages
 
+#: Parts that a stored archive is dealt to by key.
+ARCHIVE_BUCKETS = 128
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 
 
@@ -103,7 +106,7 @@ def decorate_batch_handler(
                 first, last = rfqs.agg(F.min("asOf"), F.max("asOf")).first()
                 current = archive(first, last)
             else:
-                current = archive
+                current = archive.asked_by(rfqs)
             _write_batch(rejects, f"{out_dir}/rejects", batch_id)
             stored = _write_batch(decorate(rfqs, archive=current), f"{out_dir}/decorated", batch_id)
         finally:
@@ -132,12 +135,9 @@ def start(
 
 
 def static_archive(trades: DataFrame, compat: bool = False) -> DailyArchive:
-    """Roll a static archive up once and checkpoint the rollup to the shared
-    checkpoint folder, so every batch reuses it and a lost executor does not
-    force a rescan of the archive."""
-    metrics = resolve_metrics(compat)
-    prepared = prepare_archive(trades, metrics)
-    return DailyArchive(prepared.daily.checkpoint(eager=True), metrics)
+    """Roll a static archive up once and store the rollup by key in the shared
+    folder. Every batch then reads only the buckets of its own keys."""
+    return store_archive(prepare_archive(trades, resolve_metrics(compat)), job_dir(trades.sparkSession, "daily_archive"), ARCHIVE_BUCKETS)
 
 
 def live_archive(load_trades: Callable[[], DataFrame], compat: bool = False) -> Callable[[object, object], DailyArchive]:
@@ -148,9 +148,9 @@ def live_archive(load_trades: Callable[[], DataFrame], compat: bool = False) ->
 
     def fresh(first, last) -> DailyArchive:
         trades = load_trades()
-        if first is not None:
-            trades = reachable_trades(trades, metrics, first, last)
-        return prepare_archive(trades, metrics)
+        # A batch of rejects alone needs no trades, so none are read.
+        some = trades.where("false") if first is None else reachable_trades(trades, metrics, first, last)
+        return prepare_archive(some, metrics)
 
     return fresh
 

@@ -24,7 +24,7 @@ def test_empty_archive_gives_every_default(spark):
 def test_dirty_trades_and_a_second_entity(spark):
     day = "2024-02-29"
     other = ENTITY + 1
-    quoted = "AT'0000\"383864"
+    quoted = "QQ'12\"34567890"
     trades = trades_df(
         spark,
         [

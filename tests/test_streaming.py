@@ -7,9 +7,11 @@ import shutil
 
 import pyarrow.parquet as pq
 
+from quotesight.operators.rollup import daily_trade_rollup
 from quotesight.plans import enrichment, intake
+from quotesight.sources.trades import read_trade_reports
 from quotesight.streaming import jobs
-from quotesight.streaming.rfq_stream import read_rejects
+from quotesight.streaming.rfq_stream import read_rejects, static_archive
 
 
 def _split_messages(src_dir, dest, parts):
@@ -89,3 +91,48 @@ def test_jobs_quarantine_what_they_refuse(spark, small_dir, scratch, caplog):
         job(spark, small_dir, f"{scratch}/{job.__name__}")
         assert _rows(spark.read.parquet(f"{scratch}/{job.__name__}/rejects")) == _rows(rejects(spark, small_dir))
     assert _rows(spark.read.parquet(f"{scratch}/trades/rejects").select("line_no")) == _rows(intake.trade_feed_rejects(spark, small_dir).select("line_no"))
+
+
+def test_neighbouring_tables_are_not_streamed(spark, small_dir, scratch):
+    for name in ("rfq_messages", "rfq_messages_old"):
+        shutil.copy(os.path.join(small_dir, "rfq_messages.parquet"), os.path.join(scratch, f"{name}.parquet"))
+    assert jobs.stream_parse_rfqs(spark, scratch).count() == intake.parse_rfqs(spark, small_dir).count()
+
+
+def test_lines_are_streamed_once_across_a_restart(spark, scratch):
+    # Made-up messages: one good, one repeated, one unreadable, one blank, one with a bare number as its id.
+    good = '{"id":"a","instrumentId":"X","traderId":1,"entityId":2,"qty":3,"price":4.50,"side":"B"}'
+    folder = os.path.join(scratch, "lines")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "1.txt"), "w", newline="") as file:
+        file.write(f"{good}\r\n{good}\rPING\n \n")
+    assert jobs.stream_lines(spark, folder, f"{scratch}/out").count() == 2
+    with open(os.path.join(folder, "2.txt"), "w") as file:
+        file.write(good.replace('"a"', "1.50"))
+    found = jobs.stream_lines(spark, folder, f"{scratch}/out")
+    assert _rows(found.select("id", "quantity", "price")) == [("1.50", 3, 4.5), ("a", 3, 4.5), ("a", 3, 4.5)]
+    assert [r["value"] for r in read_rejects(spark, f"{scratch}/out").collect()] == ["PING"]
+
+
+def test_trade_rollup_grows_by_batches_and_survives_a_restart(spark, small_dir, scratch):
+    data = os.path.join(scratch, "data")
+    os.makedirs(os.path.join(data, "trade_feed.parquet"))
+    shutil.copy(os.path.join(small_dir, "trade_reports.parquet"), data)
+    lines = pq.read_table(os.path.join(small_dir, "trade_feed.parquet"))
+    half = lines.num_rows // 2
+    pq.write_table(lines.slice(0, half), os.path.join(data, "trade_feed.parquet", "part-0.parquet"))
+    jobs.stream_trade_rollup(spark, data, f"{scratch}/out")
+    pq.write_table(lines.slice(half), os.path.join(data, "trade_feed.parquet", "part-1.parquet"))
+    found = jobs.stream_trade_rollup(spark, data, f"{scratch}/out")
+    feed = intake.load_trades(spark, small_dir).drop("line_no")
+    assert _rows(found) == _rows(daily_trade_rollup(read_trade_reports(spark, f"{small_dir}/trade_reports.parquet").unionByName(feed)))
+    assert len([d for d in os.listdir(f"{scratch}/out/rollup") if d.startswith("batch_id=")]) == 3
+
+
+def test_a_batch_reads_only_the_stored_keys_it_asks_for(spark, small_dir):
+    archive = static_archive(read_trade_reports(spark, f"{small_dir}/trade_reports.parquet"))
+    rfqs = intake.parse_rfqs(spark, small_dir).limit(1)
+    part = archive.asked_by(rfqs).daily
+    assert 0 < len(part.select("_scope").distinct().collect()) <= 4
+    assert part.select("_scope", "_entity", "_trader", "_isin").distinct().count() <= 4
+    assert archive.asked_by(rfqs.limit(0)).daily.count() == 0
