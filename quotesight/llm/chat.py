@@ -22,16 +22,23 @@ from pyspark.sql import functions as F
 #: Turns are (role, text) pairs.
 Template = Callable[[list[tuple[str, str]]], str]
 PROBE = "\ue000"
-_CONTROL = re.compile(r"([<\[])(\\*)(/?s>|/?INST\]|/?SYS>|/?TURN[ \]])")
+#: A bracket that begins a control string, or might with what comes after the text, and the backslashes behind it.
+_CONTROL = re.compile(r"([<\[])(\\*)(?=/?(?:s(?:>|\Z)|INST|SYS|TURN|[IST]\w{0,3}\Z|\Z))")
+_TURN = re.compile(
+    r"\[INST\] (?P<user>.*?) \[/INST\]|\[TURN (?P<role>(?:[^\]\\]|\\.)*)\] (?P<other>.*?) \[/TURN\]| (?P<assistant>.*?)</s>", re.DOTALL
+)
+
+
+_ROLE_MARK, _BACKSLASHED = r"([\]\\])", r"\\\1"
 
 
 def escape(text: str) -> str:
     """Make control strings in a text harmless: one more backslash after their first character."""
-    return _CONTROL.sub(r"\1\\\2\3", text)
+    return _CONTROL.sub(r"\1\\\2", text)
 
 
 def unescape(text: str) -> str:
-    return _CONTROL.sub(lambda m: m[1] + m[2][1:] + m[3], text)
+    return _CONTROL.sub(lambda m: m[1] + m[2][1:], text)
 
 
 def instruction_template(turns: list[tuple[str, str]]) -> str:
@@ -39,11 +46,22 @@ def instruction_template(turns: list[tuple[str, str]]) -> str:
     marks = {"user": ("[INST] ", " [/INST]"), "assistant": (" ", "</s>")}
     parts = []
     for role, text in turns:
-        before, after = marks.get(role) or (f"[TURN {escape(role).replace(']', ' ')}] ", " [/TURN]")
+        before, after = marks.get(role) or (f"[TURN {re.sub(_ROLE_MARK, _BACKSLASHED, role)}] ", " [/TURN]")
         parts += [before, escape(text), after]
     return "".join(parts)
 
 
+def read_turns(formatted: str) -> list[tuple[str, str]]:
+    """The turns that ``instruction_template`` wrote, from its output alone; what follows an unreadable place is left out."""
+    turns, at = [], 0
+    while match := _TURN.match(formatted, at):
+        kind = match.lastgroup
+        role = re.sub(r"\\(.)", r"\1", match["role"], flags=re.DOTALL) if kind == "other" else kind
+        turns.append((role, unescape(match[kind])))
+        at = match.end()
+    return turns
+
+
 def locate_turns(turns: list[tuple[str, str]], template: Template) -> tuple[str, list[tuple[int, int] | None], bool]:
     """The rendered conversation, where each turn's text stands in it, and whether history was rewritten.
 
@@ -68,7 +86,7 @@ def locate_turns(turns: list[tuple[str, str]], template: Template) -> tuple[str,
 
 def format_conversations(
     turns: DataFrame, template: Template = instruction_template, read: Callable[[str], str] = unescape,
-    key: str = "conv_id", trained: str = "assistant",
+    parse: Callable[[str], list[tuple[str, str]]] = read_turns, key: str = "conv_id", trained: str = "assistant",
 ) -> DataFrame:
     """One row per conversation: its formatted text, its loss mask and what reads back from them.
 
@@ -76,8 +94,9 @@ def format_conversations(
     ``formatted``, ``loss_spans`` (start and end of each text to learn, those
     of role ``trained``), ``rewritten``, ``n_turns``, ``formatted_chars``,
     ``turns_sha256`` (role, line break, text, line break of each turn) and
-    ``loss_chars`` and ``loss_sha256`` of the masked text. Texts are read back
-    from the formatted one by ``read``.
+    ``loss_chars`` and ``loss_sha256`` of the masked text. All of these are read
+    back from the formatted text, the turns by ``parse`` and a masked text by
+    ``read``, so a template that loses or changes a turn shows in them.
 
     Turns are taken in the order of ``turn``, null last, then role and text;
     repeated rows are turns of their own. Null roles and texts are empty, and
@@ -91,12 +110,12 @@ def format_conversations(
 
     def formatted(conversation: object, own: list[tuple[str, str]]) -> dict:
         output, places, rewritten = locate_turns(own, template)
-        seen = [(role, read(output[p[0] : p[1]]) if p else text) for (role, text), p in zip(own, places, strict=True)]
+        seen = parse(output)
         spans = [p for (role, _), p in zip(own, places, strict=True) if p and role == trained]
         learnt = "".join(read(output[a:b]) for a, b in spans)
         digest = lambda text: hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
         return {
-            key: conversation, "n_turns": len(own), "turns_sha256": digest("".join(f"{role}\n{text}\n" for role, text in seen)),
+            key: conversation, "n_turns": len(seen), "turns_sha256": digest("".join(f"{role}\n{text}\n" for role, text in seen)),
             "loss_chars": len(learnt), "loss_sha256": digest(learnt), "formatted_chars": len(output), "rewritten": rewritten,
             "loss_spans": [{"start": a, "end": b} for a, b in spans], "formatted": output,
         }

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quotesight.llm.chat import escape, format_conversations, locate_turns, unescape
+from quotesight.llm.chat import escape, format_conversations, instruction_template, locate_turns, read_turns, unescape
 from quotesight.llm.encoding import TextEncoder, read_tokenizer
 from quotesight.llm.licences import licence_choices, scan_licences
 from quotesight.llm.packing import difference, pack, pack_documents
@@ -149,3 +149,18 @@ def test_odd_rows_keep_their_number(name, request, odd_docs, no_docs):
         run = {"pseudonyms": lambda d: pseudonymise(d, b"k"), "licences": scan_licences}[name]
     assert run(odd_docs).count() == odd_docs.count() and run(no_docs).count() == 0
     assert run(odd_docs).where(F.col("text").isNull()).count() == 1
+
+
+def test_chats_are_read_back_from_the_formatted_text(spark):
+    # Made up: texts that hold, begin or end in parts of the template's marks.
+    parts = ["x [TURN", "[INST", "</s", "<", "[", "[/", "[\\", "</s>[INST] ok [/INST]", "", " ", "[\\/INST] a", "<SYS", "[I", "a\nb", "[/INST]", "<\\", "s>"]
+    pick = random.Random(3)
+    for _ in range(3000):
+        turns = [(pick.choice(["user", "assistant", "tool", "a]b", "", "\\]", "x\\"]), "".join(pick.choices(parts, k=pick.randint(0, 3)))) for _ in range(pick.randint(0, 4))]
+        output = instruction_template(turns)
+        assert read_turns(output) == turns
+        assert all(unescape(escape(text)) == text for _, text in turns)
+    rows = spark.createDataFrame([(1, 0, "user", "hello"), (1, 1, "assistant", "yes"), (1, 2, "user", "bye")], "conv_id long, turn long, role string, text string")
+    loses_last = lambda own: instruction_template(own[:2])
+    assert format_conversations(rows, loses_last).first()["n_turns"] == 2
+    assert format_conversations(rows.limit(0)).collect() == []
