@@ -184,7 +184,9 @@ class WindowMetric:
     ``aggregate`` is any Spark aggregate of trade columns, such as a median.
     Where ``daily`` names aggregates of one day's trades, each key is first
     reduced to a row per day and ``aggregate`` combines those columns instead;
-    that suits sums, extremes and long windows. ``start`` None means no lower
+    that suits sums, extremes and long windows. ``merge`` names the aggregate that
+    merges each of these columns over several days, if there is one; a long window
+    is then read from a few blocks of days. ``start`` None means no lower
     bound and needs ``daily``. ``default`` stands where no trade matches or the
     aggregate is null.
     """
@@ -197,6 +199,7 @@ class WindowMetric:
     dtype: str = "double"
     end: Bound = AS_OF
     daily: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
+    merge: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
 
 
 def sum_metric(
@@ -214,6 +217,6 @@ def sum_metric(
     outside it cost no precision; others are read from exact running totals.
     """
     if dtype in ("double", "float"):
-        return WindowMetric(name, scope, start, lambda: F.sum("_total"), default, dtype, end, {"_total": lambda: F.sum(expr())})
+        return WindowMetric(name, scope, start, lambda: F.sum("_total"), default, dtype, end, {"_total": lambda: F.sum(expr())}, {"_total": F.sum})
     acc = f"custom_{name}"
     return Metric(name, scope, start, (acc,), _total(acc), default, dtype, end, {acc: Accumulator("sum", expr)})

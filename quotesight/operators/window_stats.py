@@ -8,11 +8,14 @@ minimum and maximum. No range join is needed and each pair reads only the days
 of its own window. A pair's group holds at most one entry per distinct price
 in its window, so its state is bounded by the price grid, not by the number
 of trades on a hot instrument.
+
+Values that can be merged, such as a maximum, are also kept for blocks of 2, 4,
+8 ... days, and a long window is put together from the few blocks that fill it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotesight.operators.metrics import AS_OF, Bound, Scope, WindowMetric
@@ -102,24 +105,65 @@ def windowed_price_range(
     return _attach(rfqs, scope, values, list(names))
 
 
+def _filled_by_blocks(days: DataFrame, asked: DataFrame, metric: WindowMetric) -> DataFrame:
+    """For each asked (keys, asOf), the merged values of the blocks that fill its window.
+
+    Block ``n`` of size 2^k holds the days from n * 2^k on. A window takes at most
+    two blocks of each size, at its ends, and whole blocks of the largest in between.
+    """
+    keys = metric.scope.trade_keys
+    largest = max((metric.start.lookback_days or 365).bit_length() - 1, 0)
+    sizes = F.explode(F.sequence(F.lit(0), F.lit(largest))).alias("_size")
+    blocks = (
+        days.select("*", sizes)
+        .groupBy(*keys, "_size", F.expr("shiftright(unix_date(TradeDate), _size)").alias("_block"))
+        .agg(*[merge(name).alias(name) for name, merge in metric.merge.items()])
+    )
+    first, end = F.unix_date(metric.start.date(F.col("asOf"))), F.unix_date(metric.end.date(F.col("asOf"))) + 1
+    spans = (
+        asked.select(*keys, "asOf", first.alias("_first"), end.alias("_end"), sizes)
+        .withColumn("_low", F.expr("shiftright(_first + shiftleft(1, _size) - 1, _size)"))
+        .withColumn("_high", F.expr("shiftright(_end, _size)"))
+        .where("_low < _high")
+    )
+    ends = "filter(array(if(_low & 1 = 1, _low, null), if(_high & 1 = 1, _high - 1, null)), b -> b is not null)"
+    taken = F.expr(f"explode(if(_size = {largest}, sequence(_low, _high - 1), {ends}))")
+    return spans.select(*keys, "asOf", "_size", taken.alias("_block")).join(blocks, [*keys, "_size", "_block"])
+
+
+def _all_up_to(days: DataFrame, asked: DataFrame, metric: WindowMetric) -> DataFrame:
+    """For each asked (keys, asOf), the merged values of all days up to the window's end."""
+    keys = metric.scope.trade_keys
+    both = days.unionByName(asked.select(*keys, "asOf", metric.end.date(F.col("asOf")).alias("TradeDate")), allowMissingColumns=True)
+    # Days come before the dates asked for, whose asOf isn't null.
+    so_far = Window.partitionBy(*keys).orderBy("TradeDate", F.col("asOf").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = [merge(name).over(so_far).alias(name) for name, merge in metric.merge.items()]
+    return both.select(*keys, "asOf", F.count_if(F.col("asOf").isNull()).over(so_far).alias("_days"), *merged).where("asOf is not null and _days > 0")
+
+
 def attach_window_metrics(rfqs: DataFrame, trades: DataFrame, metrics: list[WindowMetric]) -> DataFrame:
     """Add each metric, computed from the trades of every RFQ's own window.
 
-    Metrics with daily aggregates join at most one row per key and day;
-    others join the trades on key and date, a row per date of the window.
+    Metrics with daily aggregates join at most one row per key and day, or one
+    per block of days if these can be merged; others join the trades on key and
+    date, a row per date of the window.
     """
     out = rfqs
     for m in metrics:
         keys = m.scope.trade_keys
         rows = trades.where(_key_filter(keys) & F.col("TradeDate").isNotNull())
         if m.daily:
+            days = rows.groupBy(*keys, "TradeDate").agg(*[value().alias(name) for name, value in m.daily.items()])
+        if m.merge and m.end.lookback_days is not None:
+            asked = rfqs.select(*[F.col(r).alias(t) for r, t in zip(m.scope.rfq_keys, keys)], "asOf").dropna().distinct()
+            matched = (_all_up_to if m.start is None else _filled_by_blocks)(days, asked, m)
+        elif m.daily:
             asked = rfqs.select(*[F.col(r).alias(f"_{t}") for r, t in zip(m.scope.rfq_keys, keys)], "asOf").distinct()
             inside = F.col("TradeDate") <= m.end.date(F.col("asOf"))
             if m.start is not None:
                 inside = inside & (F.col("TradeDate") >= m.start.date(F.col("asOf")))
             for k in keys:
                 inside = inside & (F.col(k) == F.col(f"_{k}"))
-            days = rows.groupBy(*keys, "TradeDate").agg(*[value().alias(name) for name, value in m.daily.items()])
             matched = days.join(asked, inside)
         elif m.start is None:
             raise ValueError(f"metric {m.name} has no first date, so it needs daily aggregates")

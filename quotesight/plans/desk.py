@@ -40,11 +40,11 @@ MARKET_METRICS = (
     WindowMetric("medianQtyMonth", INSTRUMENT, MONTH_START, lambda: F.median("LastQty")),
     WindowMetric(
         "largestTradeYear", ENTITY_INSTRUMENT, DAYS_365_AGO, lambda: F.max("_largest"), dtype="long",
-        daily={"_largest": lambda: F.max("LastQty")},
+        daily={"_largest": lambda: F.max("LastQty")}, merge={"_largest": F.max},
     ),
     WindowMetric(
-        "lastTradeDate", TRADER_INSTRUMENT, None, lambda: F.max("TradeDate"), dtype="date",
-        daily={"_trades": lambda: F.count(F.lit(1))},
+        "lastTradeDate", TRADER_INSTRUMENT, None, lambda: F.max("_latest"), dtype="date",
+        daily={"_latest": lambda: F.max("TradeDate")}, merge={"_latest": F.max},
     ),
 )
 

@@ -10,7 +10,18 @@ import statistics
 from pyspark.sql import functions as F
 
 from quotesight.operators.enrich import decorate
-from quotesight.operators.metrics import INSTRUMENT, TRADER_INSTRUMENT, WEEK_AGO, WindowMetric, metric_by_name, sum_metric
+from quotesight.operators.metrics import (
+    AS_OF,
+    DAYS_365_AGO,
+    INSTRUMENT,
+    MONTH_AGO,
+    TRADER_INSTRUMENT,
+    WEEK_AGO,
+    WindowMetric,
+    metric_by_name,
+    since,
+    sum_metric,
+)
 from quotesight.operators.quality import approx_distinct_counterparties, approx_price_quantiles
 from quotesight.operators.snapshot import snapshot
 from quotesight.operators.window_stats import windowed_price_quantile, windowed_price_range
@@ -91,6 +102,24 @@ def test_any_aggregate_is_a_metric(spark):
         assert got[k] == ((min(prices), max(prices), statistics.median(prices)) if prices else (None, None, -1.0)), k
 
 
+def test_windows_from_blocks_of_days_match_brute_force(spark):
+    trades, rows = _random_archive(spark)
+    rfqs, rfq_rows = _rfqs(spark)
+    windows = {"today": AS_OF, "week": WEEK_AGO, "month": MONTH_AGO, "year": DAYS_365_AGO, "pinned": since("2024-03-04"), "ever": None}
+    parts = {"_count": lambda: F.count("LastQty"), "_high": lambda: F.max("LastQty")}
+    value = lambda: F.sum("_count") * 1000 + F.max("_high")
+    metrics = [WindowMetric(name, INSTRUMENT, start, value, -1, "long", daily=parts, merge={"_count": F.sum, "_high": F.max}) for name, start in windows.items()]
+    got = {r.msg_offset: r for r in decorate(rfqs, trades, metrics=metrics).collect()}
+    first = {"today": 0, "week": 7, "month": None, "year": 365, "pinned": None, "ever": 10_000}
+    for k, _, isin, *_x, as_of in rfq_rows:
+        for name, back in first.items():
+            low = as_of - dt.timedelta(days=back) if back is not None else DAY0 + dt.timedelta(days=3)
+            if name == "month":
+                low = as_of.replace(month=as_of.month - 1, day=min(as_of.day, 29 if as_of.month == 3 else 31))
+            sizes = [r[7] for r in rows if r[5] == isin and r[7] is not None and low <= r[8] <= as_of]
+            assert got[k][name] == (len(sizes) * 1000 + max(sizes) if sizes else -1), (k, name)
+
+
 def test_old_large_values_cost_a_double_sum_nothing(spark):
     row = lambda price, day: (1, 10, "35", 1, "N", "A", "4", 1, day, price, "x", "1", "1", 1, "EUR")
     trades = trades_df(spark, [row(1e17, DAY0), row(0.125, DAY0 + dt.timedelta(days=30))])
