@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotesight.functions.sides import trimmed
 from quotesight.operators.enrich import decorate
+from quotesight.operators.market_price import markouts, suspect_prices
 from quotesight.operators.metrics import (
     DAYS_365_AGO,
     ENTITY_INSTRUMENT,
@@ -22,10 +23,13 @@ from quotesight.operators.metrics import (
 from quotesight.operators.versions import current_reports
 from quotesight.plans import tables
 from quotesight.session import job_dir
+from quotesight.sources.rfqs import classify_messages
 from quotesight.sources.trades import classify_trade_lines
 
 #: Alerts are raised beyond this distance from the week's average price, in basis points.
 LIMIT_BP = 300.0
+#: Trades priced further than this from their instrument's usual price are suspect, in percent.
+LIMIT_PCT = 10.0
 
 # Statistics of any aggregate, next to the built-in average price.
 MARKET_METRICS = (
@@ -177,6 +181,20 @@ def likely_counterparties(spark: SparkSession, data_dir: str, top: int = 10) ->
     return called.select("msg_offset", (F.col("_at") + 1).alias("rank"), "_entity.EntityId", "_entity.volume", "_entity.lastTradeDate")
 
 
+def rfq_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the market price moved in the day and week after each RFQ: clients
+    whose requests foretell price moves should be quoted with care."""
+    rfqs = classify_messages(tables.messages(spark, data_dir)).where("reason is null").select("msg_offset", "received_at", "isin", "side")
+    found = markouts(rfqs, tables.trades(spark, data_dir), {"day": 24, "week": 7 * 24})
+    return found.select("msg_offset", "arrivalPrice", "dayPrice", "weekPrice", "dayMarkoutBp", "weekMarkoutBp")
+
+
+def suspect_trade_prices(spark: SparkSession, data_dir: str, limit_pct: float = LIMIT_PCT) -> DataFrame:
+    """Trades priced far from what is usual for their instrument, with how many
+    RFQs' average price each distorts: what to correct first."""
+    return suspect_prices(tables.trades(spark, data_dir), tables.rfqs(spark, data_dir), limit_pct)
+
+
 def trade_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trade file: lines, how many were loaded, rejected or blank, and
     loaded trades without a date."""

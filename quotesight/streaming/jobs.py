@@ -15,7 +15,7 @@ from quotesight.functions.sides import trimmed
 from quotesight.plans import tables
 from quotesight.session import job_dir
 from quotesight.sinks.publish import console_publisher, json_folder_publisher
-from quotesight.streaming import rfq_stream, trade_rollup
+from quotesight.streaming import opposite_rfqs, rfq_stream, trade_rollup
 
 RUN_TO_END = {"availableNow": True}
 
@@ -53,6 +53,26 @@ def stream_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return rfq_stream.read_rejects(spark, out_dir)
 
 
+def stream_opposite_rfqs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    trigger: dict | None = None,
+    files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream messages and return each RFQ that another client's request of the
+    past week could meet, with the latest such request and the quantity both share."""
+    out_dir = out_dir or job_dir(spark, "stream_opposite_rfqs")
+    query = rfq_stream.start(
+        _messages(spark, data_dir, files_per_trigger),
+        opposite_rfqs.match_batch_handler(out_dir),
+        f"{out_dir}/_checkpoint",
+        trigger or RUN_TO_END,
+    )
+    query.awaitTermination()
+    return opposite_rfqs.read_matches(spark, out_dir)
+
+
 def stream_lines(
     spark: SparkSession,
     messages: str | DataFrame,

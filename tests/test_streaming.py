@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from quotesight.operators.rollup import daily_trade_rollup
@@ -66,6 +68,32 @@ def test_stream_parse_equals_batch(spark, small_dir, scratch):
     assert len([d for d in os.listdir(os.path.join(out, "rfqs")) if d.startswith("batch_id=")]) == 4
 
 
+def test_opposite_rfqs_are_matched_across_batches_and_restarts(spark, scratch):
+    # Made-up requests: offset, entity, quantity, side, day of arrival.
+    asked = [
+        (0, 1, 10, "S", 1), (1, 2, 20, "S", 2), (2, 2, 30, "B", 3), (3, 1, 40, "S", 3), (4, 3, 5, "B", 12),
+        (5, 3, 7, "S", 3), (6, 3, 8, "B", 10), (7, 1, 9, "x", 10), (8, 2, 50, "S", 9), (9, 2, 60, "B", 10),
+    ]
+    text = '{{"id":"a","instrumentId":"X","traderId":1,"entityId":{},"qty":{},"price":1,"side":"{}"}}'
+    rows = [{"msg_offset": n, "received_at": dt.datetime(2025, 3, d, tzinfo=dt.timezone.utc), "value": text.format(e, q, s)} for n, e, q, s, d in asked]
+    rows.append({"msg_offset": 10, "received_at": rows[0]["received_at"], "value": "PING"})
+    # For each request, the latest earlier one of another entity on the other side, up to seven days older.
+    expected = [
+        (n, *max((m, f, min(q, p)) for m, f, p, t, c in asked if m < n and f != e and {s, t} == {"B", "S"} and 0 <= d - c <= 7))
+        for n, e, q, s, d in asked
+        if any(m < n and f != e and {s, t} == {"B", "S"} and 0 <= d - c <= 7 for m, f, _, t, c in asked)
+    ]
+    assert len(expected) >= 4
+    folder = os.path.join(scratch, "rfq_messages.parquet")
+    os.makedirs(folder)
+    for part in range(0, len(rows), 3):
+        pq.write_table(pa.Table.from_pylist(rows[part : part + 3]), os.path.join(folder, f"part-{part:02d}.parquet"))
+        found = jobs.stream_opposite_rfqs(spark, scratch, f"{scratch}/out")
+    assert _rows(found) == expected
+    assert _rows(jobs.stream_opposite_rfqs(spark, scratch)) == expected
+    assert [r["value"] for r in read_rejects(spark, f"{scratch}/out").collect()] == ["PING"]
+
+
 def test_live_archive_stream_equals_batch(spark, small_dir, scratch):
     data = os.path.join(scratch, "data")
     for path, part in _split_messages(small_dir, data, 3):
