@@ -55,24 +55,35 @@ def licence_choices(expression: str) -> list[frozenset[str]] | None:
     bsd)`` gives two choices: {mit} and {gpl-2.0, bsd}. An expression whose
     choices multiply beyond ``MOST_CHOICES`` raises an OverflowError.
     """
-    operands: list[list[frozenset[str]]] = []
+    # A single choice is a set that grows; several are the keys of a dict.
+    operands: list[set[str] | dict[frozenset[str], None]] = []
     operators: list[str] = []
 
+    def choices(operand: set[str] | dict[frozenset[str], None]) -> dict[frozenset[str], None]:
+        return {frozenset(operand): None} if isinstance(operand, set) else operand
+
     def reduce() -> bool:
         operator = operators.pop()
         if operator == "(" or len(operands) < 2:
             return False
         right, left = operands.pop(), operands.pop()
-        if operator == "or":
-            operands.append(list(dict.fromkeys(left + right)))
-        elif operator == "and":
+        single = isinstance(left, set) and isinstance(right, set)
+        if operator == "with":
+            if not single or len(left) != 1 or len(right) != 1:
+                return False
+            operands.append({f"{min(left)} with {min(right)}"})
+            return True
+        if operator == "or" or not single:
+            left, right = choices(left), choices(right)
+        if operator == "and" and not single:
             if len(left) * len(right) > MOST_CHOICES:
                 raise OverflowError("too many choices to list")
-            operands.append(list(dict.fromkeys(a | b for a in left for b in right)))
-        elif len(left) == len(right) == 1 and len(left[0]) == len(right[0]) == 1:
-            operands.append([frozenset({f"{min(left[0])} with {min(right[0])}"})])
+            operands.append(dict.fromkeys(a | b for a in left for b in right))
         else:
-            return False
+            # The smaller side joins the larger, so that long expressions take little time.
+            small, large = sorted((right, left), key=len)
+            large.update(small)
+            operands.append(large)
         return True
 
     operand_next = True
@@ -96,12 +107,12 @@ def licence_choices(expression: str) -> list[frozenset[str]] | None:
         elif token == "(":
             operators.append(token)
         else:
-            operands.append([frozenset({token})])
+            operands.append({token})
             operand_next = False
     while operators:
         if not reduce():
             return None
-    return operands[0] if len(operands) == 1 and not operand_next else None
+    return list(choices(operands[0])) if len(operands) == 1 and not operand_next else None
 
 
 def leading_expression(line: str) -> str:
@@ -173,10 +184,15 @@ def scan_licences(docs: DataFrame, text: str = "text", keep: list[str] | None =
             words = document.encode("utf-8", "surrogatepass").translate(_WORDS).split()
             joined = b" %b " % b" ".join(words)
             places, base, found, score, choices = [], set(), set(), 0.0, ""
+            counted = before = 0
             if b" licens" in joined or b" commons " in joined or b" public " in joined or b" granted " in joined or b" reserved " in joined or b" redistribution " in joined:
                 for end, phrase in automaton.iter(joined.decode("latin-1")):
                     if phrase in BASE_PHRASES:
-                        places.append(joined.count(b" ", 0, end - len(phrase) - 1))
+                        # These phrases end in their only "license", so each starts behind the one before.
+                        start = end - len(phrase) - 1
+                        before += joined.count(b" ", counted, start)
+                        counted = start
+                        places.append(before)
                         base.add(BASE_PHRASES[phrase])
                         score = max(score, BASE_SCORE)
                     if phrase in NOTICES:

@@ -18,13 +18,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 4096
-#: Candidate rows are spread over so many copies of the queries' blocks at most.
-SPREAD = 64
-_PACKED = "width int, spread int, ids binary, vectors binary"
+#: The most candidates and the most queries that one task compares, about. Either side
+#: is sent once for each share of the other.
+SHARE_ROWS, SHARE_QUERIES = 1 << 20, 1 << 19
+#: Candidates are dealt to at least so many shares, to keep a small cluster busy.
+FEWEST_SHARES = 64
+_PACKED = "width int, share int, ids binary, vectors binary"
 
 
-def _packed(vectors: DataFrame, key: str, vector: str, query: bool) -> DataFrame:
-    """Blocks of usable vectors of one width: ids and float rows as bytes."""
+def _packed(vectors: DataFrame, key: str, vector: str, shares: int) -> DataFrame:
+    """Blocks of usable vectors of one width, dealt to shares: ids and float rows as bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[int, list] = {}
@@ -34,7 +37,7 @@ def _packed(vectors: DataFrame, key: str, vector: str, query: bool) -> DataFrame
             nonlocal blocks
             ids, rows = zip(*waiting.pop(width), strict=True)
             blocks += 1
-            data = [[width], [blocks * 31 + int(ids[0]) % SPREAD], [np.array(ids, np.int64).tobytes()], [np.stack(rows).tobytes()]]
+            data = [[width], [(blocks * 31 + int(ids[0])) % shares], [np.array(ids, np.int64).tobytes()], [np.stack(rows).tobytes()]]
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(data, (pa.int32(), pa.int32(), pa.binary(), pa.binary()), strict=True)], names=["width", "spread", "ids", "vectors"])
 
         for batch in batches:
@@ -50,12 +53,7 @@ def _packed(vectors: DataFrame, key: str, vector: str, query: bool) -> DataFrame
         for width in list(waiting):
             yield block(width)
 
-    packed = vectors.select(F.col(key).cast("long"), vector).mapInArrow(run, _PACKED)
-    if query:
-        return packed.withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))).select(
-            "width", "spread", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")
-        )
-    return packed.withColumn("spread", F.pmod("spread", F.lit(SPREAD)))
+    return vectors.select(F.col(key).cast("long"), vector).mapInArrow(run, _PACKED)
 
 
 class _Quantised:
@@ -118,9 +116,14 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, key: str = "vec_id",
                 columns = [np.repeat(np.frombuffer(asked, np.int64), sizes), np.concatenate([i for _, i in found]), np.concatenate([d for d, _ in found])]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", key, "score"])
 
-    blocks = _packed(vectors, key, vector, False)
-    asked = _packed(vectors.where(queries), key, vector, True)
-    pairs = blocks.join(asked, ["width", "spread"]).select("width", "query_ids", "queries", "ids", "vectors")
+    n_rows, n_queries = vectors.agg(F.count(F.lit(1)), F.count_if(queries)).first()
+    row_shares, query_shares = max(FEWEST_SHARES, -(-n_rows // SHARE_ROWS)), max(1, -(-n_queries // SHARE_QUERIES))
+    each = lambda shares: F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))
+    blocks = _packed(vectors, key, vector, row_shares).withColumnRenamed("share", "row_share").withColumn("query_share", each(query_shares))
+    asked = _packed(vectors.where(queries), key, vector, query_shares).select(
+        "width", F.col("share").alias("query_share"), each(row_shares).alias("row_share"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")
+    )
+    pairs = blocks.join(asked, ["width", "row_share", "query_share"]).select("width", "query_ids", "queries", "ids", "vectors")
     found = pairs.mapInArrow(run, f"query_id long, {key} long, score double")
     order = Window.partitionBy("query_id").orderBy("score", key)
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", key, "score")

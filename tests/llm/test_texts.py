@@ -86,6 +86,16 @@ def test_long_licence_expressions_are_read_whole(spark):
     assert [rows[i]["choices"] for i in range(4)] == [" | ".join(names), " + ".join(names), pairs.lower(), "mit"]
 
 
+def test_licence_scans_take_time_by_length(spark):
+    many = " and ".join(f"l{i}" for i in range(30_000))
+    assert licence_choices(many) == [frozenset(many.split(" and "))]
+    assert len(licence_choices(many.replace("and", "or"))) == 30_000
+    assert licence_choices("(a or b) and c and d") == [frozenset("acd"), frozenset("bcd")]
+    # A made-up text of 100,000 notices.
+    found = scan_licences(spark.createDataFrame([("a mit license " * 100_000,)], "text string")).first()
+    assert (found["n_words"], found["n_base"], found["first_word"], found["last_word"]) == (300_000, 100_000, 1, 299_998)
+
+
 def test_encoder_equals_the_library_and_splices_chunks(tokenizer):
     encoder, pick = TextEncoder(*read_tokenizer(tokenizer)), random.Random(1)
     letters = ["a", "b", "Ab", " ", " ", "  ", "\n", "'s", "1", "é", "<|endoftext|>", "!", "\t", ".", "中", "\xa0", "　", " \n", "\U0001f600"]
