@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotesight.llm.frames import annotate, stored, texts
+from quotesight.llm.frames import annotate, column, stored, texts
 from quotesight.llm.labels import labelled_texts
 
 #: Insults looked for in any corpus, matched with one edit from five letters on.
@@ -36,8 +36,11 @@ WORD = re.compile(r"[^\W_]+")
 WORD_OR_QUOTE = re.compile(rf"[^\W_]+|[{QUOTES}]")
 
 TRAINING_ROWS = 20_000
-#: Word stems learned from labelled texts: letters, least toxic documents, and how many are kept.
-STEM_LETTERS, STEM_SUPPORT, STEMS = range(3, 9), 5, 2_000
+#: Words and word stems are learned from labelled texts if at least SUPPORT toxic ones hold them and the
+#: logarithm of how much likelier they are there than in clean ones is above these limits.
+SUPPORT, WORD_ODDS, STEM_ODDS = 5, 3.5, 1.5
+#: Letters of a learned word, at least, and of a stem.
+WORD_LETTERS, STEM_LETTERS = 5, range(3, 9)
 WINDOW = 50
 KNOWN_WORDS = 500_000
 
@@ -156,11 +159,14 @@ class ToxicityFeatures:
         return [np.log1p(v) for v in (sums["exact"], sums["misspelled"], sums["stem"], 100 * total / len(words), window, quoted)]
 
 
-def _count_stems(known: DataFrame) -> DataFrame:
-    """Labelled documents of each class that hold a word with each beginning, and each near miss of a term."""
+def _count_documents(known: DataFrame, start: Callable[[], Callable[[set[str]], Iterable[str]]]) -> DataFrame:
+    """In how many toxic and clean documents each ``term`` occurs, and all of them under the empty one.
+
+    ``start`` runs once per task and returns what finds the terms among a text's words.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, counts = LexiconAutomaton(dict.fromkeys(TERMS, 1.0), {}), (Counter(), Counter())
+        find, counts = start(), (Counter(), Counter())
 
         def flush() -> pa.RecordBatch:
             rows = [(term, label, n) for label in (0, 1) for term, n in counts[label].items()]
@@ -168,10 +174,8 @@ def _count_stems(known: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_pylist([dict(zip(("term", "label", "n"), r, strict=True)) for r in rows], schema=pa.schema({"term": pa.string(), "label": pa.int32(), "n": pa.int64()}))
 
         for batch in batches:
-            for text, label in zip(texts(batch, "text"), batch.column(batch.schema.get_field_index("label")).to_pylist(), strict=True):
-                words = set(WORD.findall(text.lower()))
-                counts[label].update({w[:k] for w in words for k in STEM_LETTERS if len(w) >= k})
-                counts[label].update("=" + w for w in words if (hit := automaton.match(w)) and hit[0] == "misspelled")
+            for text, label in zip(texts(batch, "text"), column(batch, "label").to_pylist(), strict=True):
+                counts[label].update(find(set(WORD.findall(text.lower()))))
                 counts[label][""] += 1
                 if len(counts[0]) + len(counts[1]) > KNOWN_WORDS:
                     yield flush()
@@ -183,31 +187,54 @@ def _count_stems(known: DataFrame) -> DataFrame:
     )
 
 
+def _words_and_stems() -> Callable[[set[str]], Iterable[str]]:
+    return lambda words: {w[:k] for w in words for k in STEM_LETTERS if len(w) >= k}.union("=" + w for w in words if len(w) >= WORD_LETTERS)
+
+
+def _learn_terms(known: DataFrame) -> tuple[dict[str, float], dict[str, float]] | None:
+    """Words to look for, known insults included, and stems; nothing without labels of both classes."""
+    counted = stored(_count_documents(known, _words_and_stems), "toxicity_words")
+    totals = counted.where("term = ''").first()
+    if not totals or not totals["toxic"] or not totals["clean"]:
+        return None
+    odds = F.log((F.col("toxic") / totals["toxic"]) / ((F.col("clean") + 1.0) / totals["clean"]))
+    least = F.when(F.col("term").startswith("="), WORD_ODDS).otherwise(STEM_ODDS)
+    learned = counted.where((F.col("term") != "") & (F.col("toxic") >= SUPPORT)).withColumn("odds", odds).where(F.col("odds") > least)
+    found = {r["term"]: r["odds"] for r in learned.collect()}
+    terms = dict.fromkeys([*TERMS, *sorted(w[1:] for w in found if w[0] == "=")], 1.0)
+    # A stem never counts where a shorter one weighs as much.
+    stems = {w: o for w, o in sorted(found.items()) if w[0] != "=" and all(found.get(w[:k], 0.0) < o for k in range(STEM_LETTERS[0], len(w)))}
+    return terms, stems
+
+
+def _ordinary_words(known: DataFrame, terms: dict[str, float]) -> frozenset[str]:
+    """Words one edit away from a term that mostly stand in clean documents."""
+
+    def start() -> Callable[[set[str]], Iterable[str]]:
+        automaton = LexiconAutomaton(terms, {})
+        return lambda words: [w for w in words if (hit := automaton.match(w)) and hit[0] == "misspelled"]
+
+    common = _count_documents(known, start).where("term != '' and clean >= 3 and clean > toxic")
+    return frozenset(r["term"] for r in common.select("term").collect())
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text", rows: int = TRAINING_ROWS
 ) -> tuple:
-    """Learn stems and weights from at most ``rows`` labelled documents that aren't held out.
+    """Learn words, stems and weights from at most ``rows`` labelled documents that aren't held out.
 
-    Without labels of both classes the weights are set so that one clear insult
-    in a short text is toxic.
+    Learned words are matched like the known insults, misspelled ones included.
+    Without labels of both classes only the known ones count, with weights that
+    make a short text with one clear insult toxic.
     """
     known = stored(labelled_texts(docs, labels, label, rows, key, text), "toxicity_sample")
-    counted = stored(_count_stems(known), "toxicity_stems")
-    totals = counted.where("term = ''").first()
-    toxic, clean = (totals["toxic"], totals["clean"]) if totals else (0, 0)
-    default = np.array([-2.0, 3.0, 2.0, 0.0, 0.5, 1.0, -1.0])
-    if not toxic or not clean:
-        return {}, frozenset(), default
-    odds = F.log((F.col("toxic") / toxic) / ((F.col("clean") + 1.0) / clean))
-    learned = (
-        counted.where(f"term != '' and term not like '=%' and toxic >= {STEM_SUPPORT}").withColumn("odds", odds)
-        .where("odds > 1.5").orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "term").limit(STEMS)
-    )
-    stems = {r["term"]: float(r["odds"]) for r in learned.collect()}
-    ordinary = frozenset(r["term"][1:] for r in counted.where("term like '=%' and clean >= 3 and clean > toxic").orderBy(F.desc("clean"), "term").limit(STEMS).collect())
-    rows_ = _features(known, stems, ordinary, "text", ["label"]).select("label", "x").collect()
+    learned = _learn_terms(known)
+    if not learned:
+        return dict.fromkeys(TERMS, 1.0), {}, frozenset(), np.array([-2.0, 3.0, 2.0, 0.0, 0.5, 1.0, -1.0])
+    lexicon = (*learned, _ordinary_words(known, learned[0]))
+    rows_ = _features(known, lexicon, "text", ["label"]).select("label", "x").collect()
     x, y = np.array([r["x"] for r in rows_]), np.array([r["label"] for r in rows_], dtype=float)
-    return stems, ordinary, _logistic(x, y)
+    return *lexicon, _logistic(x, y)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
@@ -222,9 +249,9 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
     return weights
 
 
-def _features(docs: DataFrame, stems: dict, ordinary: frozenset, text: str, keep: list[str] | None) -> DataFrame:
+def _features(docs: DataFrame, lexicon: tuple, text: str, keep: list[str] | None) -> DataFrame:
     def start():
-        features = ToxicityFeatures(dict.fromkeys(TERMS, 1.0), stems, ordinary)
+        features = ToxicityFeatures(*lexicon)
         return lambda batch: [pa.array([features.of(t) for t in texts(batch, text)], pa.list_(pa.float64()))]
 
     return annotate(docs, start, [T.StructField("x", T.ArrayType(T.DoubleType()))], keep)
@@ -236,10 +263,10 @@ def score_toxicity(docs: DataFrame, model: tuple, text: str = "text", keep: list
     Null and empty texts get the score of a text without hits. An existing
     column named ``score`` is replaced.
     """
-    stems, ordinary, weights = model
+    *lexicon, weights = model
 
     def start():
-        features = ToxicityFeatures(dict.fromkeys(TERMS, 1.0), stems, ordinary)
+        features = ToxicityFeatures(*lexicon)
 
         def compute(batch: pa.RecordBatch) -> list:
             x = np.array([features.of(t) for t in texts(batch, text)])

@@ -67,6 +67,17 @@ def test_classifiers_hold_on_held_out_documents(spark, data_root):
         assert right >= least
 
 
+def test_learned_words_are_found_misspelled(spark):
+    # Made-up words: "grobnak" marks toxic texts, "grobnek" is a harmless word next to it.
+    texts = [(i, "you grobnak of the hills" if i % 2 else "a grobnek on the hills") for i in range(200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    model = fit_toxicity(docs, spark.createDataFrame([(i, i % 2) for i, _ in texts], "doc_id long, toxic int"))
+    assert "grobnak" in model[0] and "grobnek" in model[2]
+    new = spark.createDataFrame([(0, "some gropnak spoke"), (1, "some grobnek spoke"), (2, "some hills spoke")], "doc_id long, text string")
+    misspelled, harmless, clean = [r["score"] for r in score_toxicity(new, model).orderBy("doc_id").collect()]
+    assert misspelled > clean == harmless
+
+
 def test_classifiers_score_odd_rows_with_and_without_labels(spark, odd_docs, no_docs):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     some = spark.createDataFrame([(i, i % 2, i % 2) for i in range(10)] + [(None, 1, None)], "doc_id long, quality int, toxic int")
