@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotesight.functions.sides import trimmed
 from quotesight.operators.enrich import decorate
+from quotesight.operators.fill_probability import ACTIVITY, fit_fill_model, recent_activity, score_fills
 from quotesight.operators.market_price import markouts, suspect_prices
 from quotesight.operators.metrics import (
     DAYS_365_AGO,
@@ -30,6 +31,8 @@ from quotesight.sources.trades import classify_trade_lines
 LIMIT_BP = 300.0
 #: Trades priced further than this from their instrument's usual price are suspect, in percent.
 LIMIT_PCT = 10.0
+#: RFQs before this date teach how likely later ones are to be filled.
+SPLIT = date(2025, 1, 1)
 
 # Statistics of any aggregate, next to the built-in average price.
 MARKET_METRICS = (
@@ -189,6 +192,23 @@ def rfq_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("msg_offset", "arrivalPrice", "dayPrice", "weekPrice", "dayMarkoutBp", "weekMarkoutBp")
 
 
+def rfq_fill_probability(spark: SparkSession, data_dir: str, split: date = SPLIT) -> DataFrame:
+    """How likely each RFQ from ``split`` on is to lead to a trade, learned from
+    the outcome of those before, so that promising ones are answered first."""
+    path = job_dir(spark, "rfq_fill_probability")
+    trades = tables.trades(spark, data_dir)
+    active = recent_activity(tables.rfqs(spark, data_dir), trades, tables.as_of_range(spark, data_dir))
+    # Stored once: fitting reads it many times.
+    active.write.parquet(f"{path}/activity")
+    active = spark.read.schema(active.schema).parquet(f"{path}/activity")
+    links = spark.read.parquet(tables.table_path(data_dir, "rfq_executions")).select("rfq_id", F.col("trade_report_id").alias("TradeReportId"))
+    fills = links.join(trades.select("TradeReportId"), "TradeReportId", "left_semi").select(F.col("rfq_id").alias("id")).dropna().distinct()
+    earlier = active.where(F.col("asOf") < F.lit(split)).join(fills.withColumn("_fill", F.lit(True)), "id", "left").withColumn("filled", F.col("_fill").isNotNull())
+    earlier.select("filled", *[m.name for m in ACTIVITY]).write.parquet(f"{path}/outcomes")
+    fit_fill_model(spark.read.parquet(f"{path}/outcomes"), f"{path}/model")
+    return score_fills(active.where(F.col("asOf") >= F.lit(split)), f"{path}/model").select("msg_offset", "asOf", "fillProbability")
+
+
 def suspect_trade_prices(spark: SparkSession, data_dir: str, limit_pct: float = LIMIT_PCT) -> DataFrame:
     """Trades priced far from what is usual for their instrument, with how many
     RFQs' average price each distorts: what to correct first."""
