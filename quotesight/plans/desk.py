@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quotesight.functions.sides import trimmed
 from quotesight.operators.enrich import decorate
 from quotesight.operators.fill_probability import ACTIVITY, fit_fill_model, recent_activity, score_fills
+from quotesight.operators.largest_entities import largest_entities
 from quotesight.operators.market_price import markouts, suspect_prices
 from quotesight.operators.metrics import (
     DAYS_365_AGO,
@@ -164,21 +165,14 @@ def likely_counterparties(spark: SparkSession, data_dir: str, top: int = 10) ->
     asked for, so that each RFQ can leave out its own.
     """
     opposite = F.when(F.col("side") == "B", "2").when(F.col("side") == "S", "1")
-    asked = tables.rfqs(spark, data_dir).select("msg_offset", F.col("isin").alias("SecurityID"), "asOf", F.col("entityId").alias("_own"), opposite.alias("_side"))
-    trades = tables.trades(spark, data_dir).dropna(subset=["EntityId", "LastQty"])
-    days = tables.as_of_range(spark, data_dir)
-    if days is not None:
-        trades = trades.where(F.col("TradeDate").between(days[0] - timedelta(days=365), days[1]))
-    daily = trades.groupBy("SecurityID", trimmed(F.col("Side")).alias("_side"), "EntityId", "TradeDate").agg(F.sum("LastQty").alias("_quantity"))
-    key = ["SecurityID", "_side", "asOf"]
-    volumes = (
-        asked.select(*key).distinct().join(daily, ["SecurityID", "_side"])
-        .where(F.col("TradeDate").between(F.date_sub("asOf", 365), F.col("asOf")))
-        .groupBy(*key, "EntityId").agg(F.sum("_quantity").alias("volume"), F.max("TradeDate").alias("lastTradeDate")).where("volume > 0")
-    )
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("volume"), "EntityId"))
-    largest = volumes.withColumn("_place", place).where(F.col("_place") <= top + 1)
-    ranked = largest.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("_place", "EntityId", "volume", "lastTradeDate"))).alias("_ranked"))
+    rfqs = tables.stored_rfqs(spark, data_dir, "likely_counterparties")
+    asked = rfqs.select("msg_offset", F.col("isin").alias("SecurityID"), "asOf", F.col("entityId").alias("_own"), opposite.alias("side"))
+    first, last = tables.as_of_range(spark, data_dir) or (SPLIT, SPLIT)
+    trades = tables.trades(spark, data_dir).withColumn("side", trimmed(F.col("Side"))).dropna(subset=["SecurityID", "EntityId", "LastQty"])
+    trades = trades.where(F.col("side").isin("1", "2") & F.col("TradeDate").between(first - timedelta(days=365), last))
+    key = ["SecurityID", "side", "asOf"]
+    largest = largest_entities(asked, trades, top + 1, first, last)
+    ranked = largest.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("place", "EntityId", "volume", "lastTradeDate"))).alias("_ranked"))
     others = F.slice(F.filter("_ranked", lambda entity: entity["EntityId"] != F.col("_own")), 1, top)
     called = asked.join(ranked, key).select("msg_offset", F.posexplode(others).alias("_at", "_entity"))
     return called.select("msg_offset", (F.col("_at") + 1).alias("rank"), "_entity.EntityId", "_entity.volume", "_entity.lastTradeDate")

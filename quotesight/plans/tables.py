@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotesight.functions.dates import utc_date
+from quotesight.session import job_dir
 from quotesight.sources.rfqs import read_rfq_messages, split_messages
 from quotesight.sources.static import load_counterparties, load_instruments, read_lines
 from quotesight.sources.trades import read_trade_reports
@@ -35,6 +36,13 @@ def rfqs(spark: SparkSession, data_dir: str) -> DataFrame:
     return good
 
 
+def stored_rfqs(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Valid RFQs, parsed once and kept in a new folder of ``job``, for jobs that read them several times."""
+    path, parsed = job_dir(spark, job), rfqs(spark, data_dir)
+    parsed.write.parquet(f"{path}/rfqs")
+    return spark.read.schema(parsed.schema).parquet(f"{path}/rfqs")
+
+
 def as_of_range(spark: SparkSession, data_dir: str) -> tuple | None:
     """First and last UTC date of arrival in the message table; None if it has none.
 
