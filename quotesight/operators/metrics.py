@@ -44,23 +44,25 @@ class Bound:
     ``lookback_days`` is the most days the date can lie before asOf (0 for
     asOf itself or later, None when unknown or unbounded), and ``fixed`` the
     date itself if it is the same for every asOf; they let a run with known
-    as-of dates skip trades no window can reach.
+    as-of dates skip trades no window can reach. ``steady`` says that the date
+    always lies exactly ``lookback_days`` before asOf.
     """
 
     name: str
     date: Callable[[Column], Column]
     lookback_days: int | None = None
     fixed: str | None = None
+    steady: bool = False
 
 
-AS_OF = Bound("asOf", lambda d: d, 0)
+AS_OF = Bound("asOf", lambda d: d, 0, steady=True)
 UNBOUNDED = Bound("unbounded", lambda d: dates.far_future(), None)
 DAY_AFTER = Bound("dayAfter", lambda d: F.date_add(d, 1), 0)
-WEEK_AGO = Bound("weekAgo", dates.week_ago, 7)
-SIX_DAYS_AGO = Bound("sixDaysAgo", lambda d: F.date_sub(d, 6), 6)
+WEEK_AGO = Bound("weekAgo", dates.week_ago, 7, steady=True)
+SIX_DAYS_AGO = Bound("sixDaysAgo", lambda d: F.date_sub(d, 6), 6, steady=True)
 MONTH_AGO = Bound("monthAgo", dates.month_ago, 31)
 DAY_AFTER_YEAR_AGO = Bound("dayAfterYearAgo", lambda d: F.date_add(dates.year_ago(d), 1), 366)
-DAYS_365_AGO = Bound("days365Ago", dates.days_365_ago, 365)
+DAYS_365_AGO = Bound("days365Ago", dates.days_365_ago, 365, steady=True)
 MONTH_START = Bound("monthStart", dates.month_start, 30)
 YEAR_START = Bound("yearStart", dates.year_start, 365)
 # The legacy liquidity window: a text comparison with a malformed month made
@@ -185,8 +187,8 @@ class WindowMetric:
     Where ``daily`` names aggregates of one day's trades, each key is first
     reduced to a row per day and ``aggregate`` combines those columns instead;
     that suits sums, extremes and long windows. ``merge`` names the aggregate that
-    merges each of these columns over several days, if there is one; a long window
-    is then read from a few blocks of days. ``start`` None means no lower
+    merges each of these columns over several days, if there is one; a window is
+    then read from running values or a few blocks of days. ``start`` None means no lower
     bound and needs ``daily``. ``default`` stands where no trade matches or the
     aggregate is null.
     """

@@ -9,8 +9,10 @@ of its own window. A pair's group holds at most one entry per distinct price
 in its window, so its state is bounded by the price grid, not by the number
 of trades on a hot instrument.
 
-Values that can be merged, such as a maximum, are also kept for blocks of 2, 4,
-8 ... days, and a long window is put together from the few blocks that fill it.
+Values that can be merged, such as a maximum, need no expansion: where every
+window has the same length, one frame slides over the days of each key. Else they
+are also kept for blocks of 2, 4, 8 ... days, and a long window is put together
+from the few blocks that fill it.
 """
 
 from __future__ import annotations
@@ -131,20 +133,24 @@ def _filled_by_blocks(days: DataFrame, asked: DataFrame, metric: WindowMetric) -
     return spans.select(*keys, "asOf", "_size", taken.alias("_block")).join(blocks, [*keys, "_size", "_block"])
 
 
-def _all_up_to(days: DataFrame, asked: DataFrame, metric: WindowMetric) -> DataFrame:
-    """For each asked (keys, asOf), the merged values of all days up to the window's end."""
+def _merged_so_far(days: DataFrame, asked: DataFrame, metric: WindowMetric) -> DataFrame:
+    """For each asked (keys, asOf), the merged values of the days of its window.
+
+    Days and asked dates are sorted together by key, so each day is shuffled once,
+    however long the window. It has no first date, or the same length for all.
+    """
     keys = metric.scope.trade_keys
     both = days.unionByName(asked.select(*keys, "asOf", metric.end.date(F.col("asOf")).alias("TradeDate")), allowMissingColumns=True)
-    # Days come before the dates asked for, whose asOf isn't null.
-    so_far = Window.partitionBy(*keys).orderBy("TradeDate", F.col("asOf").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    merged = [merge(name).over(so_far).alias(name) for name, merge in metric.merge.items()]
-    return both.select(*keys, "asOf", F.count_if(F.col("asOf").isNull()).over(so_far).alias("_days"), *merged).where("asOf is not null and _days > 0")
+    before = Window.unboundedPreceding if metric.start is None else metric.end.lookback_days - metric.start.lookback_days
+    inside = Window.partitionBy(*keys).orderBy(F.unix_date("TradeDate")).rangeBetween(before, Window.currentRow)
+    merged = [merge(name).over(inside).alias(name) for name, merge in metric.merge.items()]
+    return both.select(*keys, "asOf", F.count_if(F.col("asOf").isNull()).over(inside).alias("_days"), *merged).where("asOf is not null and _days > 0")
 
 
 def attach_window_metrics(rfqs: DataFrame, trades: DataFrame, metrics: list[WindowMetric]) -> DataFrame:
     """Add each metric, computed from the trades of every RFQ's own window.
 
-    Metrics with daily aggregates join at most one row per key and day, or one
+    Metrics with daily aggregates read at most one row per key and day, or one
     per block of days if these can be merged; others join the trades on key and
     date, a row per date of the window.
     """
@@ -156,7 +162,8 @@ def attach_window_metrics(rfqs: DataFrame, trades: DataFrame, metrics: list[Wind
             days = rows.groupBy(*keys, "TradeDate").agg(*[value().alias(name) for name, value in m.daily.items()])
         if m.merge and m.end.lookback_days is not None:
             asked = rfqs.select(*[F.col(r).alias(t) for r, t in zip(m.scope.rfq_keys, keys)], "asOf").dropna().distinct()
-            matched = (_all_up_to if m.start is None else _filled_by_blocks)(days, asked, m)
+            running = m.start is None or (m.start.steady and m.end.steady)
+            matched = (_merged_so_far if running else _filled_by_blocks)(days, asked, m)
         elif m.daily:
             asked = rfqs.select(*[F.col(r).alias(f"_{t}") for r, t in zip(m.scope.rfq_keys, keys)], "asOf").distinct()
             inside = F.col("TradeDate") <= m.end.date(F.col("asOf"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotesight.functions.sides import trimmed
@@ -62,7 +62,8 @@ def decorate_rfqs_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     weighted by quantity; traders and median quantity of the month; the
     entity's largest trade of the year; and the trader's last trade date."""
     metrics = [metric_by_name("averageTradedPrice"), *MARKET_METRICS]
-    out = decorate(tables.rfqs(spark, data_dir), tables.trades(spark, data_dir), as_of_range=tables.as_of_range(spark, data_dir), metrics=metrics)
+    rfqs = tables.stored_rfqs(spark, data_dir, "decorate_rfqs_custom")
+    out = decorate(rfqs, tables.trades(spark, data_dir), as_of_range=tables.as_of_range(spark, data_dir), metrics=metrics)
     return out.select("msg_offset", "asOf", *[m.name for m in metrics])
 
 

@@ -168,3 +168,20 @@ def test_sketches_stay_within_their_bounds(spark):
             if n < 100:
                 assert got == prices[exact_rank - 1]
         assert r.p05 <= r.p50 <= r.p95
+
+
+def test_long_window_shuffles_each_day_once(spark, capsys):
+    """A greatest value of the past year reads one row per key and day, not one per block of days."""
+    trades, rows = _random_archive(spark)
+    rfqs, wanted = _rfqs(spark)
+    largest = WindowMetric(
+        "largest", TRADER_INSTRUMENT, DAYS_365_AGO, lambda: F.max("_largest"), dtype="long",
+        daily={"_largest": lambda: F.max("LastQty")}, merge={"_largest": F.max},
+    )
+    out = decorate(rfqs, trades, metrics=[largest])
+    out.explain()
+    assert "Generate" not in capsys.readouterr().out
+    got = {r["msg_offset"]: r["largest"] for r in out.collect()}
+    for offset, _, isin, trader, _, _, _, _, day in wanted:
+        inside = [r[7] for r in rows if r[0] == trader and r[5] == isin and day - dt.timedelta(days=365) <= r[8] <= day and r[7] is not None]
+        assert got[offset] == max(inside, default=None)
