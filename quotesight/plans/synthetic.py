@@ -47,8 +47,8 @@ def generate_trades(
 
 
 def write_and_reload(spark: SparkSession, trades: DataFrame, path: str) -> DataFrame:
-    """Write trades as sorted JSON lines under ``path`` and load them back."""
-    write_json_lines(trades, path)
+    """Write trades as sorted JSON lines, compressed, under ``path`` and load them back."""
+    write_json_lines(trades, path, compression="gzip")
     loaded = read_trade_files(spark, path)
     return loaded.trades.drop("file_name")
 

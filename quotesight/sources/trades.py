@@ -116,14 +116,15 @@ def trade_count(trades: DataFrame) -> DataFrame:
     return trades.agg(F.count(F.lit(1)).alias("trade_count"))
 
 
-def write_trades(trades: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_trades(trades: DataFrame, path: str, mode: str = "errorifexists", compression: str = "none") -> None:
     """Write trades as JSON lines in ascending TransactTime order.
 
     The global sort range-partitions the rows, so part files taken in name
     order hold ascending TransactTime text. A hash of the whole row breaks
     ties, which lets a heavily repeated TransactTime spread over several
     files instead of one. Nulls are written as explicit ``null`` so the
-    files read back as the same rows.
+    files read back as the same rows. Field names make up most of a line, so
+    a large archive is best written with ``compression="gzip"``.
     """
     tie = F.xxhash64(*[F.col(c) for c in TRADE_COLUMN_NAMES])
     (
@@ -132,5 +133,6 @@ def write_trades(trades: DataFrame, path: str, mode: str = "errorifexists") -> N
         .write.mode(mode)
         .option("dateFormat", DATE_FORMAT)
         .option("ignoreNullFields", "false")
+        .option("compression", compression)
         .json(path)
     )

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from quotesight.operators.generate import counterparty_instrument_pairs, generate_trades, generator_universe
+from quotesight.plans import synthetic, tables
 from quotesight.schemas import TRADE_COLUMN_NAMES
 from quotesight.sources.trades import read_trade_files, write_trades
 from tests.fixture_trades import trades_df
@@ -93,3 +94,13 @@ def test_end_instant_is_utc_whatever_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got.a == got.b == got.c == 1767225599000
     assert got.d == 1767225600000
+
+
+def test_reloaded_archive_is_stored_compressed(spark, small_dir, scratch):
+    trades = tables.trades(spark, small_dir)
+    path = f"{scratch}/compressed"
+    loaded = synthetic.write_and_reload(spark, trades, path)
+    assert loaded.exceptAll(trades).isEmpty() and trades.exceptAll(loaded).isEmpty()
+    write_trades(trades, f"{scratch}/plain")
+    size = lambda folder: sum(os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder))
+    assert size(path) * 3 < size(f"{scratch}/plain")
