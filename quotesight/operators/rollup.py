@@ -4,10 +4,9 @@ Every window statistic of the enrichment is a sum or a count over a scope key
 and a date range, so the archive is first reduced to one row per (entity,
 trader, instrument, trade date) holding the additive parts: row count,
 quantity sum, price sum and count, and each side's quantity sum and count.
-The reduction is a ``groupBy`` with map-side partial aggregation, so a key
-holding a large share of all trades is pre-aggregated inside every task before
-anything is shuffled. The rollup is bounded by keys times days, not by the
-number of trades.
+Few trades share all four, so the rows are dealt out by key before they are
+grouped: no task then holds more groups than its own share of them, however many
+rows it read. The rollup is bounded by keys times days, not by the number of trades.
 """
 
 from __future__ import annotations
@@ -94,6 +93,7 @@ def daily_rollup(
     accs = dict(accumulators or BUILTIN_ACCUMULATORS)
     return (
         trades.where(F.col("TradeDate").isNotNull())
+        .repartition(*keys, "TradeDate")
         .groupBy(*keys, "TradeDate")
         .agg(*[acc.aggregate().alias(name) for name, acc in accs.items()])
     )
@@ -101,7 +101,7 @@ def daily_rollup(
 
 def merged_rollup(parts: DataFrame) -> DataFrame:
     """One rollup from the rows of several made by ``daily_rollup``."""
-    return parts.groupBy(*ROLLUP_KEYS, "TradeDate").agg(*[F.sum(name).alias(name) for name in BUILTIN_ACCUMULATORS])
+    return parts.repartition(*ROLLUP_KEYS, "TradeDate").groupBy(*ROLLUP_KEYS, "TradeDate").agg(*[F.sum(name).alias(name) for name in BUILTIN_ACCUMULATORS])
 
 
 def daily_trade_rollup(trades: DataFrame) -> DataFrame:

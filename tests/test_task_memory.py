@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from quotesight.operators.rollup import daily_rollup
 from quotesight.operators.versions import current_reports
 from tests.fixture_trades import trades_df
 
@@ -15,3 +16,8 @@ def _plan(frame, capsys) -> str:
 def test_versions_are_compared_after_the_shuffle(spark, capsys):
     plan = _plan(current_reports(trades_df(spark, [])), capsys)
     assert plan.rindex("SortAggregate") < plan.index("REPARTITION_BY_COL")
+
+
+def test_days_are_rolled_up_after_the_shuffle(spark, capsys):
+    plan = _plan(daily_rollup(trades_df(spark, [])), capsys)
+    assert plan.rindex("Aggregate") < plan.index("REPARTITION_BY_COL")
