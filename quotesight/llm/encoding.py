@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import os
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,8 @@ _SPACE = r"\s\x0b\x1c-\x1f\x{85}\pZ"
 #: White space on both sides of a space, or a character outside Latin and common punctuation.
 _IRREGULAR = rf"[{_SPACE}] ([{_SPACE}]|$)|[^\x00-\x{{24f}}\x{{2010}}-\x{{2027}}\x{{20ac}}]"
 _OWN = rf"^([{_SPACE}]|$)"
-SLICE_BYTES = 8_000_000
+#: Text encoded at once. Every task of an executor holds several times as much while it encodes.
+SLICE_BYTES = 1_000_000
 
 
 def read_tokenizer(path: str) -> tuple[str, bytes]:
@@ -82,21 +84,30 @@ class TextEncoder:
 
             self.library = sentencepiece.SentencePieceProcessor(model_proto=content)
             return
-        from tokenizers import Tokenizer
-
-        self.library = Tokenizer.from_str(content.decode())
-        self.library.no_truncation()
-        self.library.no_padding()
-        self.library.encode_special_tokens = plain
+        # Read before the library loads, so that it reuses the memory this took.
         config = json.loads(content)
-        if ranks := _ranks(config):
+        added, ranks = config.get("added_tokens") or [], _ranks(config)
+        del config
+        self.content, self.plain = content, plain
+        if ranks:
             import tiktoken
 
-            self.special = {} if plain else {t["content"]: t["id"] for t in config.get("added_tokens") or []}
+            self.special = {} if plain else {t["content"]: t["id"] for t in added}
             self.fast = tiktoken.Encoding("file", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=self.special)
             self.after_space = np.zeros(max([*ranks.values(), *self.special.values()]) + 1, dtype=bool)
             self.after_space[[i for word, i in ranks.items() if word.startswith(b" ")]] = True
 
+    @cached_property
+    def library(self):
+        """The tokenizer's own library, loaded when a text first needs it."""
+        from tokenizers import Tokenizer
+
+        library = Tokenizer.from_str(self.content.decode())
+        library.no_truncation()
+        library.no_padding()
+        library.encode_special_tokens = self.plain
+        return library
+
     def starts(self, text: str) -> np.ndarray:
         """Position in ``text`` where each token starts."""
         if self.kind == "model":
