@@ -8,8 +8,8 @@ difference of two running totals along the trade date:
 
 1. every trade is emitted once per scope whose keys it carries (instrument;
    entity; entity and instrument; trader and instrument) and one
-   ``groupBy(scope, keys, date)`` rolls the archive up, with map-side
-   partial aggregation, in a single scan;
+   ``groupBy(scope, keys, date)`` rolls the archive up; for scopes of several
+   keys, only the trades whose keys some RFQ has are kept;
 2. RFQs are reduced to their distinct (entity, trader, instrument, asOf)
    combinations, and each distinct (scope, keys, asOf) becomes marker rows,
    one per window boundary: the last date counted, and the day before the
@@ -120,7 +120,9 @@ KEY_DIMENSIONS = (
     ("TraderId", "traderId", "_trader", "long", 0),
     ("SecurityID", "isin", "_isin", "string", ""),
 )
-SCOPE_COLUMNS = ("_scope", "_entity", "_trader", "_isin")
+# The instrument comes first, since sorts compare the first column most cheaply and
+# it tells most rows apart.
+SCOPE_COLUMNS = ("_isin", "_entity", "_trader", "_scope")
 
 
 def _quoted(name: str) -> str:
@@ -152,7 +154,31 @@ def _scope_key(scope: Scope, source: str) -> Column:
 def scoped_rows(df: DataFrame, scopes: list[Scope], source: str, *carry) -> DataFrame:
     """One row per input row and scope whose keys are all present."""
     exploded = F.explode(F.array(*[_scope_key(s, source) for s in scopes])).alias("_k")
-    return df.select(*carry, exploded).where(F.col("_k").isNotNull()).select(*carry, "_k.*")
+    return df.select(*carry, exploded).where(F.col("_k").isNotNull()).select(*carry, *[f"_k.{c}" for c in SCOPE_COLUMNS])
+
+
+def asked_rollup(
+    trades: DataFrame,
+    scopes: list[Scope],
+    accumulators: dict,
+    needs: Mapping[str, set],
+    combos: DataFrame,
+) -> DataFrame:
+    """Daily totals of every scope, for keys that some RFQ may ask about.
+
+    Few trades share two keys and a date, so a scope of several keys gains little
+    from adding them up first. Its trades are dealt out by key instead, and those
+    of a key that no RFQ has are dropped before they are summed.
+    """
+    parts = []
+    for several in (False, True):
+        some = [s for s in scopes if (len(s.trade_keys) > 1) == several]
+        if some:
+            read = {name: acc for name, acc in accumulators.items() if any(name in needs[s.name] for s in some)}
+            keys = scoped_rows(combos, some, "rfq").distinct() if several else None
+            part = scoped_rollup(trades, some, read, needs, keys)
+            parts.append(part if several else part.repartition(*SCOPE_COLUMNS))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
 
 
 def scoped_rollup(
@@ -160,6 +186,7 @@ def scoped_rollup(
     scopes: list[Scope],
     accumulators: dict,
     needs: Mapping[str, set] | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Daily totals of every scope in one aggregation.
 
@@ -168,12 +195,15 @@ def scoped_rollup(
     ``groupBy(scope, keys, date)`` with map-side partial aggregation sums
     them, so the archive is scanned once whatever the number of scopes.
     ``needs`` maps a scope name to the accumulators its metrics read; the
-    others are left empty for that scope instead of being summed.
+    others are left empty for that scope instead of being summed. ``only``
+    holds the scope keys to keep, if not all are wanted.
     """
     keys = [d[0] for d in KEY_DIMENSIONS if any(d[0] in sc.trade_keys for sc in scopes)]
     values = [acc.expr().alias(f"_v_{name}") for name, acc in accumulators.items()]
     computed = trades.where(F.col("TradeDate").isNotNull()).select(*keys, "TradeDate", *values)
     rows = scoped_rows(computed, scopes, "trade", "TradeDate", *[f"_v_{name}" for name in accumulators])
+    if only is not None:
+        rows = rows.join(only, list(SCOPE_COLUMNS), "left_semi")
 
     def value(name: str) -> Column:
         col = F.col(f"_v_{name}")
@@ -205,11 +235,13 @@ def scoped_metrics(rollup: DataFrame, combos: DataFrame, metrics: tuple[Metric,
     # A null asOf yields null marker dates that match nothing, so no filter is
     # needed here; leaving it out lets both readers of ``combos`` share one
     # exchange.
-    pairs = scoped_rows(combos, scopes, "rfq", "asOf").distinct()
+    # Dealt out by key like the rollup, the markers are made where they are used.
+    pairs = scoped_rows(combos, scopes, "rfq", "asOf").repartition(*SCOPE_COLUMNS).distinct()
     marker_sets = None
+    numbers = {role: i for i, role in enumerate(_markers(metrics))}
     for s in scopes:
         markers = _markers(by_scope[s.name])
-        arr = F.array(*[F.struct(F.lit(role).alias("role"), fn(F.col("asOf")).alias("TradeDate")) for role, fn in markers.items()])
+        arr = F.array(*[F.struct(F.lit(numbers[role]).alias("role"), fn(F.col("asOf")).alias("TradeDate")) for role, fn in markers.items()])
         marker_sets = (F.when(F.col("_scope") == s.name, arr) if marker_sets is None else marker_sets.when(F.col("_scope") == s.name, arr))
     marker_rows = pairs.select(*SCOPE_COLUMNS, "asOf", F.explode(marker_sets).alias("_m")).select(
         *SCOPE_COLUMNS, "asOf", "_m.role", "_m.TradeDate"
@@ -222,7 +254,7 @@ def scoped_metrics(rollup: DataFrame, combos: DataFrame, metrics: tuple[Metric,
     )
     needed = sorted({(role, a) for m in metrics for role in (_upper_role(m), _lower_role(m)) if role for a in m.sums})
     pivot = running.groupBy(*SCOPE_COLUMNS, "asOf").agg(
-        *[F.expr(f"max(CASE WHEN role = '{role}' THEN {_quoted(a)} END)").alias(f"{role}#{a}") for role, a in needed]
+        *[F.expr(f"max(CASE WHEN role = {numbers[role]} THEN {_quoted(a)} END)").alias(f"{role}#{a}") for role, a in needed]
     )
 
     acc_types = {f.name: total_type(f.dataType) for f in rollup.schema.fields if f.name in accs}
@@ -287,12 +319,15 @@ def store_archive(archive: DailyArchive, path: str, buckets: int) -> DailyArchiv
     return DailyArchive(dealt.sparkSession.read.schema(dealt.schema).parquet(path), archive.metrics, buckets)
 
 
-def prepare_archive(trades: DataFrame, metrics: tuple[Metric, ...]) -> DailyArchive:
-    """Roll the archive up once per scope; reuse it for many RFQ batches."""
+def prepare_archive(trades: DataFrame, metrics: tuple[Metric, ...], rfqs: DataFrame | None = None) -> DailyArchive:
+    """Roll the archive up once per scope; reuse it for many RFQ batches, or
+    for ``rfqs`` alone if these are given."""
     scopes = list(dict.fromkeys(m.scope for m in metrics))
     needs: dict = {}
     for m in metrics:
         needs.setdefault(m.scope.name, set()).update(m.sums)
+    if rfqs is not None:
+        return DailyArchive(asked_rollup(trades, scopes, accumulators_for(metrics), needs, rfqs.select(*COMBO_KEYS).distinct()), metrics)
     return DailyArchive(scoped_rollup(trades, scopes, accumulators_for(metrics), needs), metrics)
 
 
@@ -397,7 +432,7 @@ def decorate(
     out = dated
     if chosen:
         if archive is None:
-            archive = prepare_archive(reachable(chosen), chosen)
+            archive = prepare_archive(reachable(chosen), chosen, dated)
         elif archive.metrics != chosen:
             held: dict = {}
             for m in archive.metrics:

@@ -159,6 +159,9 @@ def attach_window_metrics(rfqs: DataFrame, trades: DataFrame, metrics: list[Wind
         keys = m.scope.trade_keys
         rows = trades.where(_key_filter(keys) & F.col("TradeDate").isNotNull())
         if m.daily:
+            if len(keys) > 1:
+                # Few trades share two keys, and many of these no RFQ asks about.
+                rows = rows.join(rfqs.select(*[F.col(r).alias(t) for r, t in zip(m.scope.rfq_keys, keys)]).dropna().distinct(), list(keys), "left_semi")
             days = rows.groupBy(*keys, "TradeDate").agg(*[value().alias(name) for name, value in m.daily.items()])
         if m.merge and m.end.lookback_days is not None:
             asked = rfqs.select(*[F.col(r).alias(t) for r, t in zip(m.scope.rfq_keys, keys)], "asOf").dropna().distinct()

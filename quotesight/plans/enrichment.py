@@ -163,7 +163,8 @@ NOTIONAL_WEEK = sum_metric(
 def custom_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """All built-in statistics plus a user-defined one (weekly notional per
     trader and instrument), computed in the same plan."""
-    return decorate(tables.rfqs(spark, data_dir), tables.trades(spark, data_dir), as_of_range=tables.as_of_range(spark, data_dir), extra_metrics=[NOTIONAL_WEEK])
+    rfqs = tables.stored_rfqs(spark, data_dir, "custom_metric")
+    return decorate(rfqs, tables.trades(spark, data_dir), as_of_range=tables.as_of_range(spark, data_dir), extra_metrics=[NOTIONAL_WEEK])
 
 
 def rfq_price_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
