@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quotesight.operators.enrich import COMBO_KEYS, SCOPE_COLUMNS, accumulators_for, decorate, scoped_rows
 from quotesight.operators.metrics import DEFAULT_METRICS, Metric
+from quotesight.session import job_dir
 
 
 def report_date(transact_time: Column) -> Column:
@@ -62,6 +63,10 @@ def late_restatements(rfqs: DataFrame, trades: DataFrame, as_of_range: tuple, me
     missing = _missing_totals(trades, metrics, *as_of_range)
     found = scoped_rows(combos, scopes, "rfq", *COMBO_KEYS).join(missing, [*SCOPE_COLUMNS, "asOf"])
     found = found.groupBy(*COMBO_KEYS).agg(*[F.max(F.col(f"`{p}`")).alias(f"late {p}") for p in parts])
+    # Stored, since the present totals are looked up for the same rows several times.
+    path = f"{job_dir(rfqs.sparkSession, 'late_restatements')}/found"
+    found.write.parquet(path)
+    found = rfqs.sparkSession.read.schema(found.schema).parquet(path)
 
     types = {field.name: field.dataType.simpleString() for field in missing.schema.fields}
     totals = [

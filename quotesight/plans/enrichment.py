@@ -240,7 +240,7 @@ def late_report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of past RFQs that trades reported late have changed, with the
     value known on the RFQ's date and the present one: what to backfill."""
     known = tables.as_of_range(spark, data_dir) or ("1970-01-01", "1970-01-01")
-    return late_restatements(tables.rfqs(spark, data_dir), tables.trades(spark, data_dir), known)
+    return late_restatements(tables.stored_rfqs(spark, data_dir, "late_report_restatements"), tables.trades(spark, data_dir), known)
 
 
 def _week_of_trades(spark: SparkSession, data_dir: str) -> DataFrame:

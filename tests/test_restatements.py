@@ -29,3 +29,15 @@ def test_only_values_that_late_trades_changed(spark):
     expected = {(0, m): v for m, v in {**entity, **own, **market, **counts}.items()}
     expected |= {(3, m): v for m, v in entity.items()} | {(4, m): v for m, v in market.items()}
     assert found == expected
+
+
+def test_late_trades_are_summed_once(spark, capsys):
+    day = dt.date(2025, 3, 4)
+    trades = spark.createDataFrame([(1, 9, "X", 50, day, 40.0, "20250306-09:00:00", "2")], _TRADES)
+    rfqs = spark.createDataFrame([(0, 1, 9, "X", day)], "msg_offset long, traderId long, entityId long, isin string, asOf date")
+    changed = late_restatements(rfqs, trades, (day, day))
+    capsys.readouterr()
+    changed.explain()
+    # The time of a report is read for the sums alone, which are stored by now.
+    assert "yyyyMMdd" not in capsys.readouterr().out
+    assert changed.count() > 0
