@@ -124,8 +124,12 @@ def rfq_rejects(messages: DataFrame) -> DataFrame:
 
 
 def split_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse once and return (rfqs, rejects) from the same classification."""
-    classified = classify_messages(messages)
+    """Return (rfqs, rejects) of the same classification."""
+    return split_classified(classify_messages(messages))
+
+
+def split_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The (rfqs, rejects) of messages that are already classified, so that kept rows need no second parse."""
     good = classified.where(F.col("reason").isNull()).select(*RFQ_COLUMN_NAMES)
     bad = classified.where(F.col("reason").isNotNull()).select("msg_offset", "received_at", "value", "reason")
     return good, bad

@@ -23,7 +23,7 @@ from quotesight.operators.enrich import DailyArchive, decorate, prepare_archive,
 from quotesight.schemas import DECORATED_COLUMN_NAMES, RFQ_COLUMN_NAMES, RFQ_MESSAGE_SCHEMA
 from quotesight.session import job_dir
 from quotesight.sinks.publish import Publisher, batch_path
-from quotesight.sources.rfqs import split_messages
+from quotesight.sources.rfqs import classify_messages, split_classified, split_messages
 
 #: Parts that a stored archive is dealt to by key.
 ARCHIVE_BUCKETS = 128
@@ -99,9 +99,10 @@ def decorate_batch_handler(
     publishers = list(publishers)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # Several jobs read the batch, so it is kept parsed; only rejects need their text.
+        classified = classify_messages(batch).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).persist()
         try:
-            rfqs, rejects = split_messages(batch)
+            rfqs, rejects = split_classified(classified)
             if callable(archive):
                 first, last = rfqs.agg(F.min("asOf"), F.max("asOf")).first()
                 current = archive(first, last)
@@ -110,7 +111,7 @@ def decorate_batch_handler(
             _write_batch(rejects, f"{out_dir}/rejects", batch_id)
             stored = _write_batch(decorate(rfqs, archive=current), f"{out_dir}/decorated", batch_id)
         finally:
-            batch.unpersist()
+            classified.unpersist()
         written = batch.sparkSession.read.parquet(stored)
         for publish in publishers:
             publish(written, batch_id)

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from quotesight.operators.rollup import daily_trade_rollup
 from quotesight.plans import enrichment, intake
 from quotesight.sources.trades import read_trade_reports
-from quotesight.streaming import jobs
+from quotesight.streaming import jobs, rfq_stream
 from quotesight.streaming.rfq_stream import read_rejects, static_archive
 
 
@@ -164,3 +164,18 @@ def test_a_batch_reads_only_the_stored_keys_it_asks_for(spark, small_dir):
     assert 0 < len(part.select("_scope").distinct().collect()) <= 4
     assert part.select("_scope", "_entity", "_trader", "_isin").distinct().count() <= 4
     assert archive.asked_by(rfqs.limit(0)).daily.count() == 0
+
+
+def test_a_batch_is_parsed_once(spark, small_dir, scratch, monkeypatch):
+    plans = []
+
+    def enriched(rfqs, archive):
+        plans.append(rfqs._jdf.queryExecution().optimizedPlan().toString())
+        return rfqs
+
+    monkeypatch.setattr(rfq_stream, "decorate", enriched)
+    archive = static_archive(read_trade_reports(spark, f"{small_dir}/trade_reports.parquet"))
+    messages = spark.read.parquet(f"{small_dir}/rfq_messages.parquet")
+    rfq_stream.decorate_batch_handler(scratch, archive)(messages, 0)
+    above, kept = plans[0].split("InMemoryRelation", 1)
+    assert "from_json" in kept and "from_json" not in above
