decorate_rfqs_custom: read each trade once for statistics since the first of the month

Symptom: The month's traders and median quantity held the most memory of all tasks, which is what spills to disk on a large archive.
Evidence: Both joined every trade to each later as-of date of its month: 24.6 million joined rows from 3 million trades, 151 MB in one task.
Fix: The windows of one month grow from day to day, so both values are now kept up to date over the month's trades, sorted by date, without that join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2197 -> 1164 s, shuffle 7.81 -> 4.37 GB, spill 3.04 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 39 -> 11 s, peak JVM execution memory of a task 1141 -> 640 MB; at 6 GB of input CPU 12042 -> 5060 s, shuffle 50.47 -> 24.13 GB, spill 22.51 -> 0.02 GB, read 6.51 -> 6.51 GB, longest task 60 -> 39 s, peak JVM execution memory of a task 1879 -> 940 MB; with hot keys, at 1 GB of input CPU 1687 -> 1118 s, shuffle 7.29 -> 4.08 GB, spill 2.88 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 33 -> 11 s, peak JVM execution memory of a task 1174 -> 705 MB.

@@ -45,7 +45,8 @@ class Bound:
     asOf itself or later, None when unknown or unbounded), and ``fixed`` the
     date itself if it is the same for every asOf; they let a run with known
     as-of dates skip trades no window can reach. ``steady`` says that the date
-    always lies exactly ``lookback_days`` before asOf.
+    always lies exactly ``lookback_days`` before asOf, ``period`` that it is the
+    first day of asOf's month, year or other calendar period.
     """
 
     name: str
@@ -53,6 +54,7 @@ class Bound:
     lookback_days: int | None = None
     fixed: str | None = None
     steady: bool = False
+    period: bool = False
 
 
 AS_OF = Bound("asOf", lambda d: d, 0, steady=True)
@@ -63,8 +65,8 @@ SIX_DAYS_AGO = Bound("sixDaysAgo", lambda d: F.date_sub(d, 6), 6, steady=True)
 MONTH_AGO = Bound("monthAgo", dates.month_ago, 31)
 DAY_AFTER_YEAR_AGO = Bound("dayAfterYearAgo", lambda d: F.date_add(dates.year_ago(d), 1), 366)
 DAYS_365_AGO = Bound("days365Ago", dates.days_365_ago, 365, steady=True)
-MONTH_START = Bound("monthStart", dates.month_start, 30)
-YEAR_START = Bound("yearStart", dates.year_start, 365)
+MONTH_START = Bound("monthStart", dates.month_start, 30, period=True)
+YEAR_START = Bound("yearStart", dates.year_start, 365, period=True)
 # The legacy liquidity window: a text comparison with a malformed month made
 # October to December start on 1 February of the same year.
 LEGACY_LIQUIDITY_START = Bound(
@@ -191,6 +193,12 @@ class WindowMetric:
     then read from running values or a few blocks of days. ``start`` None means no lower
     bound and needs ``daily``. ``default`` stands where no trade matches or the
     aggregate is null.
+
+    ``growing`` gives the value of ``aggregate`` as one that Spark can keep up to date
+    while a window grows, which rules out ``median`` and distinct counts. It must skip
+    nulls. Windows that start with the month or year then read each trade once, not
+    once per as-of date. ``once`` names a column each of whose values ``growing`` is to
+    see only on its first day in the period, such as one whose values are counted.
     """
 
     name: str
@@ -202,6 +210,8 @@ class WindowMetric:
     end: Bound = AS_OF
     daily: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
     merge: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
+    growing: Callable[[], Column] | None = None
+    once: str | None = None
 
 
 def sum_metric(

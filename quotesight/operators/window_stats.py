@@ -13,6 +13,9 @@ Values that can be merged, such as a maximum, need no expansion: where every
 window has the same length, one frame slides over the days of each key. Else they
 are also kept for blocks of 2, 4, 8 ... days, and a long window is put together
 from the few blocks that fill it.
+
+Windows that start with the month or year grow from day to day, so a median or a
+distinct count is kept up to date over the trades of one period, each read once.
 """
 
 from __future__ import annotations
@@ -51,6 +54,16 @@ def _attach(rfqs: DataFrame, scope: Scope, values: DataFrame, columns: list[str]
     return rfqs.join(right, on=[*scope.rfq_keys, "asOf"], how="left")
 
 
+def _with_default(rfqs: DataFrame, values: DataFrame, metric: WindowMetric) -> DataFrame:
+    value = F.coalesce(metric.name, F.lit(metric.default).cast(metric.dtype)).alias(metric.name)
+    return _attach(rfqs, metric.scope, values, [metric.name]).select(*rfqs.columns, value)
+
+
+def _asked(rfqs: DataFrame, scope: Scope) -> DataFrame:
+    """Distinct (trade keys, asOf) of the RFQs, those with a null left out."""
+    return rfqs.select(*[F.col(r).alias(t) for r, t in zip(scope.rfq_keys, scope.trade_keys)], "asOf").dropna().distinct()
+
+
 def windowed_price_quantile(
     rfqs: DataFrame,
     trades: DataFrame,
@@ -147,24 +160,44 @@ def _merged_so_far(days: DataFrame, asked: DataFrame, metric: WindowMetric) -> D
     return both.select(*keys, "asOf", F.count_if(F.col("asOf").isNull()).over(inside).alias("_days"), *merged).where("asOf is not null and _days > 0")
 
 
+def _as_it_grows(rows: DataFrame, asked: DataFrame, metric: WindowMetric) -> DataFrame:
+    """The metric for each asked (keys, asOf) whose window, from the start of a period
+    on, holds a trade. Trades and asked dates are dealt out by key and period."""
+    keys = metric.scope.trade_keys
+    ends = asked.select(*keys, "asOf", F.col("asOf").alias("TradeDate"))
+    both = rows.unionByName(ends, allowMissingColumns=True).withColumn("_period", metric.start.date(F.col("TradeDate")))
+    if metric.once:
+        days = Window.partitionBy(*keys, "_period", metric.once).orderBy("TradeDate")
+        # Dealt out as the window below needs it, so the trades are shuffled once.
+        both = both.repartition(*keys, "_period").withColumn("_nth", F.row_number().over(days))
+        both = both.withColumn(metric.once, F.when(F.col("_nth") == 1, F.col(metric.once)))
+    inside = Window.partitionBy(*keys, "_period").orderBy("TradeDate").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    value = metric.growing().over(inside).cast(metric.dtype).alias(metric.name)
+    return both.select(*keys, "asOf", F.count_if(F.col("asOf").isNull()).over(inside).alias("_trades"), value).where("asOf is not null and _trades > 0")
+
+
 def attach_window_metrics(rfqs: DataFrame, trades: DataFrame, metrics: list[WindowMetric]) -> DataFrame:
     """Add each metric, computed from the trades of every RFQ's own window.
 
     Metrics with daily aggregates read at most one row per key and day, or one
-    per block of days if these can be merged; others join the trades on key and
-    date, a row per date of the window.
+    per block of days if these can be merged. Those that can grow read the trades
+    of a month or year once. Others join the trades on key and date, a row per date
+    of the window.
     """
     out = rfqs
     for m in metrics:
         keys = m.scope.trade_keys
         rows = trades.where(_key_filter(keys) & F.col("TradeDate").isNotNull())
+        if m.growing and m.start is not None and m.start.period and m.end == AS_OF:
+            out = _with_default(out, _as_it_grows(rows, _asked(rfqs, m.scope), m), m)
+            continue
         if m.daily:
             if len(keys) > 1:
                 # Few trades share two keys, and many of these no RFQ asks about.
                 rows = rows.join(rfqs.select(*[F.col(r).alias(t) for r, t in zip(m.scope.rfq_keys, keys)]).dropna().distinct(), list(keys), "left_semi")
             days = rows.groupBy(*keys, "TradeDate").agg(*[value().alias(name) for name, value in m.daily.items()])
         if m.merge and m.end.lookback_days is not None:
-            asked = rfqs.select(*[F.col(r).alias(t) for r, t in zip(m.scope.rfq_keys, keys)], "asOf").dropna().distinct()
+            asked = _asked(rfqs, m.scope)
             running = m.start is None or (m.start.steady and m.end.steady)
             matched = (_merged_so_far if running else _filled_by_blocks)(days, asked, m)
         elif m.daily:
@@ -180,5 +213,5 @@ def attach_window_metrics(rfqs: DataFrame, trades: DataFrame, metrics: list[Wind
         else:
             matched = rows.join(window_days(rfqs, m.scope, m.start, m.end), [*keys, "TradeDate"])
         values = matched.groupBy(*keys, "asOf").agg(m.aggregate().cast(m.dtype).alias(m.name))
-        out = _attach(out, m.scope, values, [m.name]).select(*out.columns, F.coalesce(m.name, F.lit(m.default).cast(m.dtype)).alias(m.name))
+        out = _with_default(out, values, m)
     return out

@@ -44,8 +44,8 @@ MARKET_METRICS = (
             "_quantity": lambda: F.sum(F.when(F.col("LastPx").isNotNull(), F.col("LastQty"))),
         },
     ),
-    WindowMetric("activeTradersMonth", INSTRUMENT, MONTH_START, lambda: F.count_distinct("TraderId"), 0, "long"),
-    WindowMetric("medianQtyMonth", INSTRUMENT, MONTH_START, lambda: F.median("LastQty")),
+    WindowMetric("activeTradersMonth", INSTRUMENT, MONTH_START, lambda: F.count_distinct("TraderId"), 0, "long", growing=lambda: F.count("TraderId"), once="TraderId"),
+    WindowMetric("medianQtyMonth", INSTRUMENT, MONTH_START, lambda: F.median("LastQty"), growing=lambda: F.percentile("LastQty", 0.5)),
     WindowMetric(
         "largestTradeYear", ENTITY_INSTRUMENT, DAYS_365_AGO, lambda: F.max("_largest"), dtype="long",
         daily={"_largest": lambda: F.max("LastQty")}, merge={"_largest": F.max},

@@ -15,6 +15,7 @@ from quotesight.operators.metrics import (
     DAYS_365_AGO,
     INSTRUMENT,
     MONTH_AGO,
+    MONTH_START,
     TRADER_INSTRUMENT,
     WEEK_AGO,
     WindowMetric,
@@ -185,3 +186,34 @@ def test_long_window_shuffles_each_day_once(spark, capsys):
     for offset, _, isin, trader, _, _, _, _, day in wanted:
         inside = [r[7] for r in rows if r[0] == trader and r[5] == isin and day - dt.timedelta(days=365) <= r[8] <= day and r[7] is not None]
         assert got[offset] == max(inside, default=None)
+
+
+def test_windows_that_grow_read_each_trade_once(spark, capsys):
+    """A median or distinct count since the first of the month joins no trade to the dates of a window."""
+    trades, rows = _random_archive(spark)
+    trades = trades.unionByName(trades.limit(50))
+    rows = [tuple(r) for r in trades.collect()]
+    known, wanted = _rfqs(spark)
+    rfqs = known.unionByName(rfq_df(spark, [(900, "r", None, 1, 10, 1, 1.0, "B", DAY0), (901, "r", "HOT", None, None, 1, 1.0, "B", DAY0)]))
+    hints = {
+        "traders": {"growing": lambda: F.count("TraderId"), "once": "TraderId"},
+        "middle": {"growing": lambda: F.percentile("LastQty", 0.5)},
+    }
+
+    def metrics(start):
+        return [
+            WindowMetric("traders", INSTRUMENT, start, lambda: F.count_distinct("TraderId"), 0, "long", **hints["traders"]),
+            WindowMetric("middle", INSTRUMENT, start, lambda: F.median("LastQty"), **hints["middle"]),
+        ]
+
+    out = decorate(rfqs, trades, metrics=metrics(MONTH_START))
+    out.explain()
+    assert "Generate" not in capsys.readouterr().out
+    month, week = ({r["msg_offset"]: r for r in df.collect()} for df in (out, decorate(rfqs, trades, metrics=metrics(WEEK_AGO))))
+    assert (month[900]["traders"], month[900]["middle"]) == (0, None)
+    for offset, isin, day in [(r[0], r[2], r[8]) for r in wanted] + [(901, "HOT", DAY0)]:
+        for got, first in ((month, day.replace(day=1)), (week, day - dt.timedelta(days=7))):
+            inside = [r for r in rows if r[5] == isin and first <= r[8] <= day]
+            sizes = [r[7] for r in inside if r[7] is not None]
+            assert got[offset]["traders"] == len({r[0] for r in inside} - {None}), offset
+            assert got[offset]["middle"] == (statistics.median(sizes) if sizes else None), offset
