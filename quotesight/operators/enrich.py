stream_decorate: deal trades out before pairs of keys are rolled up

Symptom: Rolling up the archive held more memory in a task than any other step, and more the larger the files it reads; on a large archive that spills to disk.
Evidence: Few trades share two keys and a day, yet each task grouped all it read before the shuffle: 218 MB in one task for 0.3 million trades, 419 MB with larger input splits.
Fix: Trades are dealt out by key and day before pairs of keys are summed. Single keys, which do shrink, are still summed first, each with only the totals they need.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1442 -> 1297 s, shuffle 8.25 -> 8.79 GB, spill 1.60 -> 0.00 GB, read 2.14 -> 2.25 GB, longest task 37 -> 12 s, peak JVM execution memory of a task 919 -> 537 MB; at 6 GB of input CPU 7418 -> 5038 s, shuffle 42.72 -> 46.47 GB, spill 9.29 -> 0.00 GB, read 11.84 -> 12.84 GB, longest task 48 -> 33 s, peak JVM execution memory of a task 1678 -> 987 MB; with hot keys, at 1 GB of input CPU 1697 -> 1338 s, shuffle 7.27 -> 7.91 GB, spill 1.41 -> 0.00 GB, read 2.04 -> 2.15 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 919 -> 403 MB.

@@ -162,22 +162,24 @@ def asked_rollup(
     scopes: list[Scope],
     accumulators: dict,
     needs: Mapping[str, set],
-    combos: DataFrame,
+    combos: DataFrame | None = None,
 ) -> DataFrame:
-    """Daily totals of every scope, for keys that some RFQ may ask about.
+    """Daily totals of every scope, for keys that some RFQ may ask about, or for
+    all keys if no ``combos`` are given.
 
     Few trades share two keys and a date, so a scope of several keys gains little
-    from adding them up first. Its trades are dealt out by key instead, and those
-    of a key that no RFQ has are dropped before they are summed.
+    from adding them up first, while each task would hold nearly all it reads. Its
+    trades are dealt out instead, and those of a key that no RFQ has are dropped
+    before they are summed.
     """
     parts = []
     for several in (False, True):
         some = [s for s in scopes if (len(s.trade_keys) > 1) == several]
         if some:
             read = {name: acc for name, acc in accumulators.items() if any(name in needs[s.name] for s in some)}
-            keys = scoped_rows(combos, some, "rfq").distinct() if several else None
-            part = scoped_rollup(trades, some, read, needs, keys)
-            parts.append(part if several else part.repartition(*SCOPE_COLUMNS))
+            keys = scoped_rows(combos, some, "rfq").distinct() if several and combos is not None else None
+            part = scoped_rollup(trades, some, read, needs, keys, dealt=several and combos is None)
+            parts.append(part if several or combos is None else part.repartition(*SCOPE_COLUMNS))
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
 
 
@@ -187,6 +189,7 @@ def scoped_rollup(
     accumulators: dict,
     needs: Mapping[str, set] | None = None,
     only: DataFrame | None = None,
+    dealt: bool = False,
 ) -> DataFrame:
     """Daily totals of every scope in one aggregation.
 
@@ -196,7 +199,8 @@ def scoped_rollup(
     them, so the archive is scanned once whatever the number of scopes.
     ``needs`` maps a scope name to the accumulators its metrics read; the
     others are left empty for that scope instead of being summed. ``only``
-    holds the scope keys to keep, if not all are wanted.
+    holds the scope keys to keep, if not all are wanted. ``dealt`` deals the
+    trades out by key and date before any are summed.
     """
     keys = [d[0] for d in KEY_DIMENSIONS if any(d[0] in sc.trade_keys for sc in scopes)]
     values = [acc.expr().alias(f"_v_{name}") for name, acc in accumulators.items()]
@@ -204,6 +208,8 @@ def scoped_rollup(
     rows = scoped_rows(computed, scopes, "trade", "TradeDate", *[f"_v_{name}" for name in accumulators])
     if only is not None:
         rows = rows.join(only, list(SCOPE_COLUMNS), "left_semi")
+    if dealt:
+        rows = rows.repartition(*SCOPE_COLUMNS, "TradeDate")
 
     def value(name: str) -> Column:
         col = F.col(f"_v_{name}")
@@ -326,9 +332,8 @@ def prepare_archive(trades: DataFrame, metrics: tuple[Metric, ...], rfqs: DataFr
     needs: dict = {}
     for m in metrics:
         needs.setdefault(m.scope.name, set()).update(m.sums)
-    if rfqs is not None:
-        return DailyArchive(asked_rollup(trades, scopes, accumulators_for(metrics), needs, rfqs.select(*COMBO_KEYS).distinct()), metrics)
-    return DailyArchive(scoped_rollup(trades, scopes, accumulators_for(metrics), needs), metrics)
+    combos = None if rfqs is None else rfqs.select(*COMBO_KEYS).distinct()
+    return DailyArchive(asked_rollup(trades, scopes, accumulators_for(metrics), needs, combos), metrics)
 
 
 def reachable_trades(trades: DataFrame, metrics: Iterable[Metric], first_as_of, last_as_of) -> DataFrame:
